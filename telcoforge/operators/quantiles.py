@@ -1,20 +1,16 @@
 """Exact percentiles (linear interpolation) without gathering a column in one task.
 
 ``percentile`` keeps a value->count map per group in one task, which does not
-scale for a global percentile over millions of per-customer values. Here the
-exact order statistics are found in two distributed passes:
+scale for a percentile over millions of per-customer values. Here the exact
+order statistics are found in two distributed passes:
 
-1. ``count`` and ``percentile_approx`` give, for each probability, a value
-   bracket that is guaranteed to contain the two order statistics needed
-   (its rank error is bounded by ``n/accuracy``, which exceeds the two ranks
-   of interpolation once ``n`` reaches ``4 * accuracy``; smaller columns use
-   their full range as the bracket);
-2. values inside the brackets are counted below/within and only the bracketed
-   values (about ``2 n / accuracy`` of them) are ranked to pick the exact
-   order statistics.
-
-The result is a one-row DataFrame, so callers cross-join it (broadcast) to
-their rows.
+1. per group, ``count`` and ``percentile_approx`` give for each probability a
+   value bracket guaranteed to contain the two order statistics needed: the
+   approximation's rank error is at most ``n / ACCURACY`` and the bracket is
+   widened by twice that, which covers the interpolation neighbourhood once
+   ``n`` reaches ``SMALL``; smaller groups use their full range;
+2. values below each bracket are counted and only the bracketed values (about
+   ``4 n / ACCURACY`` per group and probability) are ranked.
 """
 
 from __future__ import annotations
@@ -28,56 +24,62 @@ ACCURACY = 10_000
 SMALL = 4 * ACCURACY
 
 
-def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
-    """One row with the exact linear-interpolation percentiles of ``col``.
+def exact_percentiles_long(df: DataFrame, col: str, probs: Sequence[float], group_cols: Sequence[str] = ()) -> DataFrame:
+    """Rows (group..., _p_index, value): exact percentiles of ``col`` per group.
 
-    Nulls are ignored; with no values every percentile is null.
+    Nulls are ignored; a group without values yields null values.
     """
-    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+    g = list(group_cols)
+    values = df.select(*g, F.col(col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     eps = 2.0 / ACCURACY
-    lo_probs = [max(0.0, p - eps) for p in probs]
-    hi_probs = [min(1.0, p + eps) for p in probs]
-    stats = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("v").alias("_min"),
-        F.max("v").alias("_max"),
-        F.percentile_approx("v", F.array(*[F.lit(p) for p in lo_probs]), ACCURACY).alias("_lo"),
-        F.percentile_approx("v", F.array(*[F.lit(p) for p in hi_probs]), ACCURACY).alias("_hi"),
+    lo = F.percentile_approx("_v", F.array(*[F.lit(max(0.0, p - eps)) for p in probs]), ACCURACY)
+    hi = F.percentile_approx("_v", F.array(*[F.lit(min(1.0, p + eps)) for p in probs]), ACCURACY)
+    stats = values.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        lo.alias("_lo"), hi.alias("_hi"),
     )
-    # below SMALL values the rank error can be smaller than the interpolation
-    # neighbourhood, so the bracket is simply the whole (bounded) column
-    small = F.col("n") < SMALL
-    stats = stats.select(
-        "n",
-        F.when(small, F.array_repeat("_min", len(probs))).otherwise(F.col("_lo")).alias("lo"),
-        F.when(small, F.array_repeat("_max", len(probs))).otherwise(F.col("_hi")).alias("hi"),
+    probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+    small = F.col("_n") < SMALL
+    b = stats.select(
+        *g, "_n",
+        F.posexplode(F.arrays_zip(
+            probs_arr.alias("p"),
+            F.when(small, F.array_repeat("_min", len(probs))).otherwise(F.col("_lo")).alias("lo"),
+            F.when(small, F.array_repeat("_max", len(probs))).otherwise(F.col("_hi")).alias("hi"),
+        )).alias("_p_index", "_b"),
     )
-    out = None
-    for i, (p, name) in enumerate(zip(probs, names)):
-        b = stats.select(
-            "n",
-            F.col("lo")[i].alias("lo"),
-            F.col("hi")[i].alias("hi"),
-            # zero-based positions of the two order statistics around p (n - 1)
-            F.floor(F.lit(p) * (F.col("n") - 1)).alias("k1"),
-            F.ceil(F.lit(p) * (F.col("n") - 1)).alias("k2"),
-            (F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1))).alias("frac"),
-        )
-        tagged = values.crossJoin(F.broadcast(b))
-        below = tagged.groupBy().agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-        window_vals = tagged.where(F.col("v").between(F.col("lo"), F.col("hi"))).select("v")
-        # the bracket holds O(n / ACCURACY) values: rank them in one small sort
-        ranked = window_vals.withColumn("_r", F.row_number().over(Window.orderBy("v")) - 1)
-        picked = ranked.crossJoin(F.broadcast(b.crossJoin(below))).select(
-            "v", "frac",
-            (F.col("_r") + F.col("below") == F.col("k1")).alias("is1"),
-            (F.col("_r") + F.col("below") == F.col("k2")).alias("is2"),
-        ).where(F.col("is1") | F.col("is2"))
-        val = picked.agg(
-            F.max(F.when(F.col("is1"), F.col("v"))).alias("v1"),
-            F.max(F.when(F.col("is2"), F.col("v"))).alias("v2"),
-            F.max("frac").alias("frac"),
-        ).select((F.col("v1") + (F.col("v2") - F.col("v1")) * F.col("frac")).alias(name))
-        out = val if out is None else out.crossJoin(val)
-    return out
+    pos = F.col("_b.p") * (F.col("_n") - 1)
+    b = b.select(
+        *g, "_p_index", F.col("_b.lo").alias("_lo"), F.col("_b.hi").alias("_hi"),
+        F.floor(pos).alias("_k1"), F.ceil(pos).alias("_k2"), (pos - F.floor(pos)).alias("_frac"),
+    )
+    # groups x probabilities is small next to the values
+    tagged = values.join(b, g) if g else values.crossJoin(F.broadcast(b))
+    below = tagged.groupBy(*g, "_p_index").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = tagged.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(*g, "_p_index", "_v")
+    w = Window.partitionBy(*g, "_p_index").orderBy("_v")
+    ranked = inside.withColumn("_r", F.row_number().over(w) - 1).join(below, [*g, "_p_index"]).join(b, [*g, "_p_index"])
+    ranked = ranked.withColumn("_rank", F.col("_r") + F.col("_below"))
+    picked = ranked.where((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2"))).groupBy(*g, "_p_index").agg(
+        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_v1"),
+        F.max(F.when(F.col("_rank") == F.col("_k2"), F.col("_v"))).alias("_v2"),
+        F.max("_frac").alias("_frac"),
+    )
+    value = F.col("_v1") + (F.col("_v2") - F.col("_v1")) * F.col("_frac")
+    return b.select(*g, "_p_index").join(picked, [*g, "_p_index"], "left").select(*g, "_p_index", value.alias("value"))
+
+
+def exact_percentiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
+    """One row with the exact linear-interpolation percentiles of ``col``."""
+    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
+    long = exact_percentiles_long(df, col, probs)
+    aggs = [F.max(F.when(F.col("_p_index") == i, F.col("value"))).alias(n) for i, n in enumerate(names)]
+    return long.agg(*aggs)
+
+
+def exact_percentiles_by(df: DataFrame, col: str, probs: Sequence[float], group_cols: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
+    """Exact percentiles per group, one row per group with one column per probability."""
+    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
+    long = exact_percentiles_long(df, col, probs, group_cols)
+    aggs = [F.max(F.when(F.col("_p_index") == i, F.col("value"))).alias(n) for i, n in enumerate(names)]
+    return long.groupBy(*group_cols).agg(*aggs)

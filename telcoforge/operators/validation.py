@@ -56,6 +56,11 @@ def classify_frame(raw: DataFrame, contract: FeedContract) -> DataFrame:
     projected = project_contract(raw, contract)
     if missing_required(raw, contract):
         return projected.withColumn("reason", F.lit(SCHEMA_VIOLATION))
+    return classify_typed(projected, contract)
+
+
+def classify_typed(projected: DataFrame, contract: FeedContract) -> DataFrame:
+    """Rule check and in-delivery dedup of rows already projected on the contract."""
     checked = projected.withColumn("_rule_reason", rejection_reason(contract))
     flagged = flag_first(
         checked,

@@ -424,3 +424,50 @@ def package_stats(wh: Warehouse) -> DataFrame:
 def package_features(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per package: subscribers, tenure, churn rate, ARPU, satisfaction, upgrade and downgrade rates."""
     return package_stats(Warehouse(spark, base_dir, as_of))
+
+
+# ---- journeys to churn ---------------------------------------------------------------------------------
+
+def journey_paths(wh: Warehouse, lookback_days: int = 90, path_length: int = 5, top: int = 20) -> DataFrame:
+    """Most frequent event sequences in the ``lookback_days`` before churn was observed.
+
+    Events are tickets (by complaint type), bills not paid (by status) and
+    campaign touches (by promotion type); daily usage and network rows are
+    activity, not events. Repeated consecutive events collapse to one, and the
+    last ``path_length`` events before the churn observation form the path.
+    The per-customer event list is bounded by the look-back window.
+    """
+    obs = observations(wh).select("customer_id", "observed_on")
+    tickets = wh.fact("service").select(
+        "customer_id", F.col("ticket_date").alias("d"),
+        F.concat(F.lit("ticket:"), F.coalesce("complaint_type", F.lit("unknown"))).alias("event"))
+    bills = wh.fact("billing").where(F.col("payment_status") != "paid").select(
+        "customer_id", F.col("billing_month").alias("d"), F.concat(F.lit("bill:"), F.col("payment_status")).alias("event"))
+    touches = wh.fact("campaign").select(
+        "customer_id", F.col("campaign_date").alias("d"),
+        F.concat(F.lit("campaign:"), F.coalesce("promotion_type", F.lit("unknown"))).alias("event"))
+    events = tickets.unionByName(bills).unionByName(touches).join(obs, "customer_id").where(
+        (F.col("d") <= F.col("observed_on")) & (F.col("d") > F.date_sub(F.col("observed_on"), lookback_days)))
+    seqs = events.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("d", "event"))).alias("_ev"))
+    seqs = seqs.select("customer_id", F.transform("_ev", lambda e: e["event"]).alias("_names"))
+    collapsed = F.filter("_names", lambda x, i: (i == 0) | (x != F.element_at(F.col("_names"), i)))
+    seqs = seqs.select("customer_id", collapsed.alias("_c"))
+    last = F.slice("_c", F.greatest(F.size("_c") - path_length + 1, F.lit(1)), path_length)
+    paths = obs.join(seqs, "customer_id", "left").select(
+        "customer_id",
+        F.concat_ws(" > ", F.coalesce(last, F.array().cast("array<string>")), F.lit("churn")).alias("path"),
+        F.coalesce(F.size("_c"), F.lit(0)).alias("_events"),
+    )
+    total = obs.agg(F.count(F.lit(1)).alias("_churned"))
+    g = paths.groupBy("path").agg(F.count(F.lit(1)).alias("customers"), F.avg("_events").alias("avg_events_in_window"))
+    ranked = g.crossJoin(F.broadcast(total)).orderBy(F.col("customers").desc(), "path").limit(top)
+    w = Window.orderBy(F.col("customers").desc(), "path")  # at most `top` rows
+    return ranked.select(
+        F.row_number().over(w).cast("int").alias("rank"), "path", F.col("customers").cast("bigint"),
+        F.round(ratio(F.col("customers"), F.col("_churned")), 4).alias("share"), "avg_events_in_window",
+    )
+
+
+def churn_journey_paths(spark: SparkSession, base_dir: str, lookback_days: int = 90, path_length: int = 5, top: int = 20) -> DataFrame:
+    """The most frequent event sequences that precede churn."""
+    return journey_paths(Warehouse(spark, base_dir), lookback_days, path_length, top)

@@ -78,9 +78,11 @@ def delivery_order(*extra: str):
 class Warehouse:
     """Lazily defined warehouse tables over one folder of delivered feeds."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
+                 classified_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.classified_dir = classified_dir
         self.as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
         self._memo: dict[tuple, DataFrame] = {}
 
@@ -91,7 +93,13 @@ class Warehouse:
 
     # ---- bronze -------------------------------------------------------
     def classified(self, feed: str) -> DataFrame:
-        """Every delivered row with its rejection reason (null = accepted)."""
+        """Every delivered row with its rejection reason (null = accepted).
+
+        With ``classified_dir`` the classification written by an earlier step
+        of the same run is read back instead of being recomputed.
+        """
+        if self.classified_dir:
+            return self._cached(("classified", feed), lambda: self.spark.read.parquet(f"{self.classified_dir}/{feed}"))
         return self._cached(("classified", feed), lambda: classify(self.spark, self.base_dir, feed))
 
     def accepted(self, feed: str, keep_order: bool = False) -> DataFrame:

@@ -36,6 +36,7 @@ from telcoforge.functions.columns import (
 )
 from telcoforge.operators.dedup import latest_per_key
 from telcoforge.operators.validation import accepted_rows, classify
+from telcoforge.sources.contract_sql import accepted_sql
 from telcoforge.sources.contracts import CONTRACTS
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -249,3 +250,81 @@ build_fact_billing = _fact("billing")
 build_fact_network = _fact("network")
 build_fact_service = _fact("service")
 build_fact_campaign = _fact("campaign")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
+
+def _ingest_sql(feed: str) -> str:
+    c = CONTRACTS[feed]
+    return f"select {', '.join(c.names)}, source_filename, import_batch_id, imported_at from {accepted_sql(feed)} a"
+
+
+INGEST_CUSTOMER_FEED_SQL = _ingest_sql("customer")
+INGEST_USAGE_FEED_SQL = _ingest_sql("usage")
+INGEST_BILLING_FEED_SQL = _ingest_sql("billing")
+INGEST_NETWORK_FEED_SQL = _ingest_sql("network")
+INGEST_SERVICE_FEED_SQL = _ingest_sql("service")
+INGEST_CAMPAIGN_FEED_SQL = _ingest_sql("campaign")
+
+_REGION_SQL = (
+    "case when nullif(f.city, '') is null or nullif(f.province, '') is null then null "
+    "when f.province in ('Shanghai', 'Jiangsu', 'Zhejiang') then 'East' when f.province = 'Guangdong' then 'South' "
+    "when f.province in ('Beijing', 'Hebei') then 'North' when f.province in ('Sichuan', 'Chongqing', 'Yunnan') then 'West' "
+    "else 'Central' end"
+)
+
+DIM_CUSTOMER_SQL = f"""
+select f.customer_id, nullif(l.gender, '') as gender, f.age, nullif(f.city, '') as city,
+       nullif(f.province, '') as province, {_REGION_SQL} as region_name, f.join_date, f.contract_type,
+       l.package_id, l.status,
+       case when l.status = 'churned' then 'churned' when date '2025-07-01' - f.join_date <= 90 then 'new'
+            else 'active' end as lifecycle_stage
+from (select *, row_number() over (partition by customer_id order by imported_at, import_batch_id) as rn
+      from {accepted_sql("customer")} a) f
+join (select *, row_number() over (partition by customer_id order by imported_at desc, import_batch_id desc) as rn
+      from {accepted_sql("customer")} a) l on f.customer_id = l.customer_id and f.rn = 1 and l.rn = 1
+"""
+
+
+def _fact_sql(feed: str) -> str:
+    c = CONTRACTS[feed]
+    cols = [f"c.{x}" for x in FACT_COLUMNS[feed] if x != "net_revenue"]
+    if feed == "billing":
+        cols.insert(FACT_COLUMNS[feed].index("net_revenue"), "c.monthly_fee - coalesce(c.discount_amount, 0) as net_revenue")
+    return (
+        f"select {', '.join(cols)}, d.package_id, d.region_name "
+        f"from (select *, row_number() over (partition by {', '.join(c.key)} order by imported_at desc, import_batch_id desc) as rn "
+        f"from {accepted_sql(feed)} a where {c.date_column} between date '2020-01-01' and date '2030-12-31') c "
+        f"join ({DIM_CUSTOMER_SQL}) d on c.customer_id = d.customer_id where c.rn = 1"
+    )
+
+
+FACT_USAGE_SQL = _fact_sql("usage")
+FACT_BILLING_SQL = _fact_sql("billing")
+FACT_NETWORK_SQL = _fact_sql("network")
+FACT_SERVICE_SQL = _fact_sql("service")
+FACT_CAMPAIGN_SQL = _fact_sql("campaign")
+
+DIM_REGION_SQL = f"""
+select distinct nullif(city, '') as city, nullif(province, '') as province,
+       {_REGION_SQL.replace("f.", "")} as region_name
+from {accepted_sql("customer")} a
+where nullif(city, '') is not null and nullif(province, '') is not null
+"""
+
+DIM_PACKAGE_SQL = f"""
+with names as (
+  select package_id, package_name,
+         row_number() over (partition by package_id order by imported_at, import_batch_id, _pos) as rn
+  from {accepted_sql("customer")} a),
+prices as (
+  select d.package_id, max(b.package_price) as p
+  from {accepted_sql("billing")} b join ({DIM_CUSTOMER_SQL}) d on b.customer_id = d.customer_id
+  group by d.package_id)
+select n.package_id, n.package_name,
+       case when n.package_name like '%Premium%' or n.package_name like '%Pro%' then 'premium'
+            when n.package_name like '%Family%' then 'family' when n.package_name like '%Bundle%' then 'bundle'
+            when n.package_name like '%Data%' then 'data_only' else 'voice_only' end as package_type,
+       cast(coalesce(p.p, 0) as double) as monthly_price
+from names n left join prices p on n.package_id = p.package_id where n.rn = 1
+"""

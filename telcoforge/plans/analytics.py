@@ -471,3 +471,60 @@ def journey_paths(wh: Warehouse, lookback_days: int = 90, path_length: int = 5,
 def churn_journey_paths(spark: SparkSession, base_dir: str, lookback_days: int = 90, path_length: int = 5, top: int = 20) -> DataFrame:
     """The most frequent event sequences that precede churn."""
     return journey_paths(Warehouse(spark, base_dir), lookback_days, path_length, top)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+def _refs():
+    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, FACT_BILLING_SQL, FACT_USAGE_SQL
+    return DIM_CUSTOMER_SQL, FACT_USAGE_SQL, FACT_BILLING_SQL
+
+
+_DIMC, _FU, _FB = _refs()
+
+LIFECYCLE_FUNNEL_SQL = f"""
+with c as (
+  select d.customer_id, d.status,
+         exists (select 1 from ({_FU}) u where u.customer_id = d.customer_id) as used,
+         exists (select 1 from ({_FB}) b where b.customer_id = d.customer_id) as billed,
+         exists (select 1 from ({_FB}) b where b.customer_id = d.customer_id and b.payment_status = 'paid') as paid
+  from ({_DIMC}) d),
+s as (
+  select 1 as step, 'registered' as stage, count(*) as customers from c
+  union all select 2, 'used', count(*) filter (where used) from c
+  union all select 3, 'billed', count(*) filter (where used and billed) from c
+  union all select 4, 'paid', count(*) filter (where used and billed and paid) from c
+  union all select 5, 'active', count(*) filter (where used and billed and paid and status = 'active') from c)
+select cast(step as int) as step, stage, customers,
+       round(customers * 100.0 / first_value(customers) over (order by step), 2) as pct_of_first,
+       coalesce(lag(customers) over (order by step) - customers, 0) as drop_off
+from s
+"""
+
+OVERDUE_STREAKS_SQL = f"""
+with m as (select distinct customer_id, date_trunc('month', billing_month)::date as month
+           from ({_FB}) b where payment_status = 'overdue'),
+g as (select *, (year(month) * 12 + month(month)) - row_number() over (partition by customer_id order by month) as isl from m)
+select customer_id, min(month) as first_month, max(month) as last_month, cast(count(*) as int) as months
+from g group by customer_id, isl having count(*) >= 3
+"""
+
+MISSING_BILL_MONTHS_SQL = f"""
+with c as (select customer_id, greatest(date '2024-01-01', coalesce(date_trunc('month', join_date)::date, date '2024-01-01')) as s
+           from ({_DIMC}) d where status = 'active'),
+e as (select customer_id, unnest(generate_series(s, date '2025-06-01', interval 1 month))::date as month
+      from c where s <= date '2025-06-01')
+select e.customer_id, e.month from e
+where not exists (select 1 from ({_FB}) b where b.customer_id = e.customer_id
+                  and date_trunc('month', b.billing_month)::date = e.month)
+"""
+
+USAGE_TREND_BY_GRAIN_SQL = f"""
+with u as ({_FU})
+select 'day' as grain, usage_date as period_start, sum(data_usage_mb) as total_data_mb, sum(voice_minutes) as total_voice_min,
+       count(distinct customer_id) as active_customers from u group by 2
+union all
+select 'week', date_trunc('week', usage_date)::date, sum(data_usage_mb), sum(voice_minutes), count(distinct customer_id) from u group by 2
+union all
+select 'month', date_trunc('month', usage_date)::date, sum(data_usage_mb), sum(voice_minutes), count(distinct customer_id) from u group by 2
+"""

@@ -219,3 +219,34 @@ def customer_search(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 def customer_360(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The nested customer-360 row of every customer."""
     return customer_360_rows(Warehouse(spark, base_dir, as_of))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+def _refs():
+    from telcoforge.plans.warehouse import FACT_BILLING_SQL, FACT_SERVICE_SQL, FACT_USAGE_SQL
+    return FACT_USAGE_SQL, FACT_BILLING_SQL, FACT_SERVICE_SQL
+
+
+_FU, _FB, _FS = _refs()
+
+CUSTOMER_USAGE_SUMMARY_SQL = f"""
+select customer_id, count(*) as usage_days, avg(data_usage_mb) as avg_data_mb, avg(voice_minutes) as avg_voice_min,
+       avg(case when peak_usage_mb is not null and data_usage_mb > 0 then peak_usage_mb / data_usage_mb end) as avg_peak_ratio,
+       max(usage_date) as last_usage_date
+from ({_FU}) u group by customer_id
+"""
+
+CUSTOMER_BILLING_SUMMARY_SQL = f"""
+select customer_id, count(*) as bills, sum(net_revenue) as total_net_revenue, avg(monthly_fee) as avg_monthly_fee,
+       count(*) filter (where payment_status = 'overdue') as overdue_bills, max(overdue_days) as max_overdue_days,
+       max(billing_month) as last_billing_month, arg_max(payment_status, billing_month) as last_payment_status
+from ({_FB}) b group by customer_id
+"""
+
+CUSTOMER_SERVICE_SUMMARY_SQL = f"""
+select customer_id, cast(sum(ticket_count) as bigint) as tickets, avg(csat_score) as avg_csat,
+       avg(resolution_time_min) as avg_resolution_min, avg(waiting_time_min) as avg_waiting_min,
+       cast(sum(escalation_count) as bigint) as escalations, max(ticket_date) as last_ticket_date
+from ({_FS}) s group by customer_id
+"""

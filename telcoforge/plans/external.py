@@ -356,3 +356,68 @@ def governed_external_ingest(
     status.withColumn("status", F.lit("loaded" if passed else "rejected")).write.mode("overwrite").parquet(f"{out}/dataset_registry")
     report.unpersist()
     return status
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_PARSED = "(select * replace (try_cast(trim(TotalCharges) as double) as TotalCharges) from telco_churn)"
+
+EXTERNAL_QUALITY_REPORT_SQL = f"""
+with t as {_PARSED},
+ids as (select customerID, count(*) as k from t group by customerID),
+f as (
+  select t.customerID is null as f_c,
+         (coalesce(gender not in ('Male', 'Female'), true) or coalesce(Churn not in ('Yes', 'No'), true)
+          or coalesce(tenure < 0, false) or coalesce(MonthlyCharges < 0, false) or coalesce(TotalCharges < 0, false)) as f_v,
+         ids.k > 1 as f_u,
+         (not coalesce(TotalCharges >= MonthlyCharges, false)) or (not coalesce(tenure > 0 or TotalCharges = 0, false)) as f_k
+  from t left join ids on t.customerID is not distinct from ids.customerID),
+a as (select count(*) as n, count(*) filter (where not f_c) as c, count(*) filter (where not f_v) as v,
+             count(*) filter (where not f_u) as u, count(*) filter (where not f_k) as k,
+             count(*) filter (where not (f_c or f_v or f_k)) as ok from f),
+p as (select n, ok,
+             case when n = 0 then 100.0 else round(c * 100.0 / n, 2) end as completeness,
+             case when n = 0 then 100.0 else round(v * 100.0 / n, 2) end as validity,
+             case when n = 0 then 100.0 else round(u * 100.0 / n, 2) end as uniqueness,
+             case when n = 0 then 100.0 else round(k * 100.0 / n, 2) end as consistency from a)
+select n as rows_total, ok as rows_valid, completeness, validity, uniqueness, consistency, 100.0 as referential_integrity,
+       round(0.25 * completeness + 0.25 * validity + 0.20 * uniqueness + 0.20 * consistency + 0.10 * 100.0, 2) as overall_score
+from p
+"""
+
+_LAST_PER_ID = f"""(select * from (select *, row_number() over (partition by customerID order by _pos desc) as _rn
+   from (select *, row_number() over () as _pos from {_PARSED} s) x) y where _rn = 1)"""
+
+EXTERNAL_CHURN_SUMMARY_SQL = f"""
+with d as {_LAST_PER_ID}
+select Contract as contract, false as is_total, count(*) as customers, count(*) filter (where Churn = 'Yes') as churned,
+       round(count(*) filter (where Churn = 'Yes') / count(*), 4) as churn_rate,
+       avg(MonthlyCharges) as avg_monthly_charges, avg(TotalCharges) as avg_total_charges
+from d group by Contract
+union all
+select null, true, count(*), count(*) filter (where Churn = 'Yes'), round(count(*) filter (where Churn = 'Yes') / count(*), 4),
+       avg(MonthlyCharges), avg(TotalCharges) from d
+"""
+
+CANONICAL_CUSTOMERS_SQL = f"""
+select customerID as source_customer_id, gender, SeniorCitizen = 1 as is_senior,
+       case Partner when 'Yes' then true when 'No' then false end as has_partner,
+       case Dependents when 'Yes' then true when 'No' then false end as has_dependents,
+       case when Churn = 'Yes' then 'churned' else 'active' end as status,
+       case when Churn = 'Yes' then 'churned' else 'active' end as lifecycle_stage,
+       (date '2025-07-01' - cast(30 * coalesce(tenure, 0) as integer)) as join_date, Contract as contract_type
+from {_LAST_PER_ID} d
+"""
+
+EXTERNAL_NUMERIC_PROFILE_SQL = f"""
+with t as {_PARSED},
+w as (select cast(SeniorCitizen as double) as SeniorCitizen, cast(tenure as double) as tenure,
+             cast(MonthlyCharges as double) as MonthlyCharges, TotalCharges from t),
+l as (select * from w unpivot include nulls (value for column_name in (SeniorCitizen, tenure, MonthlyCharges, TotalCharges)))
+select column_name, count(value) as count, count(*) - count(value) as missing,
+       coalesce((count(*) - count(value)) / nullif(count(*), 0), 0) as missing_ratio,
+       count(distinct value) as distinct_values, min(value) as min, max(value) as max, avg(value) as mean,
+       stddev_samp(value) as std, quantile_cont(value, 0.25) as p25, quantile_cont(value, 0.5) as p50,
+       quantile_cont(value, 0.75) as p75
+from l group by column_name
+"""

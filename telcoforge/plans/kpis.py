@@ -265,3 +265,40 @@ def kpi_slices(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataF
     """Net revenue, paying customers and ARPU by region, package type, contract, age group, tenure band."""
     wh = Warehouse(spark, base_dir, as_of)
     return slices(wh.fact("billing"), wh.dim_customer(), wh.dim_package(), as_of)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+def _refs():
+    from telcoforge.plans.warehouse import FACT_NETWORK_SQL, FACT_USAGE_SQL
+    return FACT_USAGE_SQL, FACT_NETWORK_SQL
+
+
+_FU, _FN = _refs()
+
+KPI_USAGE_BLOCK_SQL = f"""
+with g as (
+  select date_trunc('month', usage_date)::date as month,
+         avg(data_usage_mb) as avg_daily_data, avg(voice_minutes) as avg_daily_voice, avg(sms_count) as avg_daily_sms,
+         sum(roaming_usage_mb) as roaming_usage,
+         sum(peak_usage_mb) filter (where data_usage_mb is not null and peak_usage_mb is not null)
+           / nullif(sum(data_usage_mb) filter (where data_usage_mb is not null and peak_usage_mb is not null), 0) as peak_usage_ratio,
+         sum(data_usage_mb - peak_usage_mb) filter (where data_usage_mb is not null and peak_usage_mb is not null)
+           / nullif(sum(data_usage_mb) filter (where data_usage_mb is not null and peak_usage_mb is not null), 0) as night_usage_ratio,
+         sum(data_usage_mb) filter (where dayofweek(usage_date) in (0, 6)) / nullif(sum(data_usage_mb), 0) as weekend_usage_ratio
+  from ({_FU}) u group by 1)
+select metric, month, round(value, 4) as value
+from g unpivot include nulls (value for metric in (avg_daily_data, avg_daily_voice, avg_daily_sms, roaming_usage,
+  peak_usage_ratio, night_usage_ratio, weekend_usage_ratio))
+"""
+
+KPI_NETWORK_BLOCK_SQL = f"""
+with g as (
+  select date_trunc('month', measurement_date)::date as month, avg(drop_rate) as drop_rate, avg(latency_ms) as avg_latency,
+         avg(coverage_score) as coverage_score, avg(signal_strength) as signal_strength, avg(packet_loss) as packet_loss,
+         1 - avg(drop_rate) - avg(packet_loss) as service_availability
+  from ({_FN}) n group by 1)
+select metric, month, round(value, 4) as value
+from g unpivot include nulls (value for metric in (drop_rate, avg_latency, coverage_score, signal_strength, packet_loss,
+  service_availability))
+"""

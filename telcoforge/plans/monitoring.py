@@ -259,3 +259,66 @@ def raw_file_registry(spark: SparkSession, base_dir: str, registry: DataFrame |
     """Every delivered raw file once: name, size, checksum, rows; files already registered are skipped."""
     files = _union([delivered_files(spark, base_dir, f) for f in FEEDS])
     return register_files(files, registry)
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+def _load_report_sql() -> str:
+    from telcoforge.sources.contract_sql import classified_sql
+
+    parts = []
+    for feed in FEEDS:
+        c = classified_sql(feed)
+        parts.append(f"""
+select '{feed}' as feed, import_batch_id, reason, rows_total, rows_accepted,
+       case when reason is null then rows_total - rows_accepted else n end as rows_rejected
+from (select k.import_batch_id, k.reason, k.n, t.rows_total, t.rows_accepted
+      from (select import_batch_id, reason, count(*) as n from {c} x group by all) k
+      join (select import_batch_id, count(*) as rows_total, count(*) filter (where reason is null) as rows_accepted
+            from {c} y group by all) t on k.import_batch_id = t.import_batch_id
+      where k.reason is not null
+      union all
+      select import_batch_id, null, null, count(*), count(*) filter (where reason is null) from {c} z group by all) r""")
+    return " union all ".join(parts)
+
+
+FEED_LOAD_REPORT_SQL = _load_report_sql()
+
+
+def _orphans_sql() -> str:
+    from telcoforge.sources.contract_sql import accepted_sql
+
+    parts = []
+    for feed in FACT_FEEDS:
+        d = CONTRACTS[feed].date_column
+        parts.append(f"""
+select '{feed}' as feed, customer_id, count(*) as rows, min({d}) as first_date, max({d}) as last_date
+from {accepted_sql(feed)} a
+where customer_id not in (select customer_id from {accepted_sql("customer")} c)
+group by customer_id""")
+    return " union all ".join(parts)
+
+
+ORPHAN_FACT_ROWS_SQL = _orphans_sql()
+
+
+def _temporal_sql() -> str:
+    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, FACT_BILLING_SQL, FACT_USAGE_SQL
+
+    return f"""
+with d as ({DIM_CUSTOMER_SQL}),
+u as (select 'usage' as feed, f.customer_id, f.usage_date as event_date, d.join_date,
+             f.usage_date < d.join_date as before, f.usage_date > date '2025-07-01' as future
+      from ({FACT_USAGE_SQL}) f join d on f.customer_id = d.customer_id),
+b as (select 'billing' as feed, f.customer_id, f.billing_month as event_date, d.join_date,
+             date_trunc('month', f.billing_month) < date_trunc('month', d.join_date) as before,
+             f.billing_month > date '2025-07-01' as future
+      from ({FACT_BILLING_SQL}) f join d on f.customer_id = d.customer_id),
+a as (select * from u union all select * from b)
+select feed, customer_id, event_date, join_date, 'before_join' as violation from a where join_date is not null and before
+union all
+select feed, customer_id, event_date, join_date, 'future_date' from a where future
+"""
+
+
+TEMPORAL_VIOLATIONS_SQL = _temporal_sql()

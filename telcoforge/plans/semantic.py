@@ -110,3 +110,45 @@ def kpi_revenue_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def kpi_churn_rate_view(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers joined by each month start, per region, and the share churned."""
     return churn_rate_view(spark, Warehouse(spark, base_dir, as_of).dim_customer())
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+def _with(**ctes: str) -> str:
+    return "with " + ", ".join(f"{k} as ({v})" for k, v in ctes.items()) + " "
+
+
+def _refs():
+    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, DIM_PACKAGE_SQL, FACT_BILLING_SQL
+    return DIM_CUSTOMER_SQL, DIM_PACKAGE_SQL, FACT_BILLING_SQL
+
+
+_DIMC, _DIMP, _FB = _refs()
+
+KPI_ARPU_VIEW_SQL = _with(dimc=_DIMC, dimp=_DIMP, fb=_FB) + """
+select cast(year(fb.billing_month) as int) as year, cast(month(fb.billing_month) as int) as month,
+       c.region_name, p.package_name,
+       sum(fb.net_revenue) / nullif(count(distinct fb.customer_id), 0) as arpu,
+       count(distinct fb.customer_id) as customer_count, sum(fb.net_revenue) as total_revenue
+from fb join dimc c on fb.customer_id = c.customer_id
+left join dimp p on c.package_id = p.package_id
+where c.status = 'active' and c.region_name is not null
+group by 1, 2, 3, 4
+"""
+
+KPI_REVENUE_VIEW_SQL = _with(fb=_FB) + """
+select year, month, mrr, mrr - lag(mrr) over (order by year, month) as mrr_change, total_discounts
+from (select cast(year(billing_month) as int) as year, cast(month(billing_month) as int) as month,
+             sum(net_revenue) as mrr, sum(discount_amount) as total_discounts
+      from fb group by 1, 2) g
+"""
+
+KPI_CHURN_RATE_VIEW_SQL = _with(dimc=_DIMC) + """
+select cast(year(m.ms) as int) as year, cast(month(m.ms) as int) as month, c.region_name,
+       count(*) filter (where c.status = 'churned') / count(*) as churn_rate,
+       count(*) filter (where c.status = 'churned') as churned_count, count(*) as total_customers
+from (select unnest(generate_series(date '2020-01-01', date '2030-12-01', interval 1 month))::date as ms) m
+join dimc c on c.join_date <= m.ms
+where c.region_name is not null and c.join_date is not null
+group by 1, 2, 3
+"""

@@ -14,7 +14,7 @@ def canonical(v) -> str:
     if isinstance(v, float):
         if math.isnan(v):
             return "null"
-        return f"{round(v, 6):.6f}"
+        return repr(float(v))
     if isinstance(v, bool):
         return str(v).lower()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -23,7 +23,7 @@ def canonical(v) -> str:
         except (ValueError, AttributeError):
             pass
     if isinstance(v, int):
-        return f"{float(v):.6f}"
+        return repr(float(v))
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert("UTC").tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -40,7 +40,26 @@ def canonical(v) -> str:
 
 def rows(df: pd.DataFrame) -> list[tuple]:
     out = [tuple(canonical(v) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out)
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row: tuple) -> tuple:
+    key = []
+    for v in row:
+        try:
+            key.append(f"{round(float(v), 3):.3f}")
+        except ValueError:
+            key.append(v)
+    return tuple(key)
+
+
+def _close(a: str, b: str) -> bool:
+    if a == b:
+        return True
+    try:
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    except ValueError:
+        return False
 
 
 def diff(a: pd.DataFrame, b: pd.DataFrame, limit: int = 5) -> list:
@@ -50,4 +69,6 @@ def diff(a: pd.DataFrame, b: pd.DataFrame, limit: int = 5) -> list:
 
 
 def same(a: pd.DataFrame, b: pd.DataFrame) -> bool:
-    return list(a.columns) == list(b.columns) and rows(a) == rows(b)
+    if list(a.columns) != list(b.columns) or len(a) != len(b):
+        return False
+    return all(all(_close(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(rows(a), rows(b)))

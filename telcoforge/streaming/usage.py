@@ -12,10 +12,14 @@ Live jobs (``start_*``) are Structured Streaming queries with checkpoints:
   sliding totals, ``session_window`` for activity spells.
 
 The ``stream_*`` query functions return each stream's final result computed
-over the whole delivery history in batch (a backfill). They apply the same
-rule the watermark applies live, delivery by delivery: before a delivery the
-watermark is the greatest usage date of earlier deliveries minus the allowed
-delay, and rows dated before it are late.
+over the whole delivery history in batch (a backfill), delivery by delivery:
+before a delivery the watermark is the greatest usage date of earlier
+deliveries minus the allowed delay, and rows dated before it are late.
+Spark's engine is one trigger more lenient (it filters late rows with the
+previous trigger's watermark) and treats a row on the watermark as late; the
+backfills reproduce that rule too (``lag=1, inclusive=True``), which is how
+the live jobs are tested against them. Windows still open when a live stream
+stops are only in the backfill.
 """
 
 from __future__ import annotations
@@ -165,7 +169,9 @@ def start_watermarked(sdf: DataFrame, kind: str, out_path: str, checkpoint: str,
     elif kind == "spells":
         out = s.groupBy("customer_id", F.session_window("event_time", f"{gap_days} days")).agg(
             F.min("usage_date").alias("spell_start"), F.max("usage_date").alias("spell_end"),
-            F.countDistinct("usage_date").alias("active_days"), F.count(F.lit(1)).alias("rows"),
+            # distinct aggregates are not available on streams; a spell's day set
+            # is bounded by its length in days
+            F.size(F.collect_set("usage_date")).cast("int").alias("active_days"), F.count(F.lit(1)).alias("rows"),
         ).drop("session_window")
         mode = "append"
     else:
@@ -176,25 +182,35 @@ def start_watermarked(sdf: DataFrame, kind: str, out_path: str, checkpoint: str,
 
 # ---- backfills: final state of each stream over the delivery history ------------------------------------------
 
-def delivery_watermarks(accepted: DataFrame, delay_days: int) -> DataFrame:
-    """Per delivery, the watermark in force when it arrives (null for the first)."""
+def delivery_watermarks(accepted: DataFrame, delay_days: int, lag: int = 0) -> DataFrame:
+    """Per delivery, the watermark in force when it arrives (null for the first).
+
+    ``lag=0`` is the delivery rule: the greatest usage date of all earlier
+    deliveries minus the delay. Spark's micro-batch engine filters late rows
+    with the watermark of the previous trigger, which is ``lag=1``.
+    """
     per = accepted.groupBy("import_batch_id").agg(
         F.max("imported_at").alias("_at"), F.max("usage_date").alias("_max_date")
     )
     # one row per delivery: a few hundred rows a year
-    w = Window.orderBy("_at", "import_batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.orderBy("_at", "import_batch_id").rowsBetween(Window.unboundedPreceding, -1 - lag)
     return per.select("import_batch_id", F.date_sub(F.max("_max_date").over(w), delay_days).alias("_watermark"))
 
 
-def on_time(accepted: DataFrame, delay_days: int) -> DataFrame:
-    """Accepted rows that are not late when their delivery arrives."""
-    wm = delivery_watermarks(accepted, delay_days)
+def on_time(accepted: DataFrame, delay_days: int, lag: int = 0, inclusive: bool = False) -> DataFrame:
+    """Accepted rows that are not late when their delivery arrives.
+
+    A row is late when dated before the watermark (or on it, ``inclusive``,
+    which is how Spark's stateful operators compare).
+    """
+    wm = delivery_watermarks(accepted, delay_days, lag)
     rows = accepted.join(F.broadcast(wm), "import_batch_id", "left")
-    return rows.where(F.col("_watermark").isNull() | (F.col("usage_date") >= F.col("_watermark"))).drop("_watermark")
+    keep = F.col("usage_date") > F.col("_watermark") if inclusive else F.col("usage_date") >= F.col("_watermark")
+    return rows.where(F.col("_watermark").isNull() | keep).drop("_watermark")
 
 
-def dedup_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
-    rows = on_time(accepted, delay_days)
+def dedup_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, **rule) -> DataFrame:
+    rows = on_time(accepted, delay_days, **rule)
     values = ["voice_minutes", "sms_count", "data_usage_mb", "roaming_usage_mb", "peak_usage_mb",
               "international_minutes", "import_batch_id"]
     first = F.min_by(F.struct(*values), F.struct("imported_at", "import_batch_id", "_src_file", "_src_row"))
@@ -203,8 +219,8 @@ def dedup_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS) ->
     )
 
 
-def daily_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
-    rows = on_time(accepted, delay_days)
+def daily_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, **rule) -> DataFrame:
+    rows = on_time(accepted, delay_days, **rule)
     g = rows.groupBy("usage_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("data_usage_mb").alias("total_data_mb"),
         F.sum("voice_minutes").alias("total_voice_min"),
@@ -214,8 +230,8 @@ def daily_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS) ->
                     "rows", "total_data_mb", "total_voice_min")
 
 
-def sliding_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, size_days: int = 7) -> DataFrame:
-    daily = on_time(accepted, delay_days).groupBy("usage_date").agg(
+def sliding_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, size_days: int = 7, **rule) -> DataFrame:
+    daily = on_time(accepted, delay_days, **rule).groupBy("usage_date").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("data_usage_mb").alias("_mb")
     )
     # pre-aggregated per day, then each day is counted in the windows that contain it
@@ -226,8 +242,8 @@ def sliding_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS,
                     F.col("rows").cast("bigint"), "total_data_mb")
 
 
-def spells_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
-    days = on_time(accepted, delay_days).groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("_n"))
+def spells_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, gap_days: int = DEFAULT_GAP_DAYS, **rule) -> DataFrame:
+    days = on_time(accepted, delay_days, **rule).groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("customer_id").orderBy("usage_date")
     starts = F.coalesce(F.datediff("usage_date", F.lag("usage_date").over(w)) >= gap_days, F.lit(True))
     s = days.withColumn("_spell", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))

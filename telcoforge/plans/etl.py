@@ -33,6 +33,8 @@ from telcoforge.sources.contracts import CONTRACTS
 from telcoforge.sources.feeds import read_table
 
 FEEDS = tuple(CONTRACTS)
+REPORT_SCHEMA = ("feed string, import_batch_id string, reason string, rows_total bigint, rows_accepted bigint, "
+                 "rows_rejected bigint")
 
 
 class Step:
@@ -90,7 +92,8 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
          .option("partitionOverwriteMode", "dynamic").partitionBy("import_batch_id").parquet(f"{root}/bronze/{feed}"))
         (quarantine(c, feed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("feed", "import_batch_id").parquet(f"{root}/quarantine"))
-        load_report(c, feed).coalesce(1).write.mode("overwrite").json(f"{root}/load_report/{feed}")
+        load_report(c, feed).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(
+            f"{root}/load_report/{feed}")
         step.mark(name)
 
     wh = Warehouse(spark, base_dir, as_of, classified_dir=f"{root}/_classified")
@@ -138,7 +141,7 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
         if feed not in present:
             rows.append((feed, 0, 0, 0, 0))
             continue
-        rep = spark.read.json(f"{root}/load_report/{feed}").where(F.col("reason").isNull()).agg(
+        rep = spark.read.schema(REPORT_SCHEMA).json(f"{root}/load_report/{feed}").where(F.col("reason").isNull()).agg(
             F.sum("rows_total").alias("t"), F.sum("rows_accepted").alias("a"), F.sum("rows_rejected").alias("r")).first()
         table = "dim_customer" if feed == "customer" else f"fact_{feed}"
         wrows = spark.read.parquet(f"{root}/{table}").count() if _exists(spark, f"{root}/{table}") else 0

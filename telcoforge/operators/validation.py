@@ -100,3 +100,23 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 def record_json(contract: FeedContract) -> Column:
     """The delivered feed columns of a row as a JSON object, nulls kept."""
     return F.to_json(F.struct(*[F.col(c) for c in contract.names]), {"ignoreNullFields": "false"})
+
+
+def accepted_frame(raw: DataFrame, contract: FeedContract, keep_order: bool = False) -> DataFrame:
+    """Accepted rows only, in one pass: rows passing every rule, first per key
+    and delivery in stored order.
+
+    The winner of each (delivery, key) group is a grouped ``min_by`` on the
+    stored position, which Spark combines map-side: a hot key (thousands of
+    rows under one key in one delivery) sends one row per task to the shuffle.
+    """
+    projected = project_contract(raw, contract)
+    if missing_required(raw, contract):
+        return projected.where(F.lit(False)).select(*accepted_columns(contract, keep_order))
+    valid = projected.where(rejection_reason(contract).isNull())
+    keys = ["import_batch_id", *contract.key]
+    rest = [c for c in valid.columns if c not in keys]
+    first = valid.groupBy(*keys).agg(F.min_by(F.struct(*rest), stored_order()).alias("_first"))
+    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(
+        *accepted_columns(contract, keep_order)
+    )

@@ -35,9 +35,10 @@ from telcoforge.functions.columns import (
     region_of,
 )
 from telcoforge.operators.dedup import latest_per_key
-from telcoforge.operators.validation import accepted_rows, classify
+from telcoforge.operators.validation import accepted_frame, accepted_rows, classify
 from telcoforge.sources.contract_sql import accepted_sql
 from telcoforge.sources.contracts import CONTRACTS
+from telcoforge.sources.feeds import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 
@@ -105,9 +106,14 @@ class Warehouse:
 
     def accepted(self, feed: str, keep_order: bool = False) -> DataFrame:
         """Rows accepted by the feed's ingest rules, all deliveries."""
+        if self.classified_dir:
+            return self._cached(
+                ("accepted", feed, keep_order),
+                lambda: accepted_rows(self.classified(feed), CONTRACTS[feed], keep_order),
+            )
         return self._cached(
             ("accepted", feed, keep_order),
-            lambda: accepted_rows(self.classified(feed), CONTRACTS[feed], keep_order),
+            lambda: accepted_frame(read_table(self.spark, self.base_dir, CONTRACTS[feed].table), CONTRACTS[feed], keep_order),
         )
 
     def current(self, feed: str) -> DataFrame:

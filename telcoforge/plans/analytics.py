@@ -476,11 +476,11 @@ def churn_journey_paths(spark: SparkSession, base_dir: str, lookback_days: int =
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 def _refs():
-    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, FACT_BILLING_SQL, FACT_USAGE_SQL
-    return DIM_CUSTOMER_SQL, FACT_USAGE_SQL, FACT_BILLING_SQL
+    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, DIM_PACKAGE_SQL, FACT_BILLING_SQL, FACT_USAGE_SQL
+    return DIM_CUSTOMER_SQL, FACT_USAGE_SQL, FACT_BILLING_SQL, DIM_PACKAGE_SQL
 
 
-_DIMC, _FU, _FB = _refs()
+_DIMC, _FU, _FB, _DIMP = _refs()
 
 LIFECYCLE_FUNNEL_SQL = f"""
 with c as (
@@ -528,3 +528,94 @@ select 'week', date_trunc('week', usage_date)::date, sum(data_usage_mb), sum(voi
 union all
 select 'month', date_trunc('month', usage_date)::date, sum(data_usage_mb), sum(voice_minutes), count(distinct customer_id) from u group by 2
 """
+
+
+def _more_refs():
+    from telcoforge.plans.warehouse import FACT_CAMPAIGN_SQL
+    from telcoforge.sources.contract_sql import accepted_sql
+
+    return FACT_CAMPAIGN_SQL, accepted_sql("customer")
+
+
+_FC, _ACC_CUSTOMER = _more_refs()
+
+COHORT_RETENTION_SQL = f"""
+with m as (select customer_id, date_trunc('month', join_date)::date as cohort from ({_DIMC}) d
+           where join_date is not null and date_trunc('month', join_date) >= date '2024-01-01'),
+sz as (select cohort, count(*) as cohort_size from m group by cohort),
+last as (select max(date_trunc('month', usage_date))::date as lm from ({_FU}) u),
+grid as (select cohort, cohort_size, i as month_index, (cohort + to_months(i))::date as month
+         from sz, last, range(0, 100000) r(i) where cohort + to_months(i) <= lm),
+ret as (select m.cohort, date_trunc('month', u.usage_date)::date as month, count(distinct u.customer_id) as retained
+        from ({_FU}) u join m on u.customer_id = m.customer_id group by all),
+rev as (select m.cohort, date_trunc('month', b.billing_month)::date as month, sum(b.net_revenue) as revenue
+        from ({_FB}) b join m on b.customer_id = m.customer_id group by all)
+select g.cohort, cast(g.month_index as int) as month_index, g.cohort_size, coalesce(ret.retained, 0) as retained,
+       coalesce(ret.retained, 0) / g.cohort_size as retention_rate, coalesce(rev.revenue, 0) as revenue,
+       sum(coalesce(rev.revenue, 0)) over (partition by g.cohort order by g.month_index) / g.cohort_size as ltv
+from grid g left join ret on g.cohort = ret.cohort and g.month = ret.month
+left join rev on g.cohort = rev.cohort and g.month = rev.month
+"""
+
+CHURN_OBSERVATIONS_SQL = f"""
+with s as (select customer_id, status, cast(imported_at as date) as snapshot_date,
+                  lag(status) over (partition by customer_id order by imported_at, import_batch_id) as prev,
+                  row_number() over (partition by customer_id order by imported_at, import_batch_id) as seq
+           from {_ACC_CUSTOMER} a),
+f as (select customer_id, arg_min(snapshot_date, seq) as observed_on, arg_min(prev, seq) as previous_status, min(seq) as fseq
+      from s where status = 'churned' group by customer_id)
+select f.customer_id, f.observed_on, f.previous_status,
+       exists (select 1 from s where s.customer_id = f.customer_id and s.seq > f.fseq and s.status <> 'churned') as returned
+from f
+"""
+
+CAMPAIGN_ROI_SQL = f"""
+with c as ({_FC}), b as ({_FB}),
+base as (select campaign_id, count(*) as touches, count(*) filter (where converted) as conversions, sum(campaign_cost) as cost
+         from c group by campaign_id),
+hits as (select distinct c.campaign_id, b.customer_id, b.billing_month, b.net_revenue
+         from c join b on c.customer_id = b.customer_id
+         where c.converted and b.billing_month > c.campaign_date and b.billing_month <= c.campaign_date + 90),
+rev as (select campaign_id, sum(net_revenue) as r from hits group by campaign_id)
+select base.campaign_id, touches, conversions, cost, coalesce(r, 0) as attributed_revenue,
+       (coalesce(r, 0) - cost) / nullif(cost, 0) as roi
+from base left join rev on base.campaign_id = rev.campaign_id
+"""
+
+HEAVY_USER_FLAGS_SQL = f"""
+with v as (select d.customer_id, d.package_id,
+                  (select avg(data_usage_mb) from ({_FU}) u where u.customer_id = d.customer_id) as avg_daily_data_mb,
+                  (select avg(net_revenue) from ({_FB}) b where b.customer_id = d.customer_id) as arpu
+           from ({_DIMC}) d),
+p as (select quantile_cont(avg_daily_data_mb, 0.8) as p80_data, quantile_cont(arpu, 0.8) as p80_arpu from v),
+t as (select package_id, package_type from ({_DIMP}) k)
+select v.customer_id, v.avg_daily_data_mb, v.arpu, p.p80_data, p.p80_arpu,
+       coalesce(v.avg_daily_data_mb > p.p80_data, false) as is_heavy_user,
+       coalesce(t.package_type = 'premium', false) or coalesce(v.arpu > p.p80_arpu, false) as is_premium
+from v cross join p left join t on v.package_id = t.package_id
+"""
+
+PACKAGE_AT_USAGE_TIME_SQL = f"""
+with u as ({_FU}),
+s as (select customer_id, cast(imported_at as date) as d, imported_at, import_batch_id, package_id from {_ACC_CUSTOMER} a)
+select u.customer_id, u.usage_date,
+       (select arg_max(s.package_id, (s.d, s.imported_at, s.import_batch_id)) from s
+        where s.customer_id = u.customer_id and s.d <= u.usage_date) as package_then,
+       u.package_id as package_now
+from u
+"""
+
+RETENTION_CAMPAIGN_SUCCESS_SQL = f"""
+with d as (select customer_id, status = 'churned' as churned from ({_DIMC}) x),
+c as ({_FC}),
+base as (select count(*) filter (where churned) / nullif(count(*), 0) as baseline_churn
+         from d where customer_id not in (select customer_id from c)),
+per as (select promotion_type, count(*) as reached, count(*) filter (where churned) / nullif(count(*), 0) as campaign_churn
+        from (select distinct c.customer_id, c.promotion_type, d.churned from c join d on c.customer_id = d.customer_id) t
+        group by promotion_type
+        union all
+        select 'all', count(*), count(*) filter (where churned) / nullif(count(*), 0)
+        from (select distinct c.customer_id, d.churned from c join d on c.customer_id = d.customer_id) t)
+select promotion_type, reached, campaign_churn, baseline_churn, baseline_churn - campaign_churn as success
+from per cross join base
+"""

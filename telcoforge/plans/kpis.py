@@ -302,3 +302,61 @@ select metric, month, round(value, 4) as value
 from g unpivot include nulls (value for metric in (drop_rate, avg_latency, coverage_score, signal_strength, packet_loss,
   service_availability))
 """
+
+
+def _more_refs():
+    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, FACT_BILLING_SQL, FACT_CAMPAIGN_SQL, FACT_SERVICE_SQL
+    return FACT_SERVICE_SQL, FACT_CAMPAIGN_SQL, FACT_BILLING_SQL, DIM_CUSTOMER_SQL
+
+
+_FS, _FC, _FB, _DIMC = _more_refs()
+
+KPI_SERVICE_BLOCK_SQL = f"""
+with s as (select *, date_trunc('month', ticket_date)::date as month from ({_FS}) x),
+g as (select month, sum(ticket_count) as complaint_count, avg(resolution_time_min) as ticket_resolution_time,
+             avg(csat_score) as csat, avg(waiting_time_min) as first_response_time,
+             count(*) filter (where escalation_count > 0) / count(*) as escalation_rate,
+             count(*) filter (where resolution_time_min <= 1440) / count(*) as resolution_rate
+      from s group by month),
+t as (select g.*, g.csat - p.csat as csat_trend from g left join g p on p.month = g.month - interval 1 month)
+select metric, month, round(value, 4) as value
+from t unpivot include nulls (value for metric in (complaint_count, ticket_resolution_time, csat, first_response_time,
+  escalation_rate, resolution_rate, csat_trend))
+union all
+select 'complaint_by_type:' || coalesce(complaint_type, 'null'), month, round(count(*), 4) from s group by all
+"""
+
+KPI_MARKETING_BLOCK_SQL = f"""
+with c as (select *, date_trunc('month', campaign_date)::date as month from ({_FC}) x),
+n as (select date_trunc('month', join_date)::date as month, count(*) as k from ({_DIMC}) d where join_date is not null group by 1),
+g as (select c.month, count(*) filter (where coalesce(converted, false)) / count(*) as promotion_conversion,
+             count(*) filter (where coalesce(coupon_used, false)) / count(*) as coupon_usage,
+             sum(campaign_cost) as campaign_cost
+      from c group by c.month),
+w as (select g.*, g.campaign_cost / nullif(n.k, 0) as cac from g left join n on g.month = n.month)
+select metric, month, round(value, 4) as value
+from w unpivot include nulls (value for metric in (promotion_conversion, coupon_usage, campaign_cost, cac))
+union all
+select 'channel_conversion:' || coalesce(channel, 'null'), month,
+       round(count(*) filter (where coalesce(converted, false)) / count(*), 4) from c group by all
+"""
+
+KPI_REVENUE_BLOCK_SQL = f"""
+with b as (select *, date_trunc('month', billing_month)::date as month,
+                  lag(package_price) over (partition by customer_id order by billing_month) as pp,
+                  lag(net_revenue) over (partition by customer_id order by billing_month) as pr
+           from ({_FB}) x),
+g as (select month, sum(net_revenue) as mrr, sum(net_revenue) / nullif(count(distinct customer_id), 0) as arpu,
+             avg(discount_amount) as average_discount,
+             avg(case when discount_amount is not null and package_price > 0 then discount_amount / package_price end) as discount_ratio,
+             sum(case when package_price > pp then net_revenue - pr end) as upsell_revenue
+      from b group by month),
+w as (select g.*, (g.mrr - p.mrr) / nullif(p.mrr, 0) as revenue_growth_rate from g left join g p on p.month = g.month - interval 1 month)
+select metric, month, round(value, 4) as value
+from w unpivot include nulls (value for metric in (mrr, arpu, revenue_growth_rate, average_discount, discount_ratio, upsell_revenue))
+union all
+select 'package_revenue:' || coalesce(package_id, 'null'), month, round(sum(net_revenue), 4) from b group by all
+union all
+select 'arpu_by_region:' || coalesce(region_name, 'null'), month,
+       round(sum(net_revenue) / nullif(count(distinct customer_id), 0), 4) from b group by all
+"""

@@ -322,3 +322,38 @@ select feed, customer_id, event_date, join_date, 'future_date' from a where futu
 
 
 TEMPORAL_VIOLATIONS_SQL = _temporal_sql()
+
+
+def _duplicates_sql() -> str:
+    from telcoforge.sources.contract_sql import accepted_sql
+
+    parts = []
+    for feed in FACT_FEEDS:
+        c = CONTRACTS[feed]
+        values = [x for x in c.names if x not in c.key]
+        extra = {"service": "complaint_type", "campaign": "campaign_id"}.get(feed, "cast(null as varchar)")
+        parts.append(f"""
+select '{feed}' as feed, customer_id, {c.date_column} as key_date, {extra} as key_extra, count(*) as rows,
+       count(distinct import_batch_id) as deliveries, count(distinct ({', '.join(values)},)) as variants
+from {accepted_sql(feed)} a group by {', '.join(c.key)} having count(*) > 1""")
+    return " union all ".join(parts)
+
+
+DUPLICATE_KEY_GROUPS_SQL = _duplicates_sql()
+
+
+def _freshness_sql() -> str:
+    parts = []
+    for feed in FEEDS:
+        c = CONTRACTS[feed]
+        parts.append(f"""
+select '{feed}' as feed, import_batch_id, delivered_at, rows, prev_rows,
+       round((rows - prev_rows) * 100.0 / prev_rows, 2) as change_pct, max_event_date,
+       cast(cast(delivered_at as date) - max_event_date as int) as lag_days
+from (select import_batch_id, max(imported_at) as delivered_at, count(*) as rows, max({c.date_column}) as max_event_date,
+             lag(count(*)) over (order by max(imported_at), import_batch_id) as prev_rows
+      from {c.table} group by import_batch_id) g""")
+    return " union all ".join(parts)
+
+
+FEED_FRESHNESS_MONITOR_SQL = _freshness_sql()

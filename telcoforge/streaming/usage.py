@@ -344,3 +344,70 @@ def stream_inactivity_alerts(spark: SparkSession, base_dir: str, idle_days: int
 def stream_usage_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days whose total data usage deviates strongly from the preceding four weeks."""
     return volume_alerts(_accepted_usage(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB) of the final stream results ------------------------------------------------
+
+def _accepted_usage_sql() -> str:
+    from telcoforge.sources.contract_sql import accepted_sql
+
+    return f"select * from {accepted_sql('usage')} a"
+
+
+def _ontime_sql(delay_days: int = DEFAULT_DELAY_DAYS) -> str:
+    from telcoforge.sources.contract_sql import accepted_sql
+
+    return f"""(select a.* from {accepted_sql("usage")} a join (
+       select import_batch_id, max(max(usage_date)) over (order by max(imported_at), import_batch_id
+              rows between unbounded preceding and 1 preceding) - {delay_days} as wm
+       from {accepted_sql("usage")} x group by import_batch_id) w on a.import_batch_id = w.import_batch_id
+     where w.wm is null or a.usage_date >= w.wm)"""
+
+
+STREAM_DEDUP_USAGE_SQL = f"""
+select customer_id, usage_date, voice_minutes, sms_count, data_usage_mb, roaming_usage_mb, peak_usage_mb,
+       international_minutes, import_batch_id
+from (select *, row_number() over (partition by customer_id, usage_date order by imported_at, import_batch_id, _pos) as rn
+      from {_ontime_sql()} t) r where rn = 1
+"""
+
+STREAM_DAILY_USAGE_WINDOWS_SQL = f"""
+select cast(usage_date as timestamp) as window_start, cast(usage_date as timestamp) + interval 1 day as window_end,
+       count(*) as rows, sum(data_usage_mb) as total_data_mb, sum(voice_minutes) as total_voice_min
+from {_ontime_sql()} t group by usage_date
+"""
+
+STREAM_SLIDING_USAGE_SQL = f"""
+with d as (select usage_date, count(*) as n, sum(data_usage_mb) as mb from {_ontime_sql()} t group by usage_date)
+select cast(s as timestamp) as window_start, cast(s as timestamp) + interval 7 day as window_end,
+       sum(n) as rows, sum(mb) as total_data_mb
+from (select n, mb, unnest(generate_series(usage_date - 6, usage_date, interval 1 day))::date as s from d) x
+group by s
+"""
+
+STREAM_ACTIVITY_SPELLS_SQL = f"""
+with d as (select customer_id, usage_date, count(*) as n from {_ontime_sql()} t group by all),
+l as (select *, lag(usage_date) over (partition by customer_id order by usage_date) as prev from d),
+g as (select *, sum(case when prev is null or usage_date - prev >= 3 then 1 else 0 end)
+                over (partition by customer_id order by usage_date) as spell from l)
+select customer_id, min(usage_date) as spell_start, max(usage_date) as spell_end, cast(count(*) as int) as active_days,
+       sum(n) as rows
+from g group by customer_id, spell
+"""
+
+STREAM_INACTIVITY_ALERTS_SQL = f"""
+with a as (select distinct customer_id, usage_date from ({_accepted_usage_sql()}) x),
+e as (select max(usage_date) as e from ({_accepted_usage_sql()}) y),
+n as (select customer_id, usage_date, lead(usage_date) over (partition by customer_id order by usage_date) as nx from a)
+select customer_id, usage_date as last_usage_date, usage_date + 30 as alert_date
+from n, e where (nx is not null and nx - usage_date > 30) or (nx is null and e.e - usage_date > 30)
+"""
+
+STREAM_USAGE_ALERTS_SQL = f"""
+with d as (select usage_date, sum(data_usage_mb) as t from ({_accepted_usage_sql()}) x group by usage_date having sum(data_usage_mb) is not null),
+b as (select d.usage_date, d.t, count(p.t) as n, avg(p.t) as m, stddev_pop(p.t) as s
+      from d left join d p on p.usage_date between d.usage_date - 28 and d.usage_date - 1 group by d.usage_date, d.t)
+select usage_date, t as total_data_mb, m as baseline_mean, s as baseline_std, (t - m) / s as z_score,
+       case when abs((t - m) / s) >= 3 then 'HIGH' else 'MEDIUM' end as severity
+from b where n >= 7 and s <> 0 and abs((t - m) / s) >= 2
+"""

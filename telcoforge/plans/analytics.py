@@ -562,7 +562,7 @@ with s as (select customer_id, status, cast(imported_at as date) as snapshot_dat
                   lag(status) over (partition by customer_id order by imported_at, import_batch_id) as prev,
                   row_number() over (partition by customer_id order by imported_at, import_batch_id) as seq
            from {_ACC_CUSTOMER} a),
-f as (select customer_id, arg_min(snapshot_date, seq) as observed_on, arg_min(prev, seq) as previous_status, min(seq) as fseq
+f as (select customer_id, arg_min(snapshot_date, seq) as observed_on, arg_min_null(prev, seq) as previous_status, min(seq) as fseq
       from s where status = 'churned' group by customer_id)
 select f.customer_id, f.observed_on, f.previous_status,
        exists (select 1 from s where s.customer_id = f.customer_id and s.seq > f.fseq and s.status <> 'churned') as returned

@@ -38,6 +38,7 @@ from telcoforge.operators.dedup import latest_per_key
 from telcoforge.operators.validation import accepted_frame, accepted_rows, classify
 from telcoforge.sources.contract_sql import accepted_sql
 from telcoforge.sources.contracts import CONTRACTS
+from telcoforge.session import shared_dir
 from telcoforge.sources.feeds import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
@@ -81,16 +82,29 @@ class Warehouse:
     """Lazily defined warehouse tables over one folder of delivered feeds."""
 
     def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                 classified_dir: str | None = None):
+                 classified_dir: str | None = None, materialize: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.classified_dir = classified_dir
+        self.materialize = materialize
         self.as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
         self._memo: dict[tuple, DataFrame] = {}
 
-    def _cached(self, key: tuple, build) -> DataFrame:
+    def _cached(self, key: tuple, build, shared: bool = False) -> DataFrame:
+        """Build a table once per instance.
+
+        With ``materialize`` the dimensions and facts (``shared``) are written
+        once to the checkpoint folder (``DataFrame.checkpoint``): jobs that
+        combine many of them then plan and run against the written tables
+        instead of re-deriving each from the raw feeds, and a lost executor
+        does not recompute them.
+        """
         if key not in self._memo:
-            self._memo[key] = build()
+            df = build()
+            if shared and self.materialize:
+                shared_dir(self.spark)
+                df = df.checkpoint(eager=True)
+            self._memo[key] = df
         return self._memo[key]
 
     # ---- bronze -------------------------------------------------------
@@ -156,7 +170,7 @@ class Warehouse:
                 lifecycle_stage(F.col("l.status"), F.col("f.join_date"), self.as_of).alias("lifecycle_stage"),
             )
 
-        return self._cached(("dim_customer",), build)
+        return self._cached(("dim_customer",), build, shared=True)
 
     def dim_region(self) -> DataFrame:
         def build():
@@ -188,7 +202,7 @@ class Warehouse:
                 F.coalesce(F.col("monthly_price"), F.lit(0.0)).cast("double").alias("monthly_price"),
             )
 
-        return self._cached(("dim_package",), build)
+        return self._cached(("dim_package",), build, shared=True)
 
     # ---- facts ------------------------------------------------------------
     def fact(self, feed: str) -> DataFrame:
@@ -201,7 +215,7 @@ class Warehouse:
             customers = self.dim_customer().select("customer_id", "package_id", "region_name")
             return rows.join(customers, "customer_id", "inner").select(*FACT_COLUMNS[feed], "package_id", "region_name")
 
-        return self._cached(("fact", feed), build)
+        return self._cached(("fact", feed), build, shared=True)
 
     def customers_joined(self) -> DataFrame:
         """dim_customer with its package's name and type."""

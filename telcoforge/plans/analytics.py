@@ -534,10 +534,10 @@ def _more_refs():
     from telcoforge.plans.warehouse import FACT_CAMPAIGN_SQL
     from telcoforge.sources.contract_sql import accepted_sql
 
-    return FACT_CAMPAIGN_SQL, accepted_sql("customer")
+    return FACT_CAMPAIGN_SQL, accepted_sql("customer"), accepted_sql("billing")
 
 
-_FC, _ACC_CUSTOMER = _more_refs()
+_FC, _ACC_CUSTOMER, _ACC_BILLING = _more_refs()
 
 COHORT_RETENTION_SQL = f"""
 with m as (select customer_id, date_trunc('month', join_date)::date as cohort from ({_DIMC}) d
@@ -619,3 +619,37 @@ per as (select promotion_type, count(*) as reached, count(*) filter (where churn
 select promotion_type, reached, campaign_churn, baseline_churn, baseline_churn - campaign_churn as success
 from per cross join base
 """
+
+CHURN_OVERVIEW_SQL = f"""
+with o as ({CHURN_OBSERVATIONS_SQL}),
+dates as (select distinct cast(imported_at as date) as d from {_ACC_CUSTOMER} a),
+m as (select max(d) as last, (select max(d) from dates where d < (select max(d) from dates)) as prev from dates),
+c as (select d.*, o.observed_on from ({_DIMC}) d left join o on d.customer_id = o.customer_id),
+l as (select status, observed_on, 'all' as dimension, cast(null as varchar) as dim_value from c
+      union all select status, observed_on, 'region_name', region_name from c
+      union all select status, observed_on, 'contract_type', contract_type from c)
+select dimension, dim_value, count(*) as customers, count(*) filter (where status = 'churned') as churned,
+       count(*) filter (where status = 'churned') / count(*) as churn_rate,
+       count(*) filter (where observed_on = m.last) as newly_churned_last,
+       count(*) filter (where observed_on = m.prev) as newly_churned_prev
+from l, m group by dimension, dim_value
+"""
+
+PACKAGE_CHANGE_COUNTS_SQL = f"""
+with b as (
+  select c.customer_id, c.billing_month, c.package_price, c.payment_method
+  from (select *, row_number() over (partition by customer_id, billing_month order by imported_at desc, import_batch_id desc) as rn
+        from {_ACC_BILLING} a where billing_month between date '2020-01-01' and date '2030-12-31') c
+  where c.rn = 1 and c.customer_id in (select customer_id from ({_DIMC}) d)),
+s as (select *, last_value(package_price ignore nulls) over (partition by customer_id order by billing_month
+                  rows between unbounded preceding and 1 preceding) as pp,
+             last_value(payment_method ignore nulls) over (partition by customer_id order by billing_month
+                  rows between unbounded preceding and 1 preceding) as pm,
+             lag(billing_month) over (partition by customer_id order by billing_month) as pmonth
+      from b)
+select customer_id, cast(count(*) filter (where package_price > pp) as int) as upgrades,
+       cast(count(*) filter (where package_price < pp) as int) as downgrades,
+       cast(count(*) filter (where payment_method is not null and payment_method <> pm) as int) as method_changes,
+       avg(cast(billing_month - pmonth as double)) as avg_days_between_bills
+from s group by customer_id
+"""

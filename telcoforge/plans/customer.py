@@ -250,3 +250,28 @@ select customer_id, cast(sum(ticket_count) as bigint) as tickets, avg(csat_score
        cast(sum(escalation_count) as bigint) as escalations, max(ticket_date) as last_ticket_date
 from ({_FS}) s group by customer_id
 """
+
+
+def _timeline_refs():
+    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, FACT_CAMPAIGN_SQL, FACT_NETWORK_SQL
+    return DIM_CUSTOMER_SQL, FACT_NETWORK_SQL, FACT_CAMPAIGN_SQL
+
+
+_DIMC, _FN, _FC = _timeline_refs()
+
+CUSTOMER_TIMELINE_SQL = f"""
+select customer_id, join_date as event_date, 'registration' as event_type, cast(null as varchar) as detail,
+       cast(null as double) as amount from ({_DIMC}) d where join_date is not null
+union all select customer_id, usage_date, 'usage', null, data_usage_mb from ({_FU}) u
+union all select customer_id, billing_month, 'bill', payment_status, net_revenue from ({_FB}) b
+union all select customer_id, measurement_date, 'network', null, drop_rate from ({_FN}) n
+union all select customer_id, ticket_date, 'ticket', complaint_type, ticket_count from ({_FS}) s
+union all select customer_id, campaign_date, 'campaign', campaign_id, campaign_cost from ({_FC}) c
+"""
+
+CUSTOMER_SEARCH_SQL = f"""
+with d as ({_DIMC}), t as (select count(*) as total from d)
+select customer_id, status, lifecycle_stage, region_name, contract_type, join_date, age, total,
+       cast(ceil(total / 20) as int) as total_pages
+from d, t order by customer_id limit 20
+"""

@@ -421,3 +421,45 @@ select column_name, count(value) as count, count(*) - count(value) as missing,
        quantile_cont(value, 0.75) as p75
 from l group by column_name
 """
+
+CANONICAL_SUBSCRIPTIONS_SQL = f"""
+select customerID as source_customer_id, 'telco_churn' as dataset_id, tenure as tenure_months, Contract as contract_type,
+       PaymentMethod as payment_method, InternetService as internet_service,
+       {", ".join(f"case {src} when 'Yes' then true when 'No' then false end as {name}" for name, src in SERVICE_FLAGS.items())}
+from {_LAST_PER_ID} d
+"""
+
+CANONICAL_BILLING_SQL = f"""
+select customerID as source_customer_id, date '2025-07-01' as billing_month, 'SRC-telco_churn' as package_id,
+       'external' as package_type, MonthlyCharges as monthly_fee, MonthlyCharges as package_price, 0.0 as discount_amount,
+       MonthlyCharges as net_revenue, TotalCharges as total_charges, 'paid' as payment_status
+from {_LAST_PER_ID} d
+"""
+
+EXTERNAL_HISTOGRAMS_SQL = f"""
+with t as {_PARSED},
+w as (select cast(SeniorCitizen as double) as SeniorCitizen, cast(tenure as double) as tenure,
+             cast(MonthlyCharges as double) as MonthlyCharges, TotalCharges from t),
+l as (select * from w unpivot (value for column_name in (SeniorCitizen, tenure, MonthlyCharges, TotalCharges))),
+s as (select column_name, count(*) as n, min(value) as lo, max(value) as hi from l group by column_name having count(*) >= 2),
+c as (select l.column_name, least(floor((value - lo) / ((hi - lo) / 10)), 9) as bin, count(*) as k
+      from l join s on l.column_name = s.column_name where hi > lo group by all)
+select s.column_name, cast(b.bin as int) as bin, round(lo + b.bin * (hi - lo) / 10, 4) as bin_min,
+       round(lo + (b.bin + 1) * (hi - lo) / 10, 4) as bin_max, coalesce(c.k, 0) as count
+from s cross join range(0, 10) b(bin) left join c on c.column_name = s.column_name and c.bin = b.bin where s.hi > s.lo
+union all
+select column_name, 0, round(lo, 4), round(hi, 4), n from s where hi = lo
+"""
+
+EXTERNAL_CATEGORICAL_PROFILE_SQL = f"""
+with t as (select * from telco_churn),
+l as (select * from (select {", ".join(TEXT_COLUMNS)} from t)
+      unpivot include nulls (value for column_name in ({", ".join(TEXT_COLUMNS)}))),
+n as (select count(*) as rows from t),
+b as (select column_name, count(*) - count(value) as missing, count(distinct value) as distinct_values from l group by column_name),
+f0 as (select column_name, value, count(*) as k from l where value is not null group by column_name, value),
+f as (select *, row_number() over (partition by column_name order by k desc, value) as rk from f0)
+select b.column_name, b.missing, b.distinct_values, cast(f.rk as int) as rank, f.value, f.k as count,
+       round(f.k / n.rows, 4) as ratio
+from b cross join n left join f on b.column_name = f.column_name and f.rk <= 10
+"""

@@ -360,3 +360,32 @@ union all
 select 'arpu_by_region:' || coalesce(region_name, 'null'), month,
        round(sum(net_revenue) / nullif(count(distinct customer_id), 0), 4) from b group by all
 """
+
+
+def _slice_refs():
+    from telcoforge.plans.warehouse import DIM_PACKAGE_SQL
+    return DIM_PACKAGE_SQL
+
+
+_DIMP = _slice_refs()
+
+KPI_SLICES_SQL = f"""
+with r as (
+  select b.customer_id, b.net_revenue, b.region_name, p.package_type, c.contract_type,
+         case when c.age is null then 'unknown' when c.age < 25 then '<25' when c.age < 35 then '25-34'
+              when c.age < 45 then '35-44' when c.age < 55 then '45-54' else '55+' end as age_group,
+         case when c.join_date is null then 'unknown' when date '2025-07-01' - c.join_date < 90 then '0-3m'
+              when date '2025-07-01' - c.join_date < 365 then '3-12m' when date '2025-07-01' - c.join_date < 730 then '1-2y'
+              else '2y+' end as tenure_band
+  from ({_FB}) b left join ({_DIMC}) c on b.customer_id = c.customer_id
+  left join ({_DIMP}) p on c.package_id = p.package_id),
+l as (select customer_id, net_revenue, 'all' as dimension, cast(null as varchar) as dim_value from r
+      union all select customer_id, net_revenue, 'region_name', region_name from r
+      union all select customer_id, net_revenue, 'package_type', package_type from r
+      union all select customer_id, net_revenue, 'contract_type', contract_type from r
+      union all select customer_id, net_revenue, 'age_group', age_group from r
+      union all select customer_id, net_revenue, 'tenure_band', tenure_band from r)
+select dimension, dim_value, sum(net_revenue) as revenue, count(distinct customer_id) as customers,
+       sum(net_revenue) / nullif(count(distinct customer_id), 0) as arpu
+from l group by dimension, dim_value
+"""

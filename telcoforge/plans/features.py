@@ -408,3 +408,91 @@ def feature_store_refresh(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     store = store_dir or run_dir(spark, "feature_store")
     version = feature_version or f"v{as_of}"
     return refresh_store(Warehouse(spark, base_dir, as_of), store, as_of, version)
+
+
+# ---- reference SQL (DuckDB), defaults as_of 2025-07-01, 90-day window, 6 bill months --------------------
+
+def _refs():
+    from telcoforge.plans.warehouse import (
+        DIM_CUSTOMER_SQL, FACT_BILLING_SQL, FACT_CAMPAIGN_SQL, FACT_NETWORK_SQL, FACT_SERVICE_SQL, FACT_USAGE_SQL,
+    )
+    return DIM_CUSTOMER_SQL, FACT_USAGE_SQL, FACT_BILLING_SQL, FACT_NETWORK_SQL, FACT_SERVICE_SQL, FACT_CAMPAIGN_SQL
+
+
+_DIMC, _FU, _FB, _FN, _FS, _FC = _refs()
+_WIN = "{d} > date '2025-07-01' - 90 and {d} <= date '2025-07-01'"
+
+
+def _zero(cols, ints=()):
+    return ", ".join(f"cast(coalesce(g.{c}, 0) as {'int' if c in ints else 'double'}) as {c}" for c in cols)
+
+
+USAGE_FEATURE_BRANCH_SQL = f"""
+with g as (
+  select customer_id, avg(data_usage_mb) as avg_daily_data_mb, avg(voice_minutes) as avg_daily_voice_min,
+         coalesce(nullif(regr_slope(data_usage_mb, epoch(usage_date) / 86400), 'NaN'::double), 0) as data_usage_trend,
+         coalesce(nullif(regr_slope(voice_minutes, epoch(usage_date) / 86400), 'NaN'::double), 0) as voice_usage_trend,
+         sum(data_usage_mb) filter (where dayofweek(usage_date) in (0, 6)) / nullif(sum(data_usage_mb), 0) as weekend_usage_ratio,
+         sum(data_usage_mb - peak_usage_mb) filter (where data_usage_mb is not null and peak_usage_mb is not null)
+           / nullif(sum(data_usage_mb) filter (where data_usage_mb is not null and peak_usage_mb is not null), 0) as night_usage_ratio,
+         avg(case when data_usage_mb > 0 then peak_usage_mb / data_usage_mb end) as peak_usage_ratio,
+         avg(case when data_usage_mb > 0 then roaming_usage_mb / data_usage_mb end) as roaming_ratio,
+         avg(case when voice_minutes > 0 then international_minutes / voice_minutes end) as international_ratio
+  from ({_FU}) u where {_WIN.format(d="usage_date")} group by customer_id)
+select d.customer_id, {_zero(USAGE_FEATURES)} from ({_DIMC}) d left join g on d.customer_id = g.customer_id
+"""
+
+BILLING_FEATURE_BRANCH_SQL = f"""
+with g as (
+  select customer_id, avg(net_revenue) as arpu,
+         coalesce(nullif(regr_slope(net_revenue, year(billing_month) * 12 + month(billing_month)), 'NaN'::double), 0) as revenue_trend,
+         avg(case when discount_amount is not null and package_price > 0 then discount_amount / package_price end) as discount_ratio,
+         avg(overdue_days) as payment_delay_avg, count(*) filter (where payment_status = 'overdue') as overdue_count
+  from ({_FB}) b where billing_month >= date '2025-01-01' and billing_month < date '2025-07-01' group by customer_id)
+select d.customer_id, {_zero(BILLING_FEATURES, ["overdue_count"])} from ({_DIMC}) d left join g on d.customer_id = g.customer_id
+"""
+
+NETWORK_FEATURE_BRANCH_SQL = f"""
+with g as (
+  select customer_id, avg(drop_rate) as drop_rate_avg,
+         coalesce(nullif(regr_slope(drop_rate, epoch(measurement_date) / 86400), 'NaN'::double), 0) as drop_rate_trend,
+         avg(latency_ms) as latency_avg_ms, coalesce(nullif(regr_slope(latency_ms, epoch(measurement_date) / 86400), 'NaN'::double), 0) as latency_trend,
+         avg(coverage_score) as coverage_score_avg,
+         coalesce(1 - stddev_samp(signal_strength) / nullif(avg(signal_strength), 0), 0) as signal_stability
+  from ({_FN}) n where {_WIN.format(d="measurement_date")} group by customer_id),
+z as (select d.customer_id, {_zero(NETWORK_FEATURES[:-1])} from ({_DIMC}) d left join g on d.customer_id = g.customer_id)
+select *, coverage_score_avg - drop_rate_avg * 100 - latency_avg_ms / 50 as network_quality_index from z
+"""
+
+SERVICE_FEATURE_BRANCH_SQL = f"""
+with g as (
+  select customer_id, sum(ticket_count) / 90.0 as complaint_frequency,
+         coalesce(nullif(regr_slope(ticket_count, epoch(ticket_date) / 86400), 'NaN'::double), 0) as complaint_trend,
+         count(*) filter (where complaint_type = 'network') / count(*) as network_complaint_ratio,
+         count(*) filter (where complaint_type = 'billing') / count(*) as billing_complaint_ratio,
+         avg(resolution_time_min) as avg_resolution_time_min, avg(waiting_time_min) as avg_waiting_time_min,
+         avg(csat_score) as csat_avg, coalesce(nullif(regr_slope(csat_score, epoch(ticket_date) / 86400), 'NaN'::double), 0) as csat_trend,
+         sum(escalation_count) / 90.0 as escalation_frequency
+  from ({_FS}) s where {_WIN.format(d="ticket_date")} group by customer_id),
+r as (select customer_id, date '2025-07-01' - max(ticket_date) as days_since_last_complaint
+      from ({_FS}) s where ticket_date <= date '2025-07-01' group by customer_id)
+select d.customer_id, {_zero(SERVICE_FEATURES[:-1])},
+       cast(coalesce(r.days_since_last_complaint, 999) as int) as days_since_last_complaint
+from ({_DIMC}) d left join g on d.customer_id = g.customer_id left join r on d.customer_id = r.customer_id
+"""
+
+CAMPAIGN_FEATURE_BRANCH_SQL = f"""
+with g as (
+  select customer_id, count(*) as touches, count(*) filter (where coalesce(converted, false)) / count(*) as promotion_response_rate
+  from ({_FC}) c where {_WIN.format(d="campaign_date")} group by customer_id),
+r as (select customer_id, date '2025-07-01' - max(campaign_date) as days_since_last_campaign
+      from ({_FC}) c where campaign_date <= date '2025-07-01' group by customer_id)
+select d.customer_id, {_zero(["touches", "promotion_response_rate"], ["touches"])},
+       cast(coalesce(r.days_since_last_campaign, 999) as int) as days_since_last_campaign
+from ({_DIMC}) d left join g on d.customer_id = g.customer_id left join r on d.customer_id = r.customer_id
+"""
+
+MEDIAN_AGE_IMPUTATION_SQL = f"""
+with d as ({_DIMC}), m as (select median(age) as med from d)
+select customer_id, coalesce(cast(age as double), m.med) as age, age is null as imputed from d, m
+"""

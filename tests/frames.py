@@ -63,9 +63,18 @@ def _close(a: str, b: str) -> bool:
 
 
 def diff(a: pd.DataFrame, b: pd.DataFrame, limit: int = 5) -> list:
-    ra, rb = rows(a), rows(b)
-    sa, sb = set(ra), set(rb)
-    return [("spark_only", r) for r in ra if r not in sb][:limit] + [("sql_only", r) for r in rb if r not in sa][:limit]
+    """The first pairs of rows (in sorted order) that differ beyond tolerance."""
+    if len(a) != len(b):
+        ra, rb = rows(a), rows(b)
+        sa, sb = set(ra), set(rb)
+        return [("spark_only", r) for r in ra if r not in sb][:limit] + [("sql_only", r) for r in rb if r not in sa][:limit]
+    out = []
+    for ra, rb in zip(rows(a), rows(b)):
+        if not all(_close(x, y) for x, y in zip(ra, rb)):
+            out.append((ra, rb))
+            if len(out) >= limit:
+                break
+    return out
 
 
 def same(a: pd.DataFrame, b: pd.DataFrame) -> bool:

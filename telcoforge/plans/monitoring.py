@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcoforge.functions.columns import as_date, month_start, ratio, utc_date
-from telcoforge.operators.validation import record_json
+from telcoforge.operators.validation import DUPLICATE, SCHEMA_VIOLATION, record_json, rejection_reason
 from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from telcoforge.sources.contracts import CONTRACTS, FACT_FEEDS
-from telcoforge.sources.feeds import extra_columns, missing_required, read_feed, read_table
+from telcoforge.sources.feeds import extra_columns, missing_required, project_contract, read_feed, read_table
 
 FEEDS = tuple(CONTRACTS)
 
@@ -51,10 +51,50 @@ def load_report(classified: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def load_report_counts(raw: DataFrame, feed: str) -> DataFrame:
+    """The load report from counts alone, without flagging each row.
+
+    Rule failures are counted per delivery and reason; duplicates are, per
+    delivery, the rule-valid rows beyond the first of each key (group count
+    minus one). Both are grouped aggregates combined map-side, so the report
+    costs no join of the feed with itself.
+    """
+    contract = CONTRACTS[feed]
+    rows = project_contract(raw, contract)
+    if missing_required(raw, contract):
+        rows = rows.withColumn("_reason", F.lit(SCHEMA_VIOLATION))
+    else:
+        rows = rows.withColumn("_reason", rejection_reason(contract))
+    by_reason = rows.groupBy("import_batch_id", "_reason").agg(F.count(F.lit(1)).alias("n"))
+    dups = (
+        rows.where(F.col("_reason").isNull())
+        .groupBy("import_batch_id", *contract.key).agg(F.count(F.lit(1)).alias("_k"))
+        .groupBy("import_batch_id").agg(F.sum(F.col("_k") - 1).alias("n"))
+        .where(F.col("n") > 0)
+        .select("import_batch_id", F.lit(DUPLICATE).alias("_reason"), "n")
+    )
+    totals = by_reason.groupBy("import_batch_id").agg(
+        F.sum("n").alias("rows_total"), F.sum(F.when(F.col("_reason").isNull(), F.col("n"))).alias("_valid")
+    ).join(dups.select("import_batch_id", F.col("n").alias("_dups")), "import_batch_id", "left").select(
+        "import_batch_id", "rows_total",
+        (F.coalesce(F.col("_valid"), F.lit(0)) - F.coalesce(F.col("_dups"), F.lit(0))).alias("rows_accepted"),
+    )
+    per_reason = by_reason.where(F.col("_reason").isNotNull()).unionByName(dups).join(totals, "import_batch_id").select(
+        "import_batch_id", F.col("_reason").alias("reason"), "rows_total", "rows_accepted", F.col("n").alias("rows_rejected")
+    )
+    total_rows = totals.select(
+        "import_batch_id", F.lit(None).cast("string").alias("reason"), "rows_total", "rows_accepted",
+        (F.col("rows_total") - F.col("rows_accepted")).alias("rows_rejected"),
+    )
+    return per_reason.unionByName(total_rows).select(
+        F.lit(feed).alias("feed"), "import_batch_id", "reason",
+        *[F.col(c).cast("bigint").alias(c) for c in ("rows_total", "rows_accepted", "rows_rejected")],
+    )
+
+
 def feed_load_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed and delivery: input, accepted and rejected rows, and rejected rows per reason."""
-    wh = Warehouse(spark, base_dir)
-    return _union([load_report(wh.classified(f), f) for f in FEEDS])
+    return _union([load_report_counts(read_table(spark, base_dir, CONTRACTS[f].table), f) for f in FEEDS])
 
 
 def quarantine(classified: DataFrame, feed: str) -> DataFrame:

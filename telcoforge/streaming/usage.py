@@ -24,6 +24,10 @@ stops are only in the backfill.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -180,6 +184,47 @@ def start_watermarked(sdf: DataFrame, kind: str, out_path: str, checkpoint: str,
         "checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def start_inactivity_alerts(sdf: DataFrame, out_path: str, checkpoint: str, idle_days: int = DEFAULT_IDLE_DAYS,
+                            delay_days: int = DEFAULT_DELAY_DAYS):
+    """Per-customer state with an event-time timeout: an alert when a customer
+    has no usage for more than ``idle_days`` after a usage day.
+
+    The state is the customer's last usage date. A later usage date more than
+    ``idle_days`` after it raises the alert at once; otherwise a timer at the
+    end of the idle period fires when the watermark passes it. The state per
+    customer is one date, so it stays small whatever the volume.
+    """
+    idle = dt.timedelta(days=idle_days)
+
+    def step(key, batches, state):
+        customer = key[0]
+        if state.hasTimedOut:
+            (last,) = state.get
+            state.remove()
+            yield pd.DataFrame({"customer_id": [customer], "last_usage_date": [last], "alert_date": [last + idle]})
+            return
+        last = state.get[0] if state.exists else None
+        days = sorted({d for b in batches for d in b["usage_date"] if d is not None})
+        out = []
+        for d in days:
+            if last is not None and d > last and d - last > idle:
+                out.append((customer, last, last + idle))
+            if last is None or d > last:
+                last = d
+        state.update((last,))
+        fire = dt.datetime.combine(last + idle + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+        state.setTimeoutTimestamp(int(fire.timestamp() * 1000))
+        yield pd.DataFrame(out, columns=["customer_id", "last_usage_date", "alert_date"])
+
+    s = sdf.select("customer_id", "usage_date", event_time("usage_date").alias("event_time")).withWatermark(
+        "event_time", f"{delay_days} days")
+    alerts = s.groupBy("customer_id").applyInPandasWithState(
+        step, "customer_id string, last_usage_date date, alert_date date", "last_date date", "append", "EventTimeTimeout"
+    )
+    return alerts.writeStream.outputMode("append").format("parquet").option("path", out_path).option(
+        "checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
 # ---- backfills: final state of each stream over the delivery history ------------------------------------------
 
 def delivery_watermarks(accepted: DataFrame, delay_days: int, lag: int = 0) -> DataFrame:

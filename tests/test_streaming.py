@@ -88,3 +88,34 @@ def test_closed_spells_equal_backfill(spark, tmp_path):
     for r in live:
         b = back[(r["customer_id"], r["spell_start"])]
         assert (r["spell_end"], r["active_days"], r["rows"]) == (b["spell_end"], b["active_days"], b["rows"])
+
+
+def test_inactivity_state_machine_equals_backfill(spark, tmp_path):
+    from telcoforge.streaming.usage import inactivity_alerts, start_inactivity_alerts
+
+    root = str(tmp_path)
+    rows = []
+    gaps = {"A": [0, 1, 40, 41, 90], "B": [5, 6, 7], "C": [0, 35, 36, 120]}  # day offsets of usage, made up
+    for k in range(0, 121):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=k)
+        at = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(2), tzinfo=dt.timezone.utc)
+        batch = [(c, day, 1.0, 1, 1.0, 0.0, 1.0, 0.0, f"u{k}.csv", f"b{k:03d}", at) for c, ds in gaps.items() if k in ds]
+        batch.append(("Z", day, 1.0, 1, 1.0, 0.0, 1.0, 0.0, f"u{k}.csv", f"b{k:03d}", at))  # keeps the watermark moving
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.parquet(f"{root}/landing/d{k:03d}")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for k in range(0, 121):
+        d = jvm.org.apache.hadoop.fs.Path(f"{root}/landing/d{k:03d}")
+        fs = d.getFileSystem(conf)
+        for st in fs.listStatus(d):
+            fs.setTimes(st.getPath(), 1_700_000_000_000 + k * 10_000, -1)
+    sdf = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 10)
+           .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(f"{root}/landing"))
+    q = start_inactivity_alerts(sdf, f"{root}/alerts", f"{root}/ck", idle_days=30, delay_days=0)
+    q.awaitTermination()
+    live = {(r["customer_id"], r["last_usage_date"]) for r in spark.read.parquet(f"{root}/alerts").collect()}
+    back = {(r["customer_id"], r["last_usage_date"]) for r in inactivity_alerts(history(spark, root), 30).collect()}
+    # the live job has emitted every alert whose idle period the watermark has passed
+    assert live <= back
+    assert {("A", dt.date(2024, 1, 2)), ("A", dt.date(2024, 2, 11)), ("C", dt.date(2024, 1, 1)),
+            ("C", dt.date(2024, 2, 6)), ("B", dt.date(2024, 1, 8))} <= live

@@ -53,13 +53,22 @@ def _sort_key(row: tuple) -> tuple:
     return tuple(key)
 
 
+def _decimals(text: str) -> int:
+    return len(text.split(".")[1]) if "." in text and "e" not in text else 99
+
+
 def _close(a: str, b: str) -> bool:
+    """Equal up to float noise; values rounded to 4 decimals may differ by one
+    unit in the last place (the half-way case depends on summation order)."""
     if a == b:
         return True
     try:
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+        x, y = float(a), float(b)
     except ValueError:
         return False
+    if math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+        return True
+    return max(_decimals(a), _decimals(b)) <= 4 and abs(x - y) <= 1.0001e-4
 
 
 def diff(a: pd.DataFrame, b: pd.DataFrame, limit: int = 5) -> list:

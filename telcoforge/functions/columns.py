@@ -27,6 +27,7 @@ __all__ = [
     "empty_to_null",
     "ratio",
     "round_half_up",
+    "time_range",
     "REGION_OF_PROVINCE",
     "WAREHOUSE_FIRST_DAY",
     "WAREHOUSE_LAST_DAY",
@@ -146,3 +147,23 @@ def ratio(num: Column, den: Column) -> Column:
 def round_half_up(c: Column, scale: int) -> Column:
     """Round half away from zero (Spark rounds the shortest decimal form)."""
     return F.round(c.cast("double"), scale).cast("double")
+
+
+def time_range(date_col: Column, preset: str, as_of) -> Column:
+    """Filter for a named period ending at ``as_of``.
+
+    Presets: last_7d, last_30d, last_90d (days ending at as_of), last_12m
+    (the twelve months before as_of's month plus the days of it up to as_of),
+    this_month, last_month.
+    """
+    ao = as_date(as_of)
+    days = {"last_7d": 7, "last_30d": 30, "last_90d": 90}
+    if preset in days:
+        return (date_col > F.date_sub(ao, days[preset])) & (date_col <= ao)
+    if preset == "last_12m":
+        return (date_col >= F.add_months(F.trunc(ao, "month"), -12)) & (date_col <= ao)
+    if preset == "this_month":
+        return (date_col >= F.trunc(ao, "month")) & (date_col <= ao)
+    if preset == "last_month":
+        return (date_col >= F.add_months(F.trunc(ao, "month"), -1)) & (date_col < F.trunc(ao, "month"))
+    raise ValueError(f"unknown period preset {preset!r}")

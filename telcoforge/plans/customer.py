@@ -189,6 +189,22 @@ def customer_360_rows(wh: Warehouse, scores: DataFrame | None = None, recent_day
     )
 
 
+def history(wh: Warehouse, kind: str, customer_id: str | None = None, preset: str = "last_90d") -> DataFrame:
+    """One customer's (or every customer's) usage, billing or ticket series in a period."""
+    from telcoforge.functions.columns import time_range
+
+    spec = {
+        "usage": ("usage", "usage_date", ["data_usage_mb", "voice_minutes", "sms_count"]),
+        "billing": ("billing", "billing_month", ["monthly_fee", "net_revenue", "payment_status"]),
+        "service": ("service", "ticket_date", ["complaint_type", "ticket_count", "csat_score"]),
+    }[kind]
+    feed, date_col, cols = spec
+    df = wh.fact(feed)
+    if customer_id is not None:
+        df = df.where(F.col("customer_id") == customer_id)
+    return df.where(time_range(F.col(date_col), preset, wh.as_of)).select("customer_id", date_col, *cols)
+
+
 # ---- query entry points ----------------------------------------------------------
 
 def customer_usage_summary(spark: SparkSession, base_dir: str) -> DataFrame:

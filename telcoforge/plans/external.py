@@ -318,6 +318,27 @@ def external_churn_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return churn_summary(read_external(spark, base_dir))
 
 
+def _merge_into(spark: SparkSession, warehouse_dir: str, customers: DataFrame, subs: DataFrame, bills: DataFrame):
+    from telcoforge.operators.upsert import replace_slice, upsert
+
+    def existing(name: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(f"{warehouse_dir}/{name}")
+        except Exception:  # no earlier table: the new rows are the table
+            return None
+
+    old_c, old_s, old_b = existing("dim_customer"), existing("dim_subscription"), existing("fact_billing")
+    if old_c is not None:
+        customers = upsert(old_c, customers, ["source_customer_id"], overwrite=["gender", "status", "lifecycle_stage"],
+                           keep_if_null=["contract_type", "join_date"])
+    if old_s is not None:
+        subs = upsert(old_s, subs, ["source_customer_id", "dataset_id"], overwrite=[c for c in subs.columns
+                                                                                    if c not in ("source_customer_id", "dataset_id")])
+    if old_b is not None:
+        bills = replace_slice(old_b, bills, ["source_customer_id", "billing_month"])
+    return customers, subs, bills
+
+
 def governed_external_ingest(
     spark: SparkSession,
     base_dir: str,
@@ -326,9 +347,17 @@ def governed_external_ingest(
     min_score: float = DEFAULT_MIN_SCORE,
     out_dir: str | None = None,
     as_of=DEFAULT_AS_OF,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Profile, score and gate the external file, then load the canonical tables.
 
+    With ``warehouse_dir`` (a folder holding earlier canonical tables) the new
+    rows are merged into them: customers upserted (gender and status
+    overwritten, contract type and join date kept when the new value is null),
+    subscriptions upserted by (customer, dataset), the month's bills replaced
+    (delete then insert per customer and month); the merged tables are written
+    under ``out_dir``.
+
     Profiles, report and issues are written under ``out_dir`` (a new folder in
     the shared folder by default) for every run; the canonical tables are
     written only when the overall score reaches ``min_score``.
@@ -345,10 +374,14 @@ def governed_external_ingest(
     loaded = 0
     if passed:
         customers = canonical_customer_rows(df, as_of)
+        subs = canonical_subscription_rows(df, dataset_id)
+        bills = canonical_billing_rows(df, dataset_id, month)
+        if warehouse_dir:
+            customers, subs, bills = _merge_into(spark, warehouse_dir, customers, subs, bills)
         customers.write.mode("overwrite").parquet(f"{out}/dim_customer")
-        canonical_subscription_rows(df, dataset_id).write.mode("overwrite").parquet(f"{out}/dim_subscription")
-        canonical_billing_rows(df, dataset_id, month).write.mode("overwrite").parquet(f"{out}/fact_billing")
-        loaded = spark.read.parquet(f"{out}/dim_customer").count()
+        subs.write.mode("overwrite").parquet(f"{out}/dim_subscription")
+        bills.write.mode("overwrite").parquet(f"{out}/fact_billing")
+        loaded = canonical_customer_rows(df, as_of).count()
     status = spark.createDataFrame(
         [(dataset_id, row["rows_total"] if row else 0, row["overall_score"] if row else None, bool(passed), int(loaded))],
         "dataset_id string, rows_total bigint, overall_score double, loaded boolean, customers_loaded bigint",

@@ -295,6 +295,20 @@ def register_files(candidates: DataFrame, registry: DataFrame | None) -> DataFra
     return candidates.join(registry.select("feed", "source_filename"), ["feed", "source_filename"], "left_anti")
 
 
+def physical_file_registry(spark: SparkSession, paths: list[str], registry: DataFrame | None = None) -> DataFrame:
+    """Stored files under ``paths``: path, size, modification time and SHA-256 of the bytes.
+
+    Each file is read and hashed by one task (``binaryFile`` source, files up
+    to 2 GB); files whose path is already in ``registry`` are skipped.
+    """
+    files = spark.read.format("binaryFile").load(paths).select(
+        "path", "length", "modificationTime", F.sha2(F.col("content"), 256).alias("sha256")
+    )
+    if registry is None:
+        return files
+    return files.join(registry.select("path"), "path", "left_anti")
+
+
 def raw_file_registry(spark: SparkSession, base_dir: str, registry: DataFrame | None = None) -> DataFrame:
     """Every delivered raw file once: name, size, checksum, rows; files already registered are skipped."""
     files = _union([delivered_files(spark, base_dir, f) for f in FEEDS])

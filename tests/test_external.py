@@ -50,3 +50,18 @@ def test_constant_and_hundred_value_histograms(spark, tmp_path):
     monthly = histograms(df).where(F.col("column_name") == "MonthlyCharges").collect()
     assert len(monthly) == 10 and all(r["count"] == 10 for r in monthly)
     assert h["tenure"]["count"] == 100 and histograms(df).where(F.col("column_name") == "tenure").count() == 1
+
+
+def test_upsert_policies(spark):
+    from telcoforge.operators.upsert import insert_missing, replace_slice, upsert
+
+    old = spark.createDataFrame([("a", "M", "active", "One year"), ("b", "F", "active", "Two year")],
+                                "id string, gender string, status string, contract string")
+    new = spark.createDataFrame([("a", "F", "churned", None), ("c", "M", "active", "One year")],
+                                "id string, gender string, status string, contract string")
+    got = {r["id"]: r for r in upsert(old, new, ["id"], overwrite=["gender", "status"], keep_if_null=["contract"]).collect()}
+    assert (got["a"]["gender"], got["a"]["status"], got["a"]["contract"]) == ("F", "churned", "One year")
+    assert got["b"]["status"] == "active" and got["c"]["contract"] == "One year"
+    assert [r["id"] for r in insert_missing(old, new, ["id"]).collect()] == ["c"]
+    merged = sorted(tuple(r) for r in replace_slice(old, new, ["id"]).collect())
+    assert merged == [("a", "F", "churned", None), ("b", "F", "active", "Two year"), ("c", "M", "active", "One year")]

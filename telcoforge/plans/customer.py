@@ -159,8 +159,15 @@ def customer_360_rows(wh: Warehouse, scores: DataFrame | None = None, recent_day
         .agg(F.sort_array(F.collect_list(F.struct((-F.col("_r")).alias("_o"), "event_date", "event_type", "detail", "amount")), asc=False).alias("_tl"))
         .select("customer_id", F.transform("_tl", lambda e: e.dropFields("_o")).alias("timeline"))
     )
+    from telcoforge.plans.features import churn_feature_rows
+
+    indicators = churn_feature_rows(wh, wh.as_of).select(
+        "customer_id",
+        F.struct("complaint_spike_indicator", "payment_risk_score", "inactivity_risk",
+                 "retention_campaign_eligible").alias("risk_indicators"),
+    )
     out = base
-    for part in (us, bs, ss, ns, recent):
+    for part in (us, bs, ss, ns, recent, indicators):
         out = out.join(part, "customer_id", "left")
     if scores is not None:
         latest = scores.groupBy("customer_id").agg(
@@ -185,6 +192,7 @@ def customer_360_rows(wh: Warehouse, scores: DataFrame | None = None, recent_day
         F.struct("measurements", "avg_drop_rate", "avg_latency_ms", "avg_coverage_score",
                  "avg_signal_strength", "last_measurement_date").alias("network"),
         "latest_score",
+        "risk_indicators",
         F.coalesce("timeline", F.array().cast("array<struct<event_date:date,event_type:string,detail:string,amount:double>>")).alias("timeline"),
     )
 
@@ -233,8 +241,16 @@ def customer_search(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The nested customer-360 row of every customer."""
-    return customer_360_rows(Warehouse(spark, base_dir, as_of))
+    """The nested customer-360 row of every customer.
+
+    The latest score and its factors come from the promoted churn model when
+    one has been trained for these inputs (``train_churn_models``); otherwise
+    they are null and the rule-based risk indicators stand alone.
+    """
+    from telcoforge.plans.ml import registered_scores
+
+    wh = Warehouse(spark, base_dir, as_of)
+    return customer_360_rows(wh, registered_scores(wh, as_of=as_of))
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------------

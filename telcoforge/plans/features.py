@@ -496,3 +496,17 @@ MEDIAN_AGE_IMPUTATION_SQL = f"""
 with d as ({_DIMC}), m as (select median(age) as med from d)
 select customer_id, coalesce(cast(age as double), m.med) as age, age is null as imputed from d, m
 """
+
+CHURN_FEATURES_SQL = f"""
+with s as ({SERVICE_FEATURE_BRANCH_SQL}), b as ({BILLING_FEATURE_BRANCH_SQL}), u as ({USAGE_FEATURE_BRANCH_SQL}),
+c as ({CAMPAIGN_FEATURE_BRANCH_SQL})
+select d.customer_id, coalesce(d.status = 'churned', false) as is_churn, date '2025-07-01' as churn_window_end,
+       s.complaint_frequency > 0.05 as complaint_spike_indicator,
+       case when b.payment_delay_avg > 10 then 1.0 else 0.0 end as payment_risk_score,
+       case when u.avg_daily_data_mb = 0 then 1.0 else 0.0 end as inactivity_risk,
+       c.days_since_last_campaign > 30 as retention_campaign_eligible
+from ({_DIMC}) d join s on d.customer_id = s.customer_id join b on d.customer_id = b.customer_id
+join u on d.customer_id = u.customer_id join c on d.customer_id = c.customer_id
+"""
+
+CLV_ESTIMATE_SQL = f"select customer_id, arpu, arpu * 0.3 * 24.0 as clv from ({BILLING_FEATURE_BRANCH_SQL}) b"

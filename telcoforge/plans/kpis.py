@@ -389,3 +389,21 @@ select dimension, dim_value, sum(net_revenue) as revenue, count(distinct custome
        sum(net_revenue) / nullif(count(distinct customer_id), 0) as arpu
 from l group by dimension, dim_value
 """
+
+KPI_CUSTOMER_BLOCK_SQL = f"""
+with c as (select d.*, p.package_type from ({_DIMC}) d left join ({_DIMP}) p on d.package_id = p.package_id),
+a as (select count(*) filter (where status = 'active') as active_customers,
+             count(*) filter (where join_date between date '2025-06-01' and date '2025-06-30') as new_customers,
+             count(*) filter (where status = 'churned') as churned_customers,
+             count(*) filter (where join_date < date '2025-06-01') as customers_at_start,
+             count(*) as n, avg((date '2025-07-01' - join_date) / 30.44) as customer_lifetime,
+             count(*) filter (where package_type = 'premium') as premium_customers from c)
+select metric, round(value, 4) as value from (
+  select active_customers::double as active_customers, new_customers::double as new_customers,
+         churned_customers::double as churned_customers, customers_at_start::double as customers_at_start,
+         churned_customers / nullif(n, 0) as churn_rate,
+         (new_customers - churned_customers) / nullif(customers_at_start, 0) as customer_growth_rate,
+         customer_lifetime, premium_customers::double as premium_customers from a)
+unpivot include nulls (value for metric in (active_customers, new_customers, churned_customers, customers_at_start,
+  churn_rate, customer_growth_rate, customer_lifetime, premium_customers))
+"""

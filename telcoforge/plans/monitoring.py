@@ -411,3 +411,34 @@ from (select import_batch_id, max(imported_at) as delivered_at, count(*) as rows
 
 
 FEED_FRESHNESS_MONITOR_SQL = _freshness_sql()
+
+
+def _warnings_sql() -> str:
+    from telcoforge.sources.contract_sql import accepted_sql
+
+    def arr(items):
+        parts = ", ".join(f"case when coalesce({cond}, false) then '{name}' end" for cond, name in items)
+        return f"list_sort(list_filter([{parts}], lambda x: x is not null))"
+
+    bill = arr([
+        ("payment_status = 'paid' and overdue_days > 0", "paid_with_overdue_days"),
+        ("payment_status = 'overdue' and (overdue_days is null or overdue_days = 0)", "overdue_without_days"),
+        ("abs(monthly_fee - package_price) > 0.05 * package_price", "fee_differs_from_price"),
+        ("day(billing_month) <> 1", "month_not_first_day"),
+        ("billing_month > date '2025-07-01'", "future_date"),
+    ])
+    svc = arr([
+        ("resolution_time_min < waiting_time_min", "resolution_before_waiting"),
+        ("ticket_date > date '2025-07-01'", "future_date"),
+    ])
+    return f"""
+select * from (select 'billing' as feed, customer_id, billing_month as event_date, import_batch_id, {bill} as warnings
+               from {accepted_sql("billing")} a) b where len(warnings) > 0
+union all
+select * from (select 'service' as feed, customer_id, ticket_date as event_date, import_batch_id, {svc} as warnings
+               from {accepted_sql("service")} a) s
+where len(warnings) > 0
+"""
+
+
+FEED_WARNING_FLAGS_SQL = _warnings_sql()

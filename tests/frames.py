@@ -17,6 +17,9 @@ def canonical(v) -> str:
         return repr(float(v))
     if isinstance(v, bool):
         return str(v).lower()
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) >= 1):
+        seq = v.tolist() if hasattr(v, "tolist") else v
+        return "[" + ",".join(canonical(x) for x in seq) + "]"
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return canonical(v.item())

@@ -225,6 +225,63 @@ def start_inactivity_alerts(sdf: DataFrame, out_path: str, checkpoint: str, idle
         "checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def _latest_epoch(spark: SparkSession, root: str, before: int) -> int | None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            e = int(name.split("=")[1])
+            if e < before:
+                done.append(e)
+    return max(done) if done else None
+
+
+def start_usage_alerts(spark: SparkSession, sdf: DataFrame, out_dir: str, checkpoint: str,
+                       baseline_days: int = 28, min_days: int = 7, z_limit: float = 2.0):
+    """Volume alerts as deliveries arrive.
+
+    Each micro-batch adds its rows to a table of daily totals (one row per
+    calendar day, versioned by epoch), then re-scores the days it touched and
+    the days whose four-week baseline contains them, replacing their alerts
+    (partitioned by day). Re-running an epoch rewrites the same folders, so the
+    alert table always equals the batch rule on everything seen so far.
+    """
+    totals_root = f"{out_dir}/daily_totals"
+
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        day = batch.groupBy("usage_date").agg(
+            F.sum("data_usage_mb").alias("_sum"), F.count("data_usage_mb").alias("_n"))
+        prev = _latest_epoch(spark, totals_root, epoch)
+        if prev is not None:
+            day = spark.read.parquet(f"{totals_root}/epoch={prev}").unionByName(day)
+        merged = day.groupBy("usage_date").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
+        merged.write.mode("overwrite").parquet(f"{totals_root}/epoch={epoch}")
+        merged = spark.read.parquet(f"{totals_root}/epoch={epoch}")
+        touched = batch.select("usage_date").distinct().select(
+            F.explode(F.sequence("usage_date", F.date_add("usage_date", baseline_days))).alias("usage_date")).distinct()
+        daily = merged.where(F.col("_n") > 0).select("usage_date", F.col("_sum").alias("data_usage_mb"))
+        alerts = volume_alerts(daily, baseline_days, min_days, z_limit).join(touched, "usage_date", "left_semi")
+        # days re-scored without an alert must lose an earlier one: write an empty marker row set per day
+        scored = touched.join(daily.select("usage_date"), "usage_date", "left_semi")
+        out = scored.join(alerts, "usage_date", "left")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("usage_date")
+         .parquet(f"{out_dir}/alerts"))
+
+    return sdf.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start()
+
+
+def read_usage_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current alerts written by ``start_usage_alerts``."""
+    return spark.read.parquet(f"{out_dir}/alerts").where(F.col("z_score").isNotNull()).select(
+        "usage_date", "total_data_mb", "baseline_mean", "baseline_std", "z_score", "severity")
+
+
 # ---- backfills: final state of each stream over the delivery history ------------------------------------------
 
 def delivery_watermarks(accepted: DataFrame, delay_days: int, lag: int = 0) -> DataFrame:

@@ -119,3 +119,27 @@ def test_inactivity_state_machine_equals_backfill(spark, tmp_path):
     assert live <= back
     assert {("A", dt.date(2024, 1, 2)), ("A", dt.date(2024, 2, 11)), ("C", dt.date(2024, 1, 1)),
             ("C", dt.date(2024, 2, 6)), ("B", dt.date(2024, 1, 8))} <= live
+
+
+def test_live_usage_alerts_equal_batch_rule(spark, tmp_path):
+    from telcoforge.streaming.usage import read_usage_alerts, start_usage_alerts, volume_alerts
+
+    root = str(tmp_path)
+    import random
+
+    rnd = random.Random(5)
+    for k in range(60):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=k)
+        at = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(2), tzinfo=dt.timezone.utc)
+        vol = 1000.0 + rnd.randint(-50, 50) + (4000.0 if k in (20, 45) else 0.0)  # two spikes, made up
+        rows = [("C1", day, 1.0, 1, vol, 0.0, 1.0, 0.0, f"u{k}.csv", f"b{k:03d}", at)]
+        if k % 10 == 3:  # a late row for an earlier day
+            rows.append(("C2", day - dt.timedelta(days=5), 1.0, 1, 50.0, 0.0, 1.0, 0.0, f"u{k}.csv", f"b{k:03d}", at))
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{root}/landing/d{k:03d}")
+    sdf = (spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 7)
+           .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(f"{root}/landing"))
+    q = start_usage_alerts(spark, sdf, f"{root}/out", f"{root}/ck")
+    q.awaitTermination()
+    live = sorted((r["usage_date"], round(r["z_score"], 9)) for r in read_usage_alerts(spark, f"{root}/out").collect())
+    batch = sorted((r["usage_date"], round(r["z_score"], 9)) for r in volume_alerts(history(spark, root)).collect())
+    assert live == batch and len(batch) >= 2

@@ -353,16 +353,19 @@ def retention_campaign_success(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- heavy users and package features -----------------------------------------------------
 
-def customer_value(wh: Warehouse) -> DataFrame:
+def customer_value(wh: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     data = wh.fact("usage").groupBy("customer_id").agg(F.avg("data_usage_mb").alias("avg_daily_data_mb"))
     arpu = wh.fact("billing").groupBy("customer_id").agg(F.avg("net_revenue").alias("arpu"))
-    return wh.dim_customer().select("customer_id", "package_id").join(data, "customer_id", "left").join(arpu, "customer_id", "left")
+    v = wh.dim_customer().select("customer_id", "package_id").join(data, "customer_id", "left").join(arpu, "customer_id", "left")
+    return v, data, arpu
 
 
 def heavy_users(wh: Warehouse) -> DataFrame:
-    v = customer_value(wh)
-    p = exact_percentiles(v, "avg_daily_data_mb", [0.8], ["p80_data"]).crossJoin(
-        exact_percentiles(v, "arpu", [0.8], ["p80_arpu"])
+    v, data, arpu = customer_value(wh)
+    # facts hold only known customers, so the per-customer aggregates are the
+    # customers' non-null values: thresholds need not wait for the joins
+    p = exact_percentiles(data, "avg_daily_data_mb", [0.8], ["p80_data"]).crossJoin(
+        exact_percentiles(arpu, "arpu", [0.8], ["p80_arpu"])
     )
     types = wh.dim_package().select("package_id", "package_type")
     r = v.join(types, "package_id", "left").crossJoin(F.broadcast(p))

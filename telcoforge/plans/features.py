@@ -186,11 +186,10 @@ def customer_feature_rows(wh: Warehouse, as_of, window_days: int = DEFAULT_WINDO
                           bill_months: int = DEFAULT_BILL_MONTHS, version: str | None = None) -> DataFrame:
     """The 44 registered features per customer, stamped with ``feature_version``."""
     base = profile_features(wh, as_of)
-    parts = [
-        usage_branch(wh, as_of, window_days), billing_branch(wh, as_of, bill_months),
-        network_branch(wh, as_of, window_days), service_branch(wh, as_of, window_days),
-        campaign_branch(wh, as_of, window_days),
-    ]
+    usage = usage_branch(wh, as_of, window_days)
+    billing = billing_branch(wh, as_of, bill_months)
+    parts = [usage, billing, network_branch(wh, as_of, window_days), service_branch(wh, as_of, window_days),
+             campaign_branch(wh, as_of, window_days)]
     moves = package_changes(wh).select(
         "customer_id", F.col("upgrades").alias("package_upgrade_count"),
         F.col("downgrades").alias("package_downgrade_count"),
@@ -204,8 +203,9 @@ def customer_feature_rows(wh: Warehouse, as_of, window_days: int = DEFAULT_WINDO
     for p in parts:
         out = out.join(p, "customer_id", "left")
     out = out.join(moves, "customer_id", "left").join(pk, "package_id", "left")
-    thresholds = exact_percentiles(out, "avg_daily_data_mb", [0.8], ["_p80_data"]).crossJoin(
-        exact_percentiles(out, "arpu", [0.8], ["_p80_arpu"])
+    # thresholds from the two branches alone, not from the joined feature table
+    thresholds = exact_percentiles(usage, "avg_daily_data_mb", [0.8], ["_p80_data"]).crossJoin(
+        exact_percentiles(billing, "arpu", [0.8], ["_p80_arpu"])
     )
     out = out.crossJoin(F.broadcast(thresholds))
     out = out.withColumns({

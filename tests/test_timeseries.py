@@ -40,3 +40,18 @@ def test_iqr_rolling_and_period_changes(spark):
     assert pop[(dt.date(2024, 1, 1), "mom")]["direction"] is None
     var = {r["month"]: r for r in ts.variance_vs_baseline(s).collect()}
     assert var[dt.date(2024, 3, 1)]["hist_avg"] == 10.5
+
+
+def test_trend_insights_and_checks(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from telcoforge.operators.insight import to_insights, trend_insights
+
+    t = ts.trend(series(spark, [10, 11, 12, 13, 14, 15], "up"))
+    ins = trend_insights(t).collect()
+    assert ins[0]["trend"] == "up" and ins[0]["evidence"][0]["sample_size"] == 6
+    bad = t.withColumn("confidence", F.lit(1.5))
+    with pytest.raises(Exception):
+        to_insights(bad, F.lit("x"), F.col("metric"), F.col("direction"), F.col("confidence"), "t", "s",
+                    F.col("points"), F.array(F.col("mean"))).collect()

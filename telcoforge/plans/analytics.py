@@ -561,7 +561,7 @@ left join rev on g.cohort = rev.cohort and g.month = rev.month
 """
 
 CHURN_OBSERVATIONS_SQL = f"""
-with s as (select customer_id, status, cast(imported_at as date) as snapshot_date,
+with s as (select customer_id, status, cast(timezone('UTC', imported_at) as date) as snapshot_date,
                   lag(status) over (partition by customer_id order by imported_at, import_batch_id) as prev,
                   row_number() over (partition by customer_id order by imported_at, import_batch_id) as seq
            from {_ACC_CUSTOMER} a),
@@ -600,7 +600,7 @@ from v cross join p left join t on v.package_id = t.package_id
 
 PACKAGE_AT_USAGE_TIME_SQL = f"""
 with u as ({_FU}),
-s as (select customer_id, cast(imported_at as date) as d, imported_at, import_batch_id, package_id from {_ACC_CUSTOMER} a)
+s as (select customer_id, cast(timezone('UTC', imported_at) as date) as d, imported_at, import_batch_id, package_id from {_ACC_CUSTOMER} a)
 select u.customer_id, u.usage_date,
        (select arg_max(s.package_id, (s.d, s.imported_at, s.import_batch_id)) from s
         where s.customer_id = u.customer_id and s.d <= u.usage_date) as package_then,
@@ -625,7 +625,7 @@ from per cross join base
 
 CHURN_OVERVIEW_SQL = f"""
 with o as ({CHURN_OBSERVATIONS_SQL}),
-dates as (select distinct cast(imported_at as date) as d from {_ACC_CUSTOMER} a),
+dates as (select distinct cast(timezone('UTC', imported_at) as date) as d from {_ACC_CUSTOMER} a),
 m as (select max(d) as last, (select max(d) from dates where d < (select max(d) from dates)) as prev from dates),
 c as (select d.*, o.observed_on from ({_DIMC}) d left join o on d.customer_id = o.customer_id),
 l as (select status, observed_on, 'all' as dimension, cast(null as varchar) as dim_value from c

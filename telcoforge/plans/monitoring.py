@@ -403,7 +403,7 @@ def _freshness_sql() -> str:
         parts.append(f"""
 select '{feed}' as feed, import_batch_id, delivered_at, rows, prev_rows,
        round((rows - prev_rows) * 100.0 / prev_rows, 2) as change_pct, max_event_date,
-       cast(cast(delivered_at as date) - max_event_date as int) as lag_days
+       cast(cast(timezone('UTC', delivered_at) as date) - max_event_date as int) as lag_days
 from (select import_batch_id, max(imported_at) as delivered_at, count(*) as rows, max({c.date_column}) as max_event_date,
              lag(count(*)) over (order by max(imported_at), import_batch_id) as prev_rows
       from {c.table} group by import_batch_id) g""")

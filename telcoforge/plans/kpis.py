@@ -20,6 +20,21 @@ from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
 DEFAULT_SLA_MINUTES = 1440.0
 
 
+def money_sum(col) -> Column:
+    """Exact sum of a money column (decimal, six places), returned as double.
+
+    A floating-point sum depends on the order rows arrive in, so a KPI rounded
+    to four decimals could change from one run to the next; the decimal sum
+    does not.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,6)")).cast("double")
+
+
+# KPI values are rounded half away from zero on their shortest decimal form
+# (Spark's ``round`` on doubles); the reference SQL rounds through a decimal.
+
+
 def _long(wide: DataFrame, metrics: list[str]) -> DataFrame:
     """Unpivot metric columns of a per-month aggregate to (metric, month, value)."""
     return wide.unpivot(["month"], metrics, "metric", "value").select(
@@ -103,7 +118,7 @@ def marketing_block(fact_campaign: DataFrame, dim_customer: DataFrame) -> DataFr
     wide = c.groupBy("month").agg(
         ratio(F.count_if(conv), F.count(F.lit(1))).alias("promotion_conversion"),
         ratio(F.count_if(coupon), F.count(F.lit(1))).alias("coupon_usage"),
-        F.sum("campaign_cost").alias("campaign_cost"),
+        money_sum("campaign_cost").alias("campaign_cost"),
     )
     joiners = dim_customer.where(F.col("join_date").isNotNull()).groupBy(
         month_start(F.col("join_date")).alias("month")
@@ -126,11 +141,11 @@ def revenue_block(fact_billing: DataFrame) -> DataFrame:
     })
     upsell = F.when(F.col("package_price") > F.col("_prev_price"), F.col("net_revenue") - F.col("_prev_rev"))
     wide = b.groupBy("month").agg(
-        F.sum("net_revenue").alias("mrr"),
+        money_sum("net_revenue").alias("mrr"),
         F.countDistinct("customer_id").alias("_customers"),
         F.avg("discount_amount").alias("average_discount"),
         F.avg(F.when(price_ok, F.col("discount_amount") / F.col("package_price"))).alias("discount_ratio"),
-        F.sum(upsell).alias("upsell_revenue"),
+        money_sum(upsell).alias("upsell_revenue"),
     )
     wide = wide.withColumn("arpu", ratio(F.col("mrr"), F.col("_customers")))
     prev = wide.select(F.add_months("month", 1).alias("month"), F.col("mrr").alias("_prev_mrr"))
@@ -138,8 +153,8 @@ def revenue_block(fact_billing: DataFrame) -> DataFrame:
         "revenue_growth_rate", ratio(F.col("mrr") - F.col("_prev_mrr"), F.col("_prev_mrr"))
     )
     metrics = ["mrr", "arpu", "revenue_growth_rate", "average_discount", "discount_ratio", "upsell_revenue"]
-    by_package = _per_value(b, "package_revenue", "package_id", F.sum("net_revenue"))
-    by_region = _per_value(b, "arpu_by_region", "region_name", ratio(F.sum("net_revenue"), F.countDistinct("customer_id")))
+    by_package = _per_value(b, "package_revenue", "package_id", money_sum("net_revenue"))
+    by_region = _per_value(b, "arpu_by_region", "region_name", ratio(money_sum("net_revenue"), F.countDistinct("customer_id")))
     return _long(wide, metrics).unionByName(by_package).unionByName(by_region)
 
 
@@ -287,7 +302,7 @@ with g as (
            / nullif(sum(data_usage_mb) filter (where data_usage_mb is not null and peak_usage_mb is not null), 0) as night_usage_ratio,
          sum(data_usage_mb) filter (where dayofweek(usage_date) in (0, 6)) / nullif(sum(data_usage_mb), 0) as weekend_usage_ratio
   from ({_FU}) u group by 1)
-select metric, month, round(value, 4) as value
+select metric, month, cast(round(cast(value as decimal(38,10)), 4) as double) as value
 from g unpivot include nulls (value for metric in (avg_daily_data, avg_daily_voice, avg_daily_sms, roaming_usage,
   peak_usage_ratio, night_usage_ratio, weekend_usage_ratio))
 """
@@ -298,7 +313,7 @@ with g as (
          avg(coverage_score) as coverage_score, avg(signal_strength) as signal_strength, avg(packet_loss) as packet_loss,
          1 - avg(drop_rate) - avg(packet_loss) as service_availability
   from ({_FN}) n group by 1)
-select metric, month, round(value, 4) as value
+select metric, month, cast(round(cast(value as decimal(38,10)), 4) as double) as value
 from g unpivot include nulls (value for metric in (drop_rate, avg_latency, coverage_score, signal_strength, packet_loss,
   service_availability))
 """
@@ -319,7 +334,7 @@ g as (select month, sum(ticket_count) as complaint_count, avg(resolution_time_mi
              count(*) filter (where resolution_time_min <= 1440) / count(*) as resolution_rate
       from s group by month),
 t as (select g.*, g.csat - p.csat as csat_trend from g left join g p on p.month = g.month - interval 1 month)
-select metric, month, round(value, 4) as value
+select metric, month, cast(round(cast(value as decimal(38,10)), 4) as double) as value
 from t unpivot include nulls (value for metric in (complaint_count, ticket_resolution_time, csat, first_response_time,
   escalation_rate, resolution_rate, csat_trend))
 union all
@@ -331,14 +346,14 @@ with c as (select *, date_trunc('month', campaign_date)::date as month from ({_F
 n as (select date_trunc('month', join_date)::date as month, count(*) as k from ({_DIMC}) d where join_date is not null group by 1),
 g as (select c.month, count(*) filter (where coalesce(converted, false)) / count(*) as promotion_conversion,
              count(*) filter (where coalesce(coupon_used, false)) / count(*) as coupon_usage,
-             sum(campaign_cost) as campaign_cost
+             cast(sum(cast(campaign_cost as decimal(38,6))) as double) as campaign_cost
       from c group by c.month),
 w as (select g.*, g.campaign_cost / nullif(n.k, 0) as cac from g left join n on g.month = n.month)
-select metric, month, round(value, 4) as value
+select metric, month, cast(round(cast(value as decimal(38,10)), 4) as double) as value
 from w unpivot include nulls (value for metric in (promotion_conversion, coupon_usage, campaign_cost, cac))
 union all
 select 'channel_conversion:' || coalesce(channel, 'null'), month,
-       round(count(*) filter (where coalesce(converted, false)) / count(*), 4) from c group by all
+       cast(round(cast(count(*) filter (where coalesce(converted, false)) / count(*) as decimal(38,10)), 4) as double) from c group by all
 """
 
 KPI_REVENUE_BLOCK_SQL = f"""
@@ -346,19 +361,22 @@ with b as (select *, date_trunc('month', billing_month)::date as month,
                   lag(package_price) over (partition by customer_id order by billing_month) as pp,
                   lag(net_revenue) over (partition by customer_id order by billing_month) as pr
            from ({_FB}) x),
-g as (select month, sum(net_revenue) as mrr, sum(net_revenue) / nullif(count(distinct customer_id), 0) as arpu,
+g as (select month, cast(sum(cast(net_revenue as decimal(38,6))) as double) as mrr,
+             cast(sum(cast(net_revenue as decimal(38,6))) as double) / nullif(count(distinct customer_id), 0) as arpu,
              avg(discount_amount) as average_discount,
              avg(case when discount_amount is not null and package_price > 0 then discount_amount / package_price end) as discount_ratio,
-             sum(case when package_price > pp then net_revenue - pr end) as upsell_revenue
+             cast(sum(cast(case when package_price > pp then net_revenue - pr end as decimal(38,6))) as double) as upsell_revenue
       from b group by month),
 w as (select g.*, (g.mrr - p.mrr) / nullif(p.mrr, 0) as revenue_growth_rate from g left join g p on p.month = g.month - interval 1 month)
-select metric, month, round(value, 4) as value
+select metric, month, cast(round(cast(value as decimal(38,10)), 4) as double) as value
 from w unpivot include nulls (value for metric in (mrr, arpu, revenue_growth_rate, average_discount, discount_ratio, upsell_revenue))
 union all
-select 'package_revenue:' || coalesce(package_id, 'null'), month, round(sum(net_revenue), 4) from b group by all
+select 'package_revenue:' || coalesce(package_id, 'null'), month,
+       cast(round(sum(cast(net_revenue as decimal(38,6))), 4) as double) from b group by all
 union all
 select 'arpu_by_region:' || coalesce(region_name, 'null'), month,
-       round(sum(net_revenue) / nullif(count(distinct customer_id), 0), 4) from b group by all
+       cast(round(cast(cast(sum(cast(net_revenue as decimal(38,6))) as double) / nullif(count(distinct customer_id), 0) as decimal(38,10)), 4) as double)
+from b group by all
 """
 
 
@@ -398,7 +416,7 @@ a as (select count(*) filter (where status = 'active') as active_customers,
              count(*) filter (where join_date < date '2025-06-01') as customers_at_start,
              count(*) as n, avg((date '2025-07-01' - join_date) / 30.44) as customer_lifetime,
              count(*) filter (where package_type = 'premium') as premium_customers from c)
-select metric, round(value, 4) as value from (
+select metric, cast(round(cast(value as decimal(38,10)), 4) as double) as value from (
   select active_customers::double as active_customers, new_customers::double as new_customers,
          churned_customers::double as churned_customers, customers_at_start::double as customers_at_start,
          churned_customers / nullif(n, 0) as churn_rate,

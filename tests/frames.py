@@ -71,7 +71,7 @@ def _close(a: str, b: str) -> bool:
         x, y = float(a), float(b)
     except ValueError:
         return False
-    if math.isclose(x, y, rel_tol=2e-5, abs_tol=1e-4):
+    if math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-6):
         return True
     return max(_decimals(a), _decimals(b)) <= 4 and abs(x - y) <= 1.0001e-4
 

@@ -496,3 +496,10 @@ select b.column_name, b.missing, b.distinct_values, cast(f.rk as int) as rank, f
        round(f.k / n.rows, 4) as ratio
 from b cross join n left join f on b.column_name = f.column_name and f.rk <= 10
 """
+
+GOVERNED_EXTERNAL_INGEST_SQL = f"""
+with r as ({EXTERNAL_QUALITY_REPORT_SQL})
+select 'telco_churn' as dataset_id, rows_total, overall_score, overall_score >= 90.0 as loaded,
+       case when overall_score >= 90.0 then (select count(distinct customerID) from telco_churn) else 0 end as customers_loaded
+from r
+"""

@@ -442,3 +442,4 @@ where len(warnings) > 0
 
 
 FEED_WARNING_FLAGS_SQL = _warnings_sql()
+

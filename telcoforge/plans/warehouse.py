@@ -82,14 +82,25 @@ class Warehouse:
     """Lazily defined warehouse tables over one folder of delivered feeds."""
 
     def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                 classified_dir: str | None = None, materialize: bool = False):
+                 classified_dir: str | None = None, materialize: bool = False, warehouse_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self.classified_dir = classified_dir
+        self.classified_dir = classified_dir or (f"{warehouse_dir}/_classified" if warehouse_dir else None)
         self.materialize = materialize
+        self.warehouse_dir = warehouse_dir
         self.as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
         self._memo: dict[tuple, DataFrame] = {}
 
+    @classmethod
+    def from_etl(cls, spark: SparkSession, warehouse_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> "Warehouse":
+        """Tables written by the ETL run: jobs read dimensions and month-partitioned
+        facts instead of re-deriving them, and prune months through the partition
+        column."""
+        return cls(spark, "", as_of, warehouse_dir=warehouse_dir)
+
+    def _written(self, name: str, columns: list[str]) -> DataFrame:
+        return self.spark.read.parquet(f"{self.warehouse_dir}/{name}").select(*columns)
+
     def _cached(self, key: tuple, build, shared: bool = False) -> DataFrame:
         """Build a table once per instance.
 
@@ -144,6 +155,9 @@ class Warehouse:
 
     # ---- dimensions -----------------------------------------------------
     def dim_customer(self) -> DataFrame:
+        if self.warehouse_dir:
+            return self._cached(("dim_customer",), lambda: self._written("dim_customer", DIM_CUSTOMER_COLUMNS))
+
         def build():
             rows = self.accepted("customer")
             first = F.struct("age", "city", "province", "join_date", "contract_type")
@@ -183,6 +197,10 @@ class Warehouse:
         return self._cached(("dim_region",), build)
 
     def dim_package(self) -> DataFrame:
+        if self.warehouse_dir:
+            return self._cached(("dim_package",), lambda: self._written(
+                "dim_package", ["package_id", "package_name", "package_type", "monthly_price"]))
+
         def build():
             rows = self.accepted("customer", keep_order=True)
             names = rows.groupBy("package_id").agg(
@@ -206,6 +224,10 @@ class Warehouse:
 
     # ---- facts ------------------------------------------------------------
     def fact(self, feed: str) -> DataFrame:
+        if self.warehouse_dir:
+            return self._cached(("fact", feed), lambda: self._written(
+                f"fact_{feed}", [*FACT_COLUMNS[feed], "package_id", "region_name"]))
+
         def build():
             rows = self.current(feed)
             if feed == "billing":

@@ -41,3 +41,14 @@ def test_etl_twice_changes_nothing(spark, data_dir, tmp_path):
     assert os.path.exists(f"{out}/_steps/semantic")
     by_feed = {r["feed"]: r for r in first}
     assert by_feed["usage"]["rows_total"] == by_feed["usage"]["rows_accepted"] + by_feed["usage"]["rows_rejected"]
+
+
+def test_jobs_read_the_written_warehouse_alike(spark, data_dir, tmp_path):
+    from telcoforge.plans.kpis import revenue_block
+
+    out = str(tmp_path / "wh")
+    run_etl(spark, f"{data_dir}/sf0.001", out)
+    live = Warehouse(spark, f"{data_dir}/sf0.001")
+    written = Warehouse.from_etl(spark, out)
+    assert sorted(revenue_block(live.fact("billing")).collect()) == sorted(revenue_block(written.fact("billing")).collect())
+    assert sorted(live.dim_customer().collect()) == sorted(written.dim_customer().collect())

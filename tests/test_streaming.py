@@ -143,3 +143,18 @@ def test_live_usage_alerts_equal_batch_rule(spark, tmp_path):
     live = sorted((r["usage_date"], round(r["z_score"], 9)) for r in read_usage_alerts(spark, f"{root}/out").collect())
     batch = sorted((r["usage_date"], round(r["z_score"], 9)) for r in volume_alerts(history(spark, root)).collect())
     assert live == batch and len(batch) >= 2
+
+
+def test_stream_ingest_equals_batch_ingest_and_restarts_cleanly(spark, data_dir, tmp_path):
+    from telcoforge.plans.warehouse import ingest_usage_feed
+    from telcoforge.streaming.usage import stream_usage_ingest
+
+    out = str(tmp_path / "stream")
+    first = stream_usage_ingest(spark, f"{data_dir}/sf0.001", out)
+    batch = ingest_usage_feed(spark, f"{data_dir}/sf0.001")
+    def key(r):
+        return tuple("" if v is None else str(v) for v in r)
+
+    assert sorted(first.collect(), key=key) == sorted(batch.collect(), key=key)
+    again = stream_usage_ingest(spark, f"{data_dir}/sf0.001", out)  # restart on the same checkpoint
+    assert again.count() == batch.count()

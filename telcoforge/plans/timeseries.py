@@ -120,3 +120,10 @@ select metric, month, value, hist_avg, value - hist_avg as diff_hist, (value - h
        prev_value, value - prev_value as diff_prev, (value - prev_value) / nullif(abs(prev_value), 0) * 100 as pct_prev
 from w
 """
+
+
+def metric_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One insight per KPI: its trend in words, a checked confidence and the evidence behind it."""
+    from telcoforge.operators.insight import trend_insights
+
+    return trend_insights(ts.trend(_series(spark, base_dir)), "monthly KPI blocks")

@@ -656,3 +656,34 @@ select customer_id, cast(count(*) filter (where package_price > pp) as int) as u
        avg(cast(billing_month - pmonth as double)) as avg_days_between_bills
 from s group by customer_id
 """
+
+
+def _pkg_refs():
+    from telcoforge.plans.warehouse import FACT_SERVICE_SQL
+    return FACT_SERVICE_SQL
+
+
+_FS = _pkg_refs()
+
+PACKAGE_FEATURES_SQL = f"""
+with p as ({_DIMP}), d as ({_DIMC}),
+arpu as (select customer_id, avg(net_revenue) as a from ({_FB}) b group by customer_id),
+cur as (select d.package_id, count(*) as subscriber_count, avg(cast(date '2025-07-01' - d.join_date as double)) as avg_tenure_days,
+               count(*) filter (where d.status = 'churned') / count(*) as churn_rate, avg(arpu.a) as avg_arpu
+        from d left join arpu on d.customer_id = arpu.customer_id group by d.package_id),
+sat as (select d.package_id, avg(s.csat_score) as avg_csat from ({_FS}) s join d on s.customer_id = d.customer_id group by d.package_id),
+snaps as (select customer_id, package_id, imported_at, import_batch_id from {_ACC_CUSTOMER} a),
+mv as (select *, lag(package_id) over (partition by customer_id order by imported_at, import_batch_id) as frm from snaps),
+moves as (select mv.customer_id, mv.frm, mv.package_id as dst, pf.monthly_price as pfrom, pt.monthly_price as pto
+          from mv left join p pf on pf.package_id = mv.frm left join p pt on pt.package_id = mv.package_id
+          where mv.frm is not null and mv.frm <> mv.package_id),
+ups as (select frm as package_id, count(distinct customer_id) as u from moves where pto > pfrom group by frm),
+downs as (select dst as package_id, count(distinct customer_id) as dn from moves where pto < pfrom group by dst),
+ever as (select package_id, count(distinct customer_id) as e from snaps group by package_id)
+select p.package_id, coalesce(cur.subscriber_count, 0) as subscriber_count, cur.avg_tenure_days, cur.churn_rate, cur.avg_arpu,
+       cast(sat.avg_csat as double) as avg_csat,
+       coalesce(ups.u, 0) / nullif(ever.e, 0) as upgrade_from_rate, coalesce(downs.dn, 0) / nullif(ever.e, 0) as downgrade_to_rate
+from p left join cur on p.package_id = cur.package_id left join sat on p.package_id = sat.package_id
+left join ups on p.package_id = ups.package_id left join downs on p.package_id = downs.package_id
+left join ever on p.package_id = ever.package_id
+"""

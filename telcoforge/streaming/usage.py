@@ -513,3 +513,26 @@ select usage_date, t as total_data_mb, m as baseline_mean, s as baseline_std, (t
        case when abs((t - m) / s) >= 3 then 'HIGH' else 'MEDIUM' end as severity
 from b where n >= 7 and s <> 0 and abs((t - m) / s) >= 2
 """
+
+
+def _stream_refs():
+    from telcoforge.plans.warehouse import DIM_CUSTOMER_SQL, INGEST_USAGE_FEED_SQL
+    from telcoforge.sources.contract_sql import accepted_sql
+
+    return DIM_CUSTOMER_SQL, INGEST_USAGE_FEED_SQL, accepted_sql("customer")
+
+
+_DIMC, _INGEST_USAGE, _ACC_CUSTOMER = _stream_refs()
+
+STREAM_USAGE_INGEST_SQL = _INGEST_USAGE
+
+STREAM_ENRICHED_USAGE_SQL = f"""
+select u.customer_id, u.usage_date, u.data_usage_mb, u.import_batch_id, d.region_name, d.package_id
+from ({_accepted_usage_sql()}) u left join ({_DIMC}) d on u.customer_id = d.customer_id
+"""
+
+STREAM_CUSTOMER_STATE_SQL = f"""
+select customer_id, gender, age, city, province, join_date, contract_type, package_id, status, import_batch_id
+from (select *, row_number() over (partition by customer_id order by imported_at desc, import_batch_id desc) as rn
+      from {_ACC_CUSTOMER} a) r where rn = 1
+"""

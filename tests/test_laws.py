@@ -52,3 +52,15 @@ def test_jobs_read_the_written_warehouse_alike(spark, data_dir, tmp_path):
     written = Warehouse.from_etl(spark, out)
     assert sorted(revenue_block(live.fact("billing")).collect()) == sorted(revenue_block(written.fact("billing")).collect())
     assert sorted(live.dim_customer().collect()) == sorted(written.dim_customer().collect())
+
+
+def test_quarantine_and_accepted_partition_the_input(spark, data_dir):
+    from telcoforge.plans.monitoring import quarantine_rejected_rows
+    from telcoforge.sources.feeds import read_table
+
+    base = f"{data_dir}/sf0.01"
+    wh = Warehouse(spark, base)
+    rejected = {r["feed"]: r["count"] for r in quarantine_rejected_rows(spark, base).groupBy("feed").count().collect()}
+    for feed, contract in CONTRACTS.items():
+        total = read_table(spark, base, contract.table).count()
+        assert wh.accepted(feed).count() + rejected.get(feed, 0) == total, feed

@@ -113,12 +113,59 @@ def spread(offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(offsets - before, lengths) + np.arange(int(lengths.sum()), dtype=np.int64)
 
 
+class KeyTable:
+    """A hash table from 64-bit keys other than 0 to row numbers, looked up for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray | None = None):
+        self.bits, self.size = 16, 0
+        self.keys, self.row = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
+        if keys is not None:
+            self.add(keys)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def add(self, keys: np.ndarray) -> None:
+        """Give the next row numbers to distinct keys that the table doesn't hold."""
+        rows = np.arange(self.size, self.size + len(keys), dtype=np.int32)
+        self.size += len(keys)
+        if 2 * self.size > len(self.keys):
+            held = self.keys != 0
+            keys, rows = np.concatenate([self.keys[held], keys]), np.concatenate([self.row[held], rows])
+            self.bits = (4 * self.size).bit_length()
+            self.keys, self.row = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
+        slot, mask = self._slots(keys), (1 << self.bits) - 1
+        while len(keys):
+            free = self.keys[slot] == 0
+            self.keys[slot[free]] = keys[free]
+            placed = free & (self.keys[slot] == keys)
+            self.row[slot[placed]] = rows[placed]
+            keys, rows, slot = keys[~placed], rows[~placed], (slot[~placed] + 1) & mask
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row number of each key, -1 for those that the table doesn't hold."""
+        slot, mask = self._slots(keys), (1 << self.bits) - 1
+        found = self.keys[slot]
+        same = found == keys
+        row = np.where(same, self.row[slot], np.int32(-1))
+        left = np.flatnonzero(~same & (found != 0))
+        slot = slot[left]
+        while len(left):
+            slot = (slot + 1) & mask
+            found = self.keys[slot]
+            same = found == keys[left]
+            row[left[same]] = self.row[slot[same]]
+            more = ~same & (found != 0)
+            left, slot = left[more], slot[more]
+        return row
+
+
 class PieceValues:
     """Integers that ``compute`` finds for a piece of text, worked out once for each distinct piece.
 
-    A worker process keeps them from one task to the next in a hash table, up to
-    ``limit`` pieces; then it starts anew. ``compute`` takes a list of strings and
-    gives all their integers in a row, and how many each has.
+    A worker process keeps them from one task to the next, up to ``limit``
+    pieces; then it starts anew. ``compute`` takes a list of strings and gives all
+    their integers in a row, and how many each has.
     """
 
     def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 3_000_000):
@@ -126,71 +173,30 @@ class PieceValues:
         self._clear()
 
     def _clear(self) -> None:
-        self.bits, self.rows, self.used = 16, 0, 0
-        self.keys, self.row = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
+        self.table, self.used = KeyTable(), 0
         self.offsets, self.values = np.zeros(1, np.int64), np.zeros(0, np.int32)
 
     def find(self, block: Block, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Offset and length, in ``values``, of each piece's integers."""
         keys = np.maximum(block.hashes(data, starts, ends), np.uint64(1))
-        if self.rows > self.limit:
+        if self.table.size > self.limit:
             self._clear()
-        row = self._look_up(keys)
+        row = self.table.find(keys)
         new = np.flatnonzero(row < 0)
         if len(new):
             fresh, where = np.unique(keys[new], return_index=True)
             where, raw = new[where], data.tobytes()
-            pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[where].tolist(), ends[where].tolist())]
-            self._add(fresh, *self.compute(pieces))
-            row[new] = self._look_up(keys[new])
+            flat, lengths = self.compute([raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[where].tolist(), ends[where].tolist())])
+            if self.used + len(flat) > len(self.values):
+                self.values = np.concatenate([self.values[: self.used], np.zeros(max(len(flat), self.used, 1 << 20), np.int32)])
+            self.values[self.used : self.used + len(flat)] = flat
+            self.offsets = np.concatenate([self.offsets, self.used + np.cumsum(lengths)])
+            self.used += len(flat)
+            self.table.add(fresh)
+            row[new] = self.table.find(keys[new])
         offsets = self.offsets[row]
         return offsets, self.offsets[row + 1] - offsets
 
-    def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        row = np.full(len(keys), -1, np.int32)
-        mask, left = (1 << self.bits) - 1, None
-        slot = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
-        while True:
-            found = self.keys[slot]
-            same = found == (keys if left is None else keys[left])
-            if left is None:
-                np.copyto(row, self.row[slot], where=same)
-                left = np.flatnonzero(~same & (found != 0))
-                slot = slot[left]
-            else:
-                row[left[same]] = self.row[slot[same]]
-                more = ~same & (found != 0)
-                left, slot = left[more], slot[more]
-            if not len(left):
-                return row
-            slot = (slot + 1) & mask
-
-    def _put(self, keys: np.ndarray, rows: np.ndarray) -> None:
-        """Enter distinct keys that the table doesn't hold."""
-        mask = (1 << self.bits) - 1
-        slot = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
-        while len(keys):
-            free = self.keys[slot] == 0
-            self.keys[slot[free]] = keys[free]
-            placed = free & (self.keys[slot] == keys)
-            self.row[slot[placed]] = rows[placed]
-            keys, rows, slot = keys[~placed], rows[~placed], (slot[~placed] + 1) & mask
-
-    def _add(self, keys: np.ndarray, flat: np.ndarray, lengths: np.ndarray) -> None:
-        if self.used + len(flat) > len(self.values):
-            self.values = np.concatenate([self.values[: self.used], np.zeros(max(len(flat), self.used, 1 << 20), np.int32)])
-        self.values[self.used : self.used + len(flat)] = flat
-        self.offsets = np.concatenate([self.offsets, self.used + np.cumsum(lengths)])
-        self.used += len(flat)
-        if 2 * (self.rows + len(keys)) > len(self.keys):
-            held = self.keys != 0
-            old_keys, old_rows = self.keys[held], self.row[held]
-            self.bits = (4 * (self.rows + len(keys))).bit_length()
-            self.keys, self.row = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
-            self._put(old_keys, old_rows)
-        self._put(keys, np.arange(self.rows, self.rows + len(keys), dtype=np.int32))
-        self.rows += len(keys)
-
 
 _kept: dict[str, object] = {}
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that a task works on at once; a longer text is a block of its own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: A-Z in lower case, all other bytes as they are.
@@ -132,7 +132,7 @@ class KeyTable:
         if 2 * self.size > len(self.keys):
             held = self.keys != 0
             keys, rows = np.concatenate([self.keys[held], keys]), np.concatenate([self.row[held], rows])
-            self.bits = (4 * self.size).bit_length()
+            self.bits = (2 * self.size).bit_length()
             self.keys, self.row = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
         slot, mask = self._slots(keys), (1 << self.bits) - 1
         while len(keys):
@@ -168,7 +168,7 @@ class PieceValues:
     their integers in a row, and how many each has.
     """
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 3_000_000):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_500_000):
         self.compute, self.limit = compute, limit
         self._clear()
 

@@ -1,9 +1,9 @@
 """Near duplicates: documents whose sets of five-word shingles are at least 75 % alike.
 
-MinHash bands over 128 minima find candidates: two documents at 75 % share one of the 32
-bands of 4 minima but for 5 cases in a million. The two low bits of each minimum are packed
-into four 64-bit numbers; counting their differing bits estimates a pair's likeness, less
-what equal bits come about by chance. Full sets decide on every remaining pair.
+MinHash bands find candidates: two documents at 75 % share one of the 32 bands of 4 minima
+but for 5 cases in a million. The two low bits of each of 256 minima are packed into eight
+64-bit numbers; counting their differing bits estimates a pair's likeness, less what equal
+bits come about by chance. Full sets decide on every remaining pair.
 
 Documents with the same set are one node. In each bucket of a band all nodes are compared
 with the one that shares most buckets with others, which joins even a very large group of
@@ -29,9 +29,10 @@ SHINGLE_WORDS = 5
 #: Least size of two sets' intersection, in hundredths of their union.
 LEAST_PERCENT = 75
 BANDS, ROWS = 32, 4
-_MINIMA = BANDS * ROWS
-#: Estimates below this are not compared in full: over five standard deviations under 0.75.
-LEAST_ESTIMATE = 0.5
+#: Minima whose low bits estimate the likeness of two sets; the first of them make the bands.
+_MINIMA = 256
+#: Estimates below this are not compared in full: 4.6 standard deviations under 0.75.
+LEAST_ESTIMATE = 0.6
 
 _random = np.random.default_rng(75)
 _FACTORS = _random.integers(0, 2**31, _MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -80,7 +81,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 minima[:, k] = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], first[filled])
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS)).copy()
             for k in range(ROWS):
-                bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + minima[:, k::ROWS])
+                bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + minima[:, k : BANDS * ROWS : ROWS])
             low = np.concatenate([np.packbits(minima & 1, axis=1), np.packbits(minima >> 1 & 1, axis=1)], axis=1).view(np.int64)
             sets = []
             for seed in (1, 2):

@@ -1,7 +1,7 @@
 """Near duplicates: documents whose sets of five-word shingles are at least 75 % alike.
 
 MinHash bands find candidates: two documents at 75 % share one of the 32 bands of 4 minima
-but for 5 cases in a million. The two low bits of each of 256 minima are packed into eight
+but for 5 cases in a million. The two low bits of each of 512 minima are packed into sixteen
 64-bit numbers; counting their differing bits estimates a pair's likeness, less what equal
 bits come about by chance. Full sets decide on every remaining pair.
 
@@ -30,9 +30,9 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 BANDS, ROWS = 32, 4
 #: Minima whose low bits estimate the likeness of two sets; the first of them make the bands.
-_MINIMA = 256
-#: Estimates below this are not compared in full: 4.6 standard deviations under 0.75.
-LEAST_ESTIMATE = 0.6
+_MINIMA = 512
+#: Estimates below this are not compared in full: 4.3 standard deviations under 0.75.
+LEAST_ESTIMATE = 0.65
 
 _random = np.random.default_rng(75)
 _FACTORS = _random.integers(0, 2**31, _MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)

@@ -30,7 +30,7 @@ from telcoforge.plans.semantic import arpu_view, churn_rate_view, revenue_view
 from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from telcoforge.session import shared_dir
 from telcoforge.sources.contracts import CONTRACTS
-from telcoforge.sources.feeds import read_table
+from telcoforge.sources.feeds import read_if_present, table_path
 
 FEEDS = tuple(CONTRACTS)
 REPORT_SCHEMA = ("feed string, import_batch_id string, reason string, rows_total bigint, rows_accepted bigint, "
@@ -70,11 +70,8 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
     step = Step(spark, root, fp)
     present = []
     for feed in FEEDS:
-        try:
-            has_rows = read_table(spark, base_dir, CONTRACTS[feed].table).limit(1).count() > 0
-        except Exception:  # a feed that was not delivered at all
-            has_rows = False
-        if has_rows:
+        delivered = read_if_present(spark, table_path(base_dir, CONTRACTS[feed].table))
+        if delivered is not None and not delivered.isEmpty():
             present.append(feed)
 
     # 1. bronze: classify once, then bronze / quarantine / report from it
@@ -84,14 +81,15 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
             continue
         wh = Warehouse(spark, base_dir, as_of)
         classified = wh.classified(feed)
-        (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Every table is rebuilt from all deliveries, so partitions that no longer have rows must go.
+        (classified.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("import_batch_id").parquet(f"{root}/_classified/{feed}"))
         c = spark.read.parquet(f"{root}/_classified/{feed}")
         contract = CONTRACTS[feed]
         (c.where(F.col("reason").isNull()).select(*accepted_columns(contract)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("import_batch_id").parquet(f"{root}/bronze/{feed}"))
-        (quarantine(c, feed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed", "import_batch_id").parquet(f"{root}/quarantine"))
+         .option("partitionOverwriteMode", "static").partitionBy("import_batch_id").parquet(f"{root}/bronze/{feed}"))
+        (quarantine(c, feed).drop("feed").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("import_batch_id").parquet(f"{root}/quarantine/feed={feed}"))
         load_report(c, feed).coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(
             f"{root}/load_report/{feed}")
         step.mark(name)
@@ -122,7 +120,7 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
             if feed not in present or step.done(f"fact_{feed}"):
                 continue
             (wh.fact(feed).withColumn("month", month_start(F.col(dcol))).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(f"{root}/fact_{feed}"))
+             .option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{root}/fact_{feed}"))
             step.mark(f"fact_{feed}")
 
     # 4. semantic views over the written tables

@@ -25,6 +25,7 @@ from telcoforge.sources.external import (
     latest_per_customer,
     read_external,
 )
+from telcoforge.sources.feeds import read_if_present
 
 DEFAULT_DATASET_ID = "telco_churn"
 DEFAULT_LOAD_MONTH = dt.date(2025, 7, 1)
@@ -322,10 +323,7 @@ def _merge_into(spark: SparkSession, warehouse_dir: str, customers: DataFrame, s
     from telcoforge.operators.upsert import replace_slice, upsert
 
     def existing(name: str) -> DataFrame | None:
-        try:
-            return spark.read.parquet(f"{warehouse_dir}/{name}")
-        except Exception:  # no earlier table: the new rows are the table
-            return None
+        return read_if_present(spark, f"{warehouse_dir}/{name}")  # None: the new rows are the table
 
     old_c, old_s, old_b = existing("dim_customer"), existing("dim_subscription"), existing("fact_billing")
     if old_c is not None:

@@ -20,6 +20,7 @@ from telcoforge.operators.quantiles import exact_percentiles, exact_percentiles_
 from telcoforge.operators.ranking import running_sums
 from telcoforge.plans.analytics import package_changes
 from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from telcoforge.sources.feeds import read_if_present
 from telcoforge.session import run_dir
 
 DEFAULT_WINDOW_DAYS = 90
@@ -323,11 +324,10 @@ def refresh_store(wh: Warehouse, store_dir: str, as_of, feature_version: str, re
         [(feature_version, as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of), written)],
         "feature_version string, created_on date, customers bigint",
     )
-    try:
-        old = spark.read.parquet(manifest_path).where(F.col("feature_version") != feature_version)
-        versions = old.select("feature_version", "created_on", "customers").unionByName(new)
-    except Exception:  # first version of a new store
-        versions = new
+    old = read_if_present(spark, manifest_path)
+    versions = new
+    if old is not None:
+        versions = old.where(F.col("feature_version") != feature_version).select("feature_version", "created_on", "customers").unionByName(new)
     versions = versions.cache()
     newest = versions.agg(F.max_by("feature_version", F.struct("created_on", "feature_version")).alias("_newest"))
     keep = versions.crossJoin(newest).where(

@@ -1,7 +1,7 @@
 """Metric and feature registries as tables, and the all-KPI report.
 
 The registries are declared data: the fifty KPIs with their category, unit
-and registered formula text, and the forty-four customer features. The
+and what is computed, and the forty-four customer features. The
 all-KPI report computes every KPI for one month (and optionally one region)
 from the per-fact KPI blocks, one aggregate per fact table.
 """
@@ -18,107 +18,133 @@ from telcoforge.plans.analytics import campaign_churn, campaign_returns
 from telcoforge.plans.kpis import DEFAULT_SLA_MINUTES, customer_block, marketing_block, network_block, revenue_block, service_block, usage_block
 from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
 
-# The fifty registered KPIs: (name, category, unit, registered formula).
-METRICS = [
-    ("active_customers", "customer", "count", "COUNT(DISTINCT customer_id) WHERE status='active'"),
-    ("new_customers", "customer", "count", "COUNT(customer_id) WHERE join_date IN period"),
-    ("churned_customers", "customer", "count", "COUNT(customer_id) WHERE status='churned' AND churn_date IN period"),
-    ("customer_growth_rate", "customer", "%", "(new - churned) / customers_at_start"),
-    ("retention_rate", "customer", "%", "retained / customers_at_start"),
-    ("churn_rate", "customer", "%", "lost / customers_at_start"),
-    ("customer_lifetime", "customer", "months", "AVG(tenure_days) / 30.44"),
-    ("clv", "customer", "USD", "ARPU * gross_margin * expected_lifetime"),
-    ("at_risk_customers", "customer", "count", "COUNT(customer_id) WHERE risk_score >= 0.6"),
-    ("premium_customers", "customer", "count", "COUNT(customer_id) WHERE package_type='premium'"),
-    ("arpu", "revenue", "USD", "SUM(net_revenue) / COUNT(DISTINCT customer_id)"),
-    ("mrr", "revenue", "USD", "SUM(net_revenue) for billing_month"),
-    ("revenue_growth_rate", "revenue", "%", "(mrr_current - mrr_previous) / mrr_previous"),
-    ("package_revenue", "revenue", "USD", "SUM(net_revenue) GROUP BY package"),
-    ("upsell_revenue", "revenue", "USD", "SUM(net_revenue - previous_net_revenue) WHERE package upgrade"),
-    ("average_discount", "revenue", "USD", "AVG(discount_amount)"),
-    ("discount_ratio", "revenue", "%", "AVG(discount_amount / package_price)"),
-    ("net_revenue", "revenue", "USD", "SUM(monthly_fee - discount_amount)"),
-    ("gross_margin", "revenue", "%", "(revenue - direct_costs) / revenue"),
-    ("arpu_by_region", "revenue", "USD", "SUM(net_revenue)/COUNT(DISTINCT customer_id) GROUP BY region"),
-    ("avg_daily_data", "usage", "MB", "AVG(data_usage_mb)"),
-    ("avg_daily_voice", "usage", "min", "AVG(voice_minutes)"),
-    ("avg_daily_sms", "usage", "count", "AVG(sms_count)"),
-    ("roaming_usage", "usage", "MB", "SUM(roaming_usage_mb)"),
-    ("peak_usage_ratio", "usage", "%", "SUM(peak_usage_mb) / SUM(data_usage_mb)"),
-    ("night_usage_ratio", "usage", "%", "SUM(night_usage_mb) / SUM(data_usage_mb)"),
-    ("weekend_usage_ratio", "usage", "%", "SUM(weekend_usage) / SUM(data_usage)"),
-    ("data_quota_utilization", "usage", "%", "avg_daily_data * 30 / data_quota"),
-    ("drop_rate", "network", "%", "AVG(drop_rate)"),
-    ("avg_latency", "network", "ms", "AVG(latency_ms)"),
-    ("coverage_score", "network", "score", "AVG(coverage_score)"),
-    ("signal_strength", "network", "score", "AVG(signal_strength)"),
-    ("packet_loss", "network", "%", "AVG(packet_loss)"),
-    ("service_availability", "network", "%", "1 - AVG(drop_rate) - AVG(packet_loss)"),
-    ("complaint_count", "service", "count", "SUM(ticket_count)"),
-    ("ticket_resolution_time", "service", "min", "AVG(resolution_time_min)"),
-    ("csat", "service", "score", "AVG(csat_score)"),
-    ("first_response_time", "service", "min", "AVG(waiting_time_min)"),
-    ("escalation_rate", "service", "%", "SUM(CASE WHEN escalation_count>0 THEN 1 ELSE 0 END) / COUNT(*)"),
-    ("complaint_by_type", "service", "count", "COUNT(*) GROUP BY complaint_type"),
-    ("resolution_rate", "service", "%", "resolved_in_sla / total_tickets"),
-    ("csat_trend", "service", "delta", "csat_current - csat_previous"),
-    ("campaign_roi", "marketing", "ratio", "(campaign_revenue - campaign_cost) / campaign_cost"),
-    ("promotion_conversion", "marketing", "%", "SUM(CASE WHEN converted THEN 1 ELSE 0 END) / COUNT(*)"),
-    ("coupon_usage", "marketing", "%", "SUM(CASE WHEN coupon_used THEN 1 ELSE 0 END) / COUNT(*)"),
-    ("cac", "marketing", "USD", "total_campaign_cost / new_customers"),
-    ("retention_campaign_success", "marketing", "%", "baseline_churn - campaign_churn"),
-    ("campaign_revenue", "marketing", "USD", "SUM(revenue_attributed) FROM campaign touches"),
-    ("channel_conversion", "marketing", "%", "SUM(converted) GROUP BY channel"),
-    ("campaign_cost", "marketing", "USD", "SUM(campaign_cost)"),
-]
-
-# The forty-four registered customer features: (name, category, registered formula).
-FEATURES = [
-    ("tenure_days", "profile", "CURRENT_DATE - join_date"),
-    ("customer_age", "profile", "age"),
-    ("contract_duration_months", "profile", "DATEDIFF(month, join_date, now)"),
-    ("is_postpaid", "profile", "contract_type = 'postpaid'"),
-    ("is_prepaid", "profile", "contract_type = 'prepaid'"),
-    ("avg_daily_data_mb", "usage", "AVG(data_usage_mb) OVER 90d"),
-    ("avg_daily_voice_min", "usage", "AVG(voice_minutes) OVER 90d"),
-    ("data_usage_trend", "usage", "REGR_SLOPE(data, date) OVER 90d"),
-    ("voice_usage_trend", "usage", "REGR_SLOPE(voice, date) OVER 90d"),
-    ("weekend_usage_ratio", "usage", "SUM(weekend_data) / SUM(data)"),
-    ("night_usage_ratio", "usage", "SUM(night_data) / SUM(data)"),
-    ("peak_usage_ratio", "usage", "SUM(peak_usage_mb) / SUM(data_usage_mb)"),
-    ("roaming_ratio", "usage", "SUM(roaming_usage_mb) / SUM(data_usage_mb)"),
-    ("international_ratio", "usage", "SUM(international_minutes) / SUM(voice_minutes)"),
-    ("arpu", "billing", "AVG(net_revenue) OVER 6m"),
-    ("revenue_trend", "billing", "REGR_SLOPE(net_revenue, month) OVER 6m"),
-    ("discount_ratio", "billing", "AVG(discount_amount / package_price)"),
-    ("payment_delay_avg", "billing", "AVG(overdue_days) OVER 6m"),
-    ("overdue_count", "billing", "COUNT WHERE payment_status='overdue'"),
-    ("drop_rate_avg", "network", "AVG(drop_rate) OVER 90d"),
-    ("drop_rate_trend", "network", "REGR_SLOPE(drop_rate, date) OVER 90d"),
-    ("latency_avg_ms", "network", "AVG(latency_ms) OVER 90d"),
-    ("latency_trend", "network", "REGR_SLOPE(latency_ms, date) OVER 90d"),
-    ("coverage_score_avg", "network", "AVG(coverage_score) OVER 90d"),
-    ("signal_stability", "network", "1 - STDDEV(signal_strength)/AVG(signal_strength)"),
-    ("network_quality_index", "network", "coverage - drop*100 - latency/50"),
-    ("complaint_frequency", "service", "SUM(ticket_count) / 90"),
-    ("complaint_trend", "service", "REGR_SLOPE(ticket_count, date) OVER 90d"),
-    ("network_complaint_ratio", "service", "network_complaints / total_complaints"),
-    ("billing_complaint_ratio", "service", "billing_complaints / total_complaints"),
-    ("avg_resolution_time_min", "service", "AVG(resolution_time_min) OVER 90d"),
-    ("avg_waiting_time_min", "service", "AVG(waiting_time_min) OVER 90d"),
-    ("csat_avg", "service", "AVG(csat_score) WHERE csat IS NOT NULL"),
-    ("csat_trend", "service", "REGR_SLOPE(csat, date) OVER 90d"),
-    ("escalation_frequency", "service", "SUM(escalation_count) / 90"),
-    ("package_upgrade_count", "billing", "COUNT(package changes upward)"),
-    ("package_downgrade_count", "billing", "COUNT(package changes downward)"),
-    ("promotion_response_rate", "campaign", "SUM(converted) / COUNT(*)"),
-    ("recharge_frequency", "billing", "AVG(days between billing events)"),
-    ("data_quota_utilization", "usage", "avg_daily_data_mb * 30 / (data_quota_gb * 1024)"),
-    ("days_since_last_complaint", "service", "CURRENT_DATE - MAX(ticket_date)"),
-    ("days_since_last_campaign", "campaign", "CURRENT_DATE - MAX(campaign_date)"),
-    ("is_heavy_user", "usage", "avg_daily_data_mb > PERCENTILE(80)"),
-    ("is_premium", "billing", "package_type='premium' OR arpu > PERCENTILE(80)"),
-]
+#: KPIs by category: unit, and what all_kpis computes for the month (and region) asked for.
+_KPIS = {
+    "customer": {
+        "active_customers": ("count", "customers whose latest status is active"),
+        "new_customers": ("count", "customers who joined within the month"),
+        "churned_customers": ("count", "customers whose latest status is churned, whenever they left"),
+        "premium_customers": ("count", "active customers on a premium package"),
+        "at_risk_customers": ("count", "customers scored 0.6 or more by the churn model; empty without scores"),
+        "churn_rate": ("%", "churned customers as a share of all customers known by the month's end"),
+        "retention_rate": ("%", "still active among customers who had joined before the month"),
+        "customer_growth_rate": ("%", "joined less churned, per customer known before the month"),
+        "customer_lifetime": ("months", "mean time since joining, in months of average length"),
+        "clv": ("USD", "revenue per paying customer x margin x expected months"),
+    },
+    "revenue": {
+        "net_revenue": ("USD", "fees less discounts on the month's bills"),
+        "mrr": ("USD", "net revenue of one billing month"),
+        "revenue_growth_rate": ("%", "net revenue against the month before"),
+        "arpu": ("USD", "net revenue per customer billed"),
+        "arpu_by_region": ("USD", "net revenue per customer billed, region by region"),
+        "package_revenue": ("USD", "net revenue, package by package"),
+        "upsell_revenue": ("USD", "extra net revenue of customers who moved to a dearer package"),
+        "average_discount": ("USD", "mean discount on a bill"),
+        "discount_ratio": ("%", "mean share of the package price that is discounted"),
+        "gross_margin": ("%", "the margin given as a parameter"),
+    },
+    "usage": {
+        "avg_daily_data": ("MB", "mean data of a customer-day"),
+        "avg_daily_voice": ("min", "mean calling time of a customer-day"),
+        "avg_daily_sms": ("count", "mean messages of a customer-day"),
+        "roaming_usage": ("MB", "all data used abroad"),
+        "peak_usage_ratio": ("%", "share of data used in peak hours"),
+        "night_usage_ratio": ("%", "share of data used outside peak hours"),
+        "weekend_usage_ratio": ("%", "share of data used on Saturdays and Sundays"),
+        "data_quota_utilization": ("%", "thirty days' data against the quota in the package name"),
+    },
+    "network": {
+        "service_availability": ("%", "what mean dropped calls and lost packets leave of 1"),
+        "drop_rate": ("%", "mean share of dropped calls"),
+        "packet_loss": ("%", "mean share of lost packets"),
+        "avg_latency": ("ms", "mean delay"),
+        "coverage_score": ("score", "mean coverage, 0 to 100"),
+        "signal_strength": ("score", "mean signal, 0 to 100"),
+    },
+    "service": {
+        "complaint_count": ("count", "tickets opened"),
+        "complaint_by_type": ("count", "tickets opened, type by type"),
+        "first_response_time": ("min", "mean wait for an answer"),
+        "ticket_resolution_time": ("min", "mean time to a solution"),
+        "resolution_rate": ("%", "share of tickets solved within the agreed time"),
+        "escalation_rate": ("%", "share of ticket rows with an escalation"),
+        "csat": ("score", "mean satisfaction, 1 to 5"),
+        "csat_trend": ("delta", "mean satisfaction less that of the month before"),
+    },
+    "marketing": {
+        "campaign_cost": ("USD", "what the month's touches cost"),
+        "campaign_revenue": ("USD", "net revenue of converted customers within the window after their touch"),
+        "campaign_roi": ("ratio", "what campaigns brought in beyond their cost, per unit of cost"),
+        "cac": ("USD", "campaign cost per new customer"),
+        "promotion_conversion": ("%", "share of touches that converted"),
+        "channel_conversion": ("%", "share of touches that converted, channel by channel"),
+        "coupon_usage": ("%", "share of touches whose coupon was used"),
+        "retention_campaign_success": ("%", "churn of customers never reached less churn of those reached"),
+    },
+}
+METRICS = [(name, category, unit, text) for category, kpis in _KPIS.items() for name, (unit, text) in kpis.items()]
+
+#: Customer features by branch, with what the feature builder computes.
+_FEATURES = {
+    "profile": {
+        "customer_age": "age in years",
+        "tenure_days": "days since joining",
+        "contract_duration_months": "whole months since joining",
+        "is_prepaid": "1 for prepaid contracts",
+        "is_postpaid": "1 for postpaid contracts",
+    },
+    "usage": {
+        "avg_daily_data_mb": "mean data of a day with usage in the window",
+        "avg_daily_voice_min": "mean calling time of a day with usage in the window",
+        "data_usage_trend": "slope of daily data over the window",
+        "voice_usage_trend": "slope of daily calling time over the window",
+        "peak_usage_ratio": "share of data in peak hours",
+        "night_usage_ratio": "share of data outside peak hours",
+        "weekend_usage_ratio": "share of data on weekends",
+        "roaming_ratio": "share of data used abroad",
+        "international_ratio": "share of calling time to other countries",
+        "data_quota_utilization": "a month's data against the package quota",
+        "is_heavy_user": "1 above the 80th percentile of daily data",
+    },
+    "billing": {
+        "arpu": "mean net revenue of the last bills",
+        "revenue_trend": "slope of net revenue over the last bills",
+        "discount_ratio": "mean discounted share of the package price",
+        "overdue_count": "bills paid late or not at all",
+        "payment_delay_avg": "mean days overdue",
+        "recharge_frequency": "mean days from one bill to the next",
+        "package_upgrade_count": "moves to a dearer package",
+        "package_downgrade_count": "moves to a cheaper package",
+        "is_premium": "1 on a premium package or above the 80th percentile of revenue",
+    },
+    "network": {
+        "network_quality_index": "coverage, less penalties for dropped calls and delay",
+        "coverage_score_avg": "mean coverage in the window",
+        "signal_stability": "1 less the signal's relative deviation",
+        "drop_rate_avg": "mean share of dropped calls in the window",
+        "drop_rate_trend": "slope of the share of dropped calls",
+        "latency_avg_ms": "mean delay in the window",
+        "latency_trend": "slope of the delay",
+    },
+    "service": {
+        "complaint_frequency": "tickets for each day of the window",
+        "complaint_trend": "slope of daily tickets",
+        "days_since_last_complaint": "days since the latest ticket",
+        "network_complaint_ratio": "share of tickets about the network",
+        "billing_complaint_ratio": "share of tickets about bills",
+        "escalation_frequency": "escalations for each day of the window",
+        "avg_waiting_time_min": "mean wait for an answer",
+        "avg_resolution_time_min": "mean time to a solution",
+        "csat_avg": "mean satisfaction, where given",
+        "csat_trend": "slope of satisfaction",
+    },
+    "campaign": {
+        "promotion_response_rate": "share of touches that converted",
+        "days_since_last_campaign": "days since the latest touch",
+    },
+}
+FEATURES = [(name, branch, text) for branch, features in _FEATURES.items() for name, text in features.items()]
 
 
 def registry_frame(spark: SparkSession, category: str | None = None, include_deprecated: bool = False) -> DataFrame:
@@ -144,7 +170,8 @@ def metric_registry_table(spark: SparkSession, base_dir: str, category: str | No
     series = metric_series(Warehouse(spark, base_dir)).select(
         F.split("metric", ":")[0].alias("name"), "month"
     ).groupBy("name").agg(F.countDistinct("month").alias("months_with_values"))
-    return reg.join(series, "name", "left").select(
+    series = series.withColumn("kind", F.lit("metric"))  # some features share a metric's name
+    return reg.join(series, ["kind", "name"], "left").select(
         "kind", "name", "category", "unit", "formula", "deprecated",
         F.coalesce("months_with_values", F.lit(0)).cast("bigint").alias("months_with_values"),
     )

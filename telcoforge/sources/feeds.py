@@ -10,6 +10,7 @@ wins" rules without relying on partition layout.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,22 @@ def table_path(base_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    """A delivered table as stored (Parquet), without any projection."""
-    return spark.read.parquet(table_path(base_dir, table))
+    """A delivered table as stored (Parquet), without any projection.
+
+    It has the columns of all its files: a column that one file lacks is null in
+    that file's rows, and the other files keep theirs.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, table))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written; any other error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def with_stored_order(df: DataFrame) -> DataFrame:

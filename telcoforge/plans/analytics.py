@@ -431,49 +431,59 @@ def package_features(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) ->
 
 # ---- journeys to churn ---------------------------------------------------------------------------------
 
-def journey_paths(wh: Warehouse, lookback_days: int = 90, path_length: int = 5, top: int = 20) -> DataFrame:
-    """Most frequent event sequences in the ``lookback_days`` before churn was observed.
-
-    Events are tickets (by complaint type), bills not paid (by status) and
-    campaign touches (by promotion type); daily usage and network rows are
-    activity, not events. Repeated consecutive events collapse to one, and the
-    last ``path_length`` events before the churn observation form the path.
-    The per-customer event list is bounded by the look-back window.
+def ending_paths(events: DataFrame) -> DataFrame:
+    """How many customers' event sequences end with each path.
+
+    events: customer_id, d (date) and event. A sequence is ordered by date, then
+    event; neighbouring equal events are one. Every ending counts, from the last event
+    alone to the whole sequence. share is among all customers with an event.
     """
-    obs = observations(wh).select("customer_id", "observed_on")
-    tickets = wh.fact("service").select(
-        "customer_id", F.col("ticket_date").alias("d"),
-        F.concat(F.lit("ticket:"), F.coalesce("complaint_type", F.lit("unknown"))).alias("event"))
-    bills = wh.fact("billing").where(F.col("payment_status") != "paid").select(
-        "customer_id", F.col("billing_month").alias("d"), F.concat(F.lit("bill:"), F.col("payment_status")).alias("event"))
-    touches = wh.fact("campaign").select(
-        "customer_id", F.col("campaign_date").alias("d"),
-        F.concat(F.lit("campaign:"), F.coalesce("promotion_type", F.lit("unknown"))).alias("event"))
-    events = tickets.unionByName(bills).unionByName(touches).join(obs, "customer_id").where(
-        (F.col("d") <= F.col("observed_on")) & (F.col("d") > F.date_sub(F.col("observed_on"), lookback_days)))
     seqs = events.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("d", "event"))).alias("_ev"))
-    seqs = seqs.select("customer_id", F.transform("_ev", lambda e: e["event"]).alias("_names"))
-    collapsed = F.filter("_names", lambda x, i: (i == 0) | (x != F.element_at(F.col("_names"), i)))
-    seqs = seqs.select("customer_id", collapsed.alias("_c"))
-    last = F.slice("_c", F.greatest(F.size("_c") - path_length + 1, F.lit(1)), path_length)
-    paths = obs.join(seqs, "customer_id", "left").select(
-        "customer_id",
-        F.concat_ws(" > ", F.coalesce(last, F.array().cast("array<string>")), F.lit("churn")).alias("path"),
-        F.coalesce(F.size("_c"), F.lit(0)).alias("_events"),
-    )
-    total = obs.agg(F.count(F.lit(1)).alias("_churned"))
-    g = paths.groupBy("path").agg(F.count(F.lit(1)).alias("customers"), F.avg("_events").alias("avg_events_in_window"))
-    ranked = g.crossJoin(F.broadcast(total)).orderBy(F.col("customers").desc(), "path").limit(top)
-    w = Window.orderBy(F.col("customers").desc(), "path")  # at most `top` rows
-    return ranked.select(
-        F.row_number().over(w).cast("int").alias("rank"), "path", F.col("customers").cast("bigint"),
-        F.round(ratio(F.col("customers"), F.col("_churned")), 4).alias("share"), "avg_events_in_window",
-    )
-
-
-def churn_journey_paths(spark: SparkSession, base_dir: str, lookback_days: int = 90, path_length: int = 5, top: int = 20) -> DataFrame:
-    """The most frequent event sequences that precede churn."""
-    return journey_paths(Warehouse(spark, base_dir), lookback_days, path_length, top)
+    seqs = seqs.select(F.transform("_ev", lambda e: e["event"]).alias("_all"))
+    seqs = seqs.select(F.filter("_all", lambda x, i: (i == 0) | (x != F.get("_all", i - 1))).alias("_names"))
+    endings = seqs.select("_names", F.explode(F.sequence(F.lit(1), F.size("_names"))).alias("length"))
+    path = F.array_join(F.slice("_names", F.size("_names") - F.col("length") + 1, F.col("length")), " > ")
+    counts = endings.groupBy(path.alias("path"), "length").agg(F.count("*").alias("customers"))
+    return counts.crossJoin(F.broadcast(seqs.agg(F.count("*").alias("_total")))).select(
+        "path", "length", "customers", ratio(F.col("customers"), F.col("_total")).alias("share"))
+
+
+def _before_churn(wh: Warehouse, events: DataFrame) -> DataFrame:
+    return events.join(observations(wh).select("customer_id", "observed_on"), "customer_id").where(F.col("d") < F.col("observed_on"))
+
+
+def churn_journey_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event sequences that precede churn: tickets by type, unpaid bills by status and campaigns by promotion."""
+    wh = Warehouse(spark, base_dir)
+
+    def events(feed: str, date: str, kind: str, detail: str) -> DataFrame:
+        name = F.concat(F.lit(f"{kind}:"), F.coalesce(detail, F.lit("unknown")))
+        return wh.fact(feed).select("customer_id", F.col(date).alias("d"), name.alias("event"))
+
+    found = events("service", "ticket_date", "ticket", "complaint_type")
+    found = found.unionByName(events("billing", "billing_month", "bill", "payment_status").where("event <> 'bill:paid'"))
+    found = found.unionByName(events("campaign", "campaign_date", "campaign", "promotion_type"))
+    return ending_paths(_before_churn(wh, found))
+
+
+def churn_event_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of registration, complaint, campaign, overdue bill and downgrade that precede churn."""
+    wh = Warehouse(spark, base_dir)
+    bills = wh.fact("billing").where("package_price is not null")
+    before = F.lag("package_price").over(Window.partitionBy("customer_id").orderBy("billing_month"))
+
+    def events(df: DataFrame, date: str, name: str) -> DataFrame:
+        return df.select("customer_id", F.col(date).alias("d"), F.lit(name).alias("event"))
+
+    found = events(wh.dim_customer().where("join_date is not null"), "join_date", "registration")
+    for more in (
+        events(wh.fact("service"), "ticket_date", "complaint"),
+        events(wh.fact("campaign"), "campaign_date", "campaign"),
+        events(wh.fact("billing").where("payment_status = 'overdue'"), "billing_month", "overdue"),
+        events(bills.withColumn("_before", before).where("package_price < _before"), "billing_month", "downgrade"),
+    ):
+        found = found.unionByName(more)
+    return ending_paths(_before_churn(wh, found))
 
 
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------------

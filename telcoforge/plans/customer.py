@@ -132,14 +132,13 @@ def search(
     )
 
 
-def customer_360_rows(wh: Warehouse, scores: DataFrame | None = None, recent_days: int = 90, recent_events: int = 10) -> DataFrame:
+def customer_360_rows(wh: Warehouse, scores: DataFrame | None = None) -> DataFrame:
     """One nested row per customer: profile, region, package, usage, billing,
-    service, network, latest score with its factors, and recent timeline.
+    service, network, latest score with its factors, and the timeline, newest first.
 
     ``scores`` is an optional prediction log (customer_id, churn_score,
     risk_level, scored_at, factors); the latest row per customer is shown.
-    The timeline is limited to the last ``recent_days`` before ``as_of`` and
-    the newest ``recent_events`` of them, so its size is bounded per customer.
+    A timeline has at most a few events per calendar day, as feed keys are unique.
     """
     pk = wh.dim_package()
     base = wh.dim_customer().join(pk, "package_id", "left")
@@ -147,18 +146,8 @@ def customer_360_rows(wh: Warehouse, scores: DataFrame | None = None, recent_day
     bs = billing_summary(wh.fact("billing"))
     ss = service_summary(wh.fact("service"))
     ns = network_summary(wh.fact("network"))
-    as_of = as_date(wh.as_of)
-    tl = timeline(wh).where(
-        (F.col("event_date") <= as_of) & (F.col("event_date") > F.date_sub(as_of, recent_days))
-    )
-    w = Window.partitionBy("customer_id").orderBy(F.col("event_date").desc(), "event_type", "detail")
-    recent = (
-        tl.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= recent_events)
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(F.struct((-F.col("_r")).alias("_o"), "event_date", "event_type", "detail", "amount")), asc=False).alias("_tl"))
-        .select("customer_id", F.transform("_tl", lambda e: e.dropFields("_o")).alias("timeline"))
-    )
+    event = F.struct("event_date", "event_type", "detail", "amount")
+    recent = timeline(wh).groupBy("customer_id").agg(F.sort_array(F.collect_list(event), asc=False).alias("timeline"))
     from telcoforge.plans.features import churn_feature_rows
 
     indicators = churn_feature_rows(wh, wh.as_of).select(
@@ -243,9 +232,8 @@ def customer_search(spark: SparkSession, base_dir: str, **params) -> DataFrame:
 def customer_360(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The nested customer-360 row of every customer.
 
-    The latest score and its factors come from the promoted churn model when
-    one has been trained for these inputs (``train_churn_models``); otherwise
-    they are null and the rule-based risk indicators stand alone.
+    The latest score and its factors come from the promoted churn model, which is
+    trained first where these inputs have none.
     """
     from telcoforge.plans.ml import registered_scores
 

@@ -305,12 +305,16 @@ def canonical_billing(spark: SparkSession, base_dir: str, dataset_id: str = DEFA
     return canonical_billing_rows(read_external(spark, base_dir), dataset_id, month)
 
 
-def external_analytical_table(spark: SparkSession, base_dir: str, dataset_id: str = DEFAULT_DATASET_ID, month=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The 21-column BI wide table of the external dataset, optionally for one bill month."""
+def external_analytical_table(spark: SparkSession, base_dir: str, dataset_id: str = DEFAULT_DATASET_ID, month=None, as_of=DEFAULT_AS_OF,
+                              load_month=DEFAULT_LOAD_MONTH) -> DataFrame:
+    """The 21-column BI wide table of the external dataset, optionally for one bill month.
+
+    The file's charges are the bills of ``load_month``; a month without bills has no rows.
+    """
     df = read_external(spark, base_dir)
     return analytical_rows(
         canonical_customer_rows(df, as_of), canonical_subscription_rows(df, dataset_id),
-        canonical_billing_rows(df, dataset_id, month or DEFAULT_LOAD_MONTH), month,
+        canonical_billing_rows(df, dataset_id, load_month), month,
     )
 
 

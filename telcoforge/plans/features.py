@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcoforge.functions.columns import as_date, day_number, month_number, ratio
@@ -410,6 +410,44 @@ def feature_store_refresh(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     return refresh_store(Warehouse(spark, base_dir, as_of), store, as_of, version)
 
 
+def decline_signals(wh: Warehouse, as_of) -> DataFrame:
+    """Signs of decline per customer: falling use and revenue, a worse network and a recent downgrade.
+
+    The network score is the share of measures whose mean over the last 30 days is worse than
+    over the 60 days before; a downgrade is a bill of the last 60 days at a lower package price.
+    """
+    ao = as_date(as_of)
+    use, money = usage_branch(wh, as_of), billing_branch(wh, as_of)
+    recent, before = _in_window("measurement_date", as_of, 30), _in_window("measurement_date", F.date_sub(ao, 30), 60)
+    worse_if_higher = {"latency_ms": 1, "drop_rate": 1, "packet_loss": 1, "signal_strength": -1, "coverage_score": -1}
+    change = [
+        ((F.avg(F.when(recent, F.col(c))) - F.avg(F.when(before, F.col(c)))) * sign).alias(c) for c, sign in worse_if_higher.items()
+    ]
+    network = wh.fact("network").groupBy("customer_id").agg(*change)
+    worse = sum((F.when(F.col(c) > 0, 1).otherwise(0) for c in worse_if_higher), F.lit(0))
+    measured = sum((F.col(c).isNotNull().cast("int") for c in worse_if_higher), F.lit(0))
+    network = network.select("customer_id", ratio(worse, measured).alias("worse"))
+    last_price = F.lag("package_price").over(Window.partitionBy("customer_id").orderBy("billing_month"))
+    bills = wh.fact("billing").where("package_price is not null").withColumn("last_price", last_price)
+    down = bills.where(_in_window("billing_month", as_of, 60) & (F.col("package_price") < F.col("last_price")))
+    down = down.select("customer_id", F.lit(True).alias("down")).distinct()
+    out = wh.dim_customer().select("customer_id")
+    for part in (use, money, network, down):
+        out = out.join(part, "customer_id", "left")
+    zero = F.lit(0.0)
+    return out.select(
+        "customer_id",
+        F.coalesce(-ratio(F.col("data_usage_trend"), F.col("avg_daily_data_mb")), zero).alias("usage_decline_velocity"),
+        F.coalesce(-ratio(F.col("revenue_trend"), F.col("arpu")), zero).alias("revenue_decline_velocity"),
+        F.coalesce("worse", zero).alias("network_degradation_score"), F.coalesce("down", F.lit(False)).alias("downgrade_recent"),
+    )
+
+
+def churn_decline_signals(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Usage and revenue decline, network degradation and recent downgrades of every customer."""
+    return decline_signals(Warehouse(spark, base_dir, as_of), as_of)
+
+
 # ---- reference SQL (DuckDB), defaults as_of 2025-07-01, 90-day window, 6 bill months --------------------
 
 def _refs():

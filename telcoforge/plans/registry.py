@@ -182,14 +182,13 @@ def all_kpis(wh: Warehouse, period: dt.date, region: str | None = None, margin:
              scores: DataFrame | None = None) -> DataFrame:
     """Every registered KPI for one month (and region), long form with unit and category."""
     spark = wh.spark
+    if region is not None:
+        wh = wh.in_region(region)
     month = as_date(period)
     period_end = F.date_sub(F.add_months(month, 1), 1)
 
-    def scoped(df: DataFrame) -> DataFrame:
-        return df if region is None else df.where(F.col("region_name") == region)
-
-    facts = {f: scoped(wh.fact(f)) for f in ("usage", "network", "service", "campaign", "billing")}
-    dim = scoped(wh.dim_customer())
+    facts = {f: wh.fact(f) for f in ("usage", "network", "service", "campaign", "billing")}
+    dim = wh.dim_customer()
     blocks = (
         usage_block(facts["usage"]).unionByName(network_block(facts["network"]))
         .unionByName(service_block(facts["service"], sla_minutes))
@@ -213,6 +212,8 @@ def all_kpis(wh: Warehouse, period: dt.date, region: str | None = None, margin:
         facts["campaign"].where(month_start(F.col("campaign_date")) == month).select("campaign_id").distinct(), "campaign_id"
     ).agg(F.sum("attributed_revenue").alias("campaign_revenue"), F.sum("cost").alias("_cost"))
     success = campaign_churn(wh).where(F.col("promotion_type") == "all").select(F.col("success").alias("retention_campaign_success"))
+    if scores is not None:
+        scores = scores.join(dim, "customer_id", "left_semi")
     at_risk = (scores.agg(F.count_if(F.col("churn_score") >= 0.6).alias("at_risk_customers")) if scores is not None
                else spark.range(1).select(F.lit(None).cast("long").alias("at_risk_customers")))
     wide = extras.crossJoin(camp).crossJoin(success).crossJoin(at_risk).select(
@@ -234,6 +235,12 @@ def all_kpis(wh: Warehouse, period: dt.date, region: str | None = None, margin:
 
 
 def kpi_registry_all(spark: SparkSession, base_dir: str, period=dt.date(2025, 6, 1), region: str | None = None) -> DataFrame:
-    """All registered KPIs for one month (and optionally one region), with unit and category."""
+    """All registered KPIs for one month (and optionally one region), with unit and category.
+
+    Customers at risk are counted from the churn model's scores, which trains the model where there is none.
+    """
+    from telcoforge.plans.ml import score_customers
+
     wh = Warehouse(spark, base_dir, DEFAULT_AS_OF)
-    return all_kpis(wh, period if isinstance(period, dt.date) else dt.date.fromisoformat(period), region)
+    return all_kpis(wh, period if isinstance(period, dt.date) else dt.date.fromisoformat(period), region,
+                    scores=score_customers(wh))

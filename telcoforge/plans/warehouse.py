@@ -20,6 +20,7 @@ sort-merge join when it is not (customer counts grow with the business).
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ from telcoforge.functions.columns import (
 from telcoforge.operators.dedup import latest_per_key
 from telcoforge.operators.validation import accepted_frame, accepted_rows, classify
 from telcoforge.sources.contract_sql import accepted_sql
-from telcoforge.sources.contracts import CONTRACTS
+from telcoforge.sources.contracts import CONTRACTS, FACT_FEEDS
 from telcoforge.session import shared_dir
 from telcoforge.sources.feeds import read_table
 
@@ -64,6 +65,7 @@ FACT_COLUMNS = {
         "customer_id", "campaign_id", "campaign_date", "promotion_type", "channel",
         "coupon_used", "converted", "campaign_cost",
     ],
+    "cost": ["customer_id", "cost_month", "cost_type", "campaign_id", "cost_amount"],
 }
 
 DIM_CUSTOMER_COLUMNS = [
@@ -239,6 +241,14 @@ class Warehouse:
 
         return self._cached(("fact", feed), build, shared=True)
 
+    def in_region(self, region_name: str) -> "Warehouse":
+        """The same tables with only the customers and fact rows of one region."""
+        part = copy.copy(self)
+        here = F.col("region_name") == region_name
+        part._memo = self._memo | {("dim_package",): self.dim_package(), ("dim_customer",): self.dim_customer().where(here)}
+        part._memo |= {("fact", feed): self.fact(feed).where(here) for feed in FACT_FEEDS}
+        return part
+
     def customers_joined(self) -> DataFrame:
         """dim_customer with its package's name and type."""
         pk = self.dim_package().select("package_id", "package_name", "package_type")

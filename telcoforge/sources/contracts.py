@@ -191,5 +191,22 @@ CAMPAIGN = FeedContract(
     flags=("coupon_used", "converted"),
 )
 
-CONTRACTS: dict[str, FeedContract] = {c.feed: c for c in (CUSTOMER, USAGE, BILLING, NETWORK, SERVICE, CAMPAIGN)}
+COST = FeedContract(
+    feed="cost",
+    table="direct_costs",
+    columns=(
+        ("customer_id", "string"),
+        ("cost_month", "date"),
+        ("cost_type", "string"),
+        ("campaign_id", "string"),
+        ("cost_amount", "double"),
+    ),
+    required=("customer_id", "cost_month", "cost_type", "cost_amount"),
+    enums=(("cost_type", ("interconnect", "roaming", "support", "device_subsidy", "retention_offer")),),
+    ranges=(("cost_amount", 0, 100000),),
+    key=("customer_id", "cost_month", "cost_type", "campaign_id"),
+    date_column="cost_month",
+)
+
+CONTRACTS: dict[str, FeedContract] = {c.feed: c for c in (CUSTOMER, USAGE, BILLING, NETWORK, SERVICE, CAMPAIGN, COST)}
 FACT_FEEDS = ("usage", "billing", "network", "service", "campaign")

@@ -30,6 +30,7 @@ import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telcoforge.functions.columns import day_start
 from telcoforge.operators.validation import accepted_columns, classify_typed
@@ -59,8 +60,9 @@ def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: st
                       available_now: bool = True, max_files_per_trigger: int | None = None):
     """Ingest a feed incrementally into bronze, quarantine and the load report.
 
-    Every delivery must land whole (one file or one atomic commit), since the
-    keep-first rule works inside a delivery.
+    A delivery may arrive as several files over several triggers. Each trigger adds
+    its rows to the landed ones, under its own number so that a repeated trigger replaces
+    them, and then builds the deliveries that it touched anew from all their landed rows.
     """
     contract = CONTRACTS[feed]
     sdf = feed_stream(spark, base_dir, contract, max_files_per_trigger).select(
@@ -68,8 +70,14 @@ def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: st
     )
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        raw = batch.drop("_src_file", "_src_row")
-        classified = classify_frame_from(batch, raw, contract).persist()
+        landing = f"{out_dir}/landed/{feed}"
+        (batch.withColumn("_epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("import_batch_id", "_epoch").parquet(landing))
+        schema = T.StructType([*batch.schema.fields, T.StructField("_epoch", T.LongType())])
+        landed = spark.read.schema(schema).parquet(landing)
+        touched = landed.where(F.col("_epoch") == epoch).select("import_batch_id").distinct()
+        raw = landed.join(touched, "import_batch_id", "left_semi").drop("_epoch")
+        classified = classify_frame_from(raw, raw.drop("_src_file", "_src_row"), contract).persist()
         _write_deliveries(classified.where(F.col("reason").isNull()).select(*accepted_columns(contract)),
                           f"{out_dir}/bronze/{feed}")
         q = quarantine(classified, feed)

@@ -38,7 +38,7 @@ from telcoforge.functions.columns import (
 from telcoforge.operators.dedup import latest_per_key
 from telcoforge.operators.validation import accepted_frame, accepted_rows, classify
 from telcoforge.sources.contract_sql import accepted_sql
-from telcoforge.sources.contracts import CONTRACTS, FACT_FEEDS
+from telcoforge.sources.contracts import ALL_CONTRACTS, FACT_FEEDS
 from telcoforge.session import shared_dir
 from telcoforge.sources.feeds import read_table
 
@@ -129,25 +129,25 @@ class Warehouse:
         """
         if self.classified_dir:
             return self._cached(("classified", feed), lambda: self.spark.read.parquet(f"{self.classified_dir}/{feed}"))
-        return self._cached(("classified", feed), lambda: classify(self.spark, self.base_dir, feed))
+        return self._cached(("classified", feed), lambda: classify(self.spark, self.base_dir, ALL_CONTRACTS[feed]))
 
     def accepted(self, feed: str, keep_order: bool = False) -> DataFrame:
         """Rows accepted by the feed's ingest rules, all deliveries."""
         if self.classified_dir:
             return self._cached(
                 ("accepted", feed, keep_order),
-                lambda: accepted_rows(self.classified(feed), CONTRACTS[feed], keep_order),
+                lambda: accepted_rows(self.classified(feed), ALL_CONTRACTS[feed], keep_order),
             )
         return self._cached(
             ("accepted", feed, keep_order),
-            lambda: accepted_frame(read_table(self.spark, self.base_dir, CONTRACTS[feed].table), CONTRACTS[feed], keep_order),
+            lambda: accepted_frame(read_table(self.spark, self.base_dir, ALL_CONTRACTS[feed].table), ALL_CONTRACTS[feed], keep_order),
         )
 
     def current(self, feed: str) -> DataFrame:
         """Per feed key the accepted row of the latest delivery (before joins)."""
 
         def build():
-            contract = CONTRACTS[feed]
+            contract = ALL_CONTRACTS[feed]
             rows = self.accepted(feed)
             date_col = F.col(contract.date_column)
             rows = rows.where(date_col.between(as_date(WAREHOUSE_FIRST_DAY), as_date(WAREHOUSE_LAST_DAY)))
@@ -307,7 +307,7 @@ build_fact_campaign = _fact("campaign")
 # ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------
 
 def _ingest_sql(feed: str) -> str:
-    c = CONTRACTS[feed]
+    c = ALL_CONTRACTS[feed]
     return f"select {', '.join(c.names)}, source_filename, import_batch_id, imported_at from {accepted_sql(feed)} a"
 
 
@@ -339,7 +339,7 @@ join (select *, row_number() over (partition by customer_id order by imported_at
 
 
 def _fact_sql(feed: str) -> str:
-    c = CONTRACTS[feed]
+    c = ALL_CONTRACTS[feed]
     cols = [f"c.{x}" for x in FACT_COLUMNS[feed] if x != "net_revenue"]
     if feed == "billing":
         cols.insert(FACT_COLUMNS[feed].index("net_revenue"), "c.monthly_fee - coalesce(c.discount_amount, 0) as net_revenue")

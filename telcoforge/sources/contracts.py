@@ -208,5 +208,7 @@ COST = FeedContract(
     date_column="cost_month",
 )
 
-CONTRACTS: dict[str, FeedContract] = {c.feed: c for c in (CUSTOMER, USAGE, BILLING, NETWORK, SERVICE, CAMPAIGN, COST)}
+CONTRACTS: dict[str, FeedContract] = {c.feed: c for c in (CUSTOMER, USAGE, BILLING, NETWORK, SERVICE, CAMPAIGN)}
+#: With the feed of direct costs, which only the cost fact reads.
+ALL_CONTRACTS = CONTRACTS | {"cost": COST}
 FACT_FEEDS = ("usage", "billing", "network", "service", "campaign")

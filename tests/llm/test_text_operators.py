@@ -185,3 +185,20 @@ def test_repeated_chunks_leave_one_occurrence(spark, none):
     assert found[1] == passage and found[3] is None and found[4] == "one line"
     assert found[2].startswith("own start") and found[2].endswith("own end") and len(found[2]) < len(passage) / 3
     assert line_chunks.repeated_chunks(none).count() == 0
+
+
+def test_short_repeated_passages_go_from_first_to_last_line(spark):
+    def lines(name, n):
+        return [f"{name} {hashlib.md5(f'{name}{i}'.encode()).hexdigest()}" for i in range(n)]
+
+    shared = {n: "\n".join(lines(f"shared{n}", n)) for n in range(2, 7)} | {1: " ".join(f"w{i}" for i in range(51))}
+    rows, want = [], {}
+    for n, passage in shared.items():
+        for doc in (10 * n, 10 * n + 1):
+            before, after = "\n".join(lines(f"before{doc}", 3)), "\n".join(lines(f"after{doc}", 3))
+            rows.append((doc, f"{before}\n{passage}\n{after}"))
+            want[doc] = rows[-1][1] if doc % 10 == 0 else f"{before}\n\n{after}"
+    rows += [(100, "a short line\nits own"), (101, "a short line\nanother")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert dict(line_chunks.without_repeated_chunks(docs).collect()) == want | dict(rows[-2:])
+    assert sorted((r.doc_id, r.lines) for r in line_chunks.repeated_chunks(docs).collect()) == [(10 * n + 1, n) for n in range(1, 7)]

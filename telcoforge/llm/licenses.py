@@ -3,7 +3,8 @@
 Every window of 8 words, one at each second word, has 16 minima over its three-word shingles,
 each a band of its own. Two windows with half their shingles in common share a band but for 15 cases in
 a million. Windows that share a band with a template's point to the template, and the share
-of its shingles that stand around the window decides.
+of its shingles that stand around the window decides. Templates of one or two shingles are looked up
+by their first. Where notices overlap, the one with most shingles there counts.
 """
 
 from __future__ import annotations
@@ -17,19 +18,46 @@ from pyspark.sql import functions as F
 
 from telcoforge.llm.blocks import LOWER, Block, KeyTable, blocks, mix
 
+_TERMS = "you can redistribute it and/or modify it under the terms of the"
+_PUBLISHED = "as published by the Free Software Foundation, either version"
+#: Creative Commons licences: short and long name of their conditions, and the words behind each version.
+_CONDITIONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_VERSIONS = {"4.0": "International", "3.0": "Unported"}
+#: GNU licences by name, version and what the licence is called.
+_GNU = [
+    ("GPL", "2", "General"), ("GPL", "3", "General"), ("LGPL", "2.1", "Lesser General"), ("LGPL", "3", "Lesser General"), ("AGPL", "3", "Affero General"),
+]
+
 #: Notices by licence; several may share a name behind a number sign.
 TEMPLATES = {
+    "All rights reserved": "All rights reserved.",
     "MIT": "Released under the MIT License.",
+    "MIT#licensed": "Licensed under the MIT License.",
     "MIT#permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0#software": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "GPL": f"This program is free software: {_TERMS} GNU General Public License",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    "BSD#licensed": "Licensed under the BSD License.",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "CC0-1.0#licensed": "Licensed under CC0 1.0.",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
+for _name, _version, _kind in _GNU:
+    _id = f"{_name}-{_version if '.' in _version else _version + '.0'}"
+    TEMPLATES[_id] = f"This work is licensed under the GNU {_kind} Public License, version {_version}."
+    for _what in ("program", "library"):
+        TEMPLATES[f"{_id}#{_what}"] = f"This {_what} is free software: {_TERMS} GNU {_kind} Public License {_PUBLISHED} {_version} of the License"
+for _short, _long in _CONDITIONS.items():
+    for _version, _where in _VERSIONS.items():
+        TEMPLATES[f"CC-{_short}-{_version}"] = f"Licensed under CC {_short} {_version}."
+        TEMPLATES[f"CC-{_short}-{_version}#long"] = f"This work is licensed under a Creative Commons {_long} {_version} {_where} License."
 WORDS, STEP, SHINGLE, MINIMA = 8, 2, 3, 16
 #: Share of a template's shingles that must stand together.
 LEAST_CONTAINED = 0.8
@@ -70,11 +98,13 @@ class Templates:
 
     def __init__(self, texts: Mapping[str, str]):
         self.names = [name.split("#")[0] for name in texts]
-        self.shingles, bands, owner = [], [], []
+        self.shingles, bands, owner, short = [], [], [], {}
         for i, text in enumerate(texts.values()):
             batch = pa.RecordBatch.from_arrays([pa.array([text])], ["text"])
             keys = _shingles(next(blocks([batch])))[3]
             self.shingles.append(np.unique(keys[keys > 0]))
+            if 0 < len(self.shingles[-1]) < SHINGLE:
+                short.setdefault(int(keys[0]), []).append(i)
             for shift in range(STEP):  # windows of texts begin at even words, of whatever count
                 for minima in _window_minima(keys[shift:]):
                     bands.append(minima[minima > 0])
@@ -84,25 +114,34 @@ class Templates:
         bands, self.owner = bands[order], owner[order]
         keys, at = np.unique(bands, return_index=True)
         self.table, self.to = KeyTable(keys), np.append(at, len(bands))
+        self.short, self.short_owner = KeyTable(np.array(list(short), np.uint64)), list(short.values())
 
     def find(self, keys: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int, int, float]]:
         """(document, template, first word, last word, share of shingles) of each notice, the best place in each document."""
-        pairs = []
+        row = self.short.find(keys)
+        pairs = [(at, t) for at in np.flatnonzero((row >= 0) & (keys > 0)).tolist() for t in self.short_owner[row[at]]]
         for minima in _window_minima(keys):
             row = self.table.find(minima)
             for window in np.flatnonzero((row >= 0) & (minima > 0)).tolist():
                 pairs.extend((window * STEP, t) for t in set(self.owner[self.to[row[window]] : self.to[row[window] + 1]].tolist()))
-        best: dict[tuple[int, int], tuple[int, int, float]] = {}
+        found: dict[tuple[int, int, int, int], tuple[int, float, np.ndarray]] = {}
         for at, t in sorted(set(pairs)):
             wanted = self.shingles[t]
             for doc in {int(np.searchsorted(first, x, "right")) - 1 for x in (at, min(at + WORDS, len(keys)) - 1)}:
                 reach = len(wanted) + WORDS
                 begin, end = max(first[doc], at - reach), min(first[doc + 1], at + reach)
                 places = begin + np.flatnonzero(np.isin(keys[begin:end], wanted))
-                share = len(np.unique(keys[places])) / max(1, len(wanted))
-                if share >= LEAST_CONTAINED and share > best.get((doc, t), (0, 0, 0.0))[2]:
-                    best[doc, t] = int(places[0]), int(places[-1]) + SHINGLE - 1, share
-        return [(doc, t, *found) for (doc, t), found in sorted(best.items())]
+                n = len(np.unique(keys[places]))
+                if n and n >= LEAST_CONTAINED * len(wanted):
+                    found[doc, t, int(places[0]), int(places[-1]) + SHINGLE - 1] = n, n / len(wanted), places
+        best: dict[tuple[int, int], tuple[int, int, float]] = {}
+        owner: dict[int, int] = {}
+        for (doc, t, begin, end), (_, share, places) in sorted(found.items(), key=lambda x: (-x[1][0], -x[1][1], x[0])):
+            if 2 * sum(owner.get(x, t) != t for x in places.tolist()) < len(places):
+                owner.update((x, t) for x in places.tolist() if x not in owner)
+                if share > best.get((doc, t), (0, 0, 0.0))[2]:
+                    best[doc, t] = begin, end, share
+        return [(doc, t, *place) for (doc, t), place in sorted(best.items())]
 
 
 _FOUND = "doc_id bigint, licenses array<struct<license: string, begin: int, end: int, contained: double>>"

@@ -202,3 +202,15 @@ def test_short_repeated_passages_go_from_first_to_last_line(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert dict(line_chunks.without_repeated_chunks(docs).collect()) == want | dict(rows[-2:])
     assert sorted((r.doc_id, r.lines) for r in line_chunks.repeated_chunks(docs).collect()) == [(10 * n + 1, n) for n in range(1, 7)]
+
+
+def test_every_common_notice_is_found_by_its_own_name(spark):
+    notices = [
+        ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."), ("All rights reserved", "All rights reserved."),
+        ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("MIT", "Released under the MIT License."), ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        *((name.split("#")[0], text) for name, text in licenses.TEMPLATES.items()),
+    ]
+    # Every number of words before the notice, so that it begins at odd and even words.
+    rows = [(4 * i + k, f"{SENTENCE * 2}{'word ' * k}\n{text}\n{SENTENCE}") for i, (_, text) in enumerate(notices) for k in range(4)]
+    found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {i: [notices[i // 4][0]] for i, _ in rows}

@@ -4,7 +4,7 @@ The budget goes down a tree of domains, their languages and their sources by wei
 gets more than its documents give in the allowed epochs; what it can't use goes to its
 siblings first, and only what a whole family can't use goes to the parent's siblings. Each
 source then gives whole epochs and, of one more, the documents that come first in an order
-drawn by a seed, up to its tokens.
+drawn by a seed, up to its tokens; the last of them gives only as many tokens as are still due.
 """
 
 from __future__ import annotations
@@ -78,8 +78,9 @@ def mixture(docs: DataFrame, domain: Column, weights: Mapping[str, Column], budg
 
     The mixture has ``budget_share`` of all tokens (words, unless ``tokens`` counts
     them otherwise), as far as ``epochs`` passes over every source allow. Returns
-    doc_id, domain, language, origin, tokens and copies for the rows with a copy;
-    the document that would exceed its source's tokens stays out. A null language or source is
+    doc_id, domain, language, origin, tokens, copies (whole ones) and part_tokens for
+    the rows that are used: the document that would exceed its source's tokens gives
+    its first part_tokens besides its copies, all others have 0 there. A null language or source is
     one of its own, named by an empty text. Repeated rows are drawn one by one.
     """
     counted = docs.select(
@@ -105,10 +106,19 @@ def mixture(docs: DataFrame, domain: Column, weights: Mapping[str, Column], budg
     inside, cut = F.col("before") + F.col("sum") <= F.col("part"), F.col("before") < F.col("part")
     running = Window.partitionBy(*LEVELS, "slice").orderBy("place", "doc_id", "tokens").rowsBetween(Window.unboundedPreceding, 0)
     bordering = known.where(~inside & cut).withColumn("to", F.col("before") + F.sum("tokens").over(running))
+    # A budget may miss a whole number by rounding alone.
+    due = F.floor(F.col("part") + 1e-6) - (F.col("to") - F.col("tokens"))
+    whole, part = due >= F.col("tokens"), F.greatest(due, F.lit(0)).cast("bigint")
     names = ["doc_id", *LEVELS, "tokens"]
-    chosen = known.where(inside | ~cut).select(*names, (F.col("whole") + inside.cast("int")).alias("copies"))
-    chosen = chosen.unionAll(bordering.select(*names, (F.col("whole") + (F.col("to") <= F.col("part")).cast("int")).alias("copies")))
-    return chosen.where("copies > 0")
+    none = F.lit(0).cast("bigint")
+    chosen = known.where(inside | ~cut).select(*names, (F.col("whole") + inside.cast("int")).alias("copies"), none.alias("part_tokens"))
+    chosen = chosen.unionAll(bordering.select(*names, (F.col("whole") + whole.cast("int")).alias("copies"), F.when(whole, none).otherwise(part).alias("part_tokens")))
+    return chosen.where("copies > 0 or part_tokens > 0")
+
+
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its word number n."""
+    return F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), F.lit(1), n.cast("int")), "")
 
 
 def standard_mixture(docs: DataFrame) -> DataFrame:
@@ -118,13 +128,17 @@ def standard_mixture(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the standard mixture with the columns of docs, a row for each copy.
+    """The documents of the standard mixture with the columns of docs, a row for each copy, a partial one included.
 
     Rows that share a doc_id are drawn together as often as the one drawn most.
     """
-    copies = standard_mixture(docs).groupBy(F.col("doc_id").alias("drawn_id")).agg(F.max("copies").alias("copies"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["drawn_id"]))
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+    most = F.max(F.struct("copies", "part_tokens"))
+    drawn = standard_mixture(docs).groupBy(F.col("doc_id").alias("drawn_id")).agg(most.alias("drawn")).select("drawn_id", "drawn.*")
+    joined = docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["drawn_id"]))
+    lengths = F.array_repeat(F.lit(None).cast("bigint"), F.col("copies").cast("int"))
+    lengths = F.when(F.col("part_tokens") > 0, F.concat(lengths, F.array("part_tokens"))).otherwise(lengths)
+    text = F.when(F.col("cut_to").isNull(), docs["text"]).otherwise(first_words(docs["text"], F.col("cut_to"))).alias("text")
+    return joined.withColumn("cut_to", F.explode(lengths)).select(*[text if c == "text" else docs[c] for c in docs.columns])
 
 
 def document_mixture(spark: SparkSession, base_dir: str) -> DataFrame:

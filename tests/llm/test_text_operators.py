@@ -214,3 +214,16 @@ def test_every_common_notice_is_found_by_its_own_name(spark):
     rows = [(4 * i + k, f"{SENTENCE * 2}{'word ' * k}\n{text}\n{SENTENCE}") for i, (_, text) in enumerate(notices) for k in range(4)]
     found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found == {i: [notices[i // 4][0]] for i, _ in rows}
+
+
+def test_a_long_document_costs_its_source_no_tokens(spark):
+    rows = [(i, " w" * (1000 if i % 10 == 0 else 7), "en", f"s{i % 10 // 5}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    for seed in range(3):
+        found = mixing.mixture(docs, F.lit("d"), {}, budget_share=0.3, seed=seed).groupBy("origin").agg(F.sum(F.col("copies") * F.col("tokens") + F.col("part_tokens")).alias("n")).collect()
+        assert {r.origin: r.n for r in found} == {"s0": 3189 - 1400, "s1": 1400}
+    mixed = mixing.mixed_documents(docs)
+    used = mixing.standard_mixture(docs).agg(F.sum(F.col("copies") * F.col("tokens") + F.col("part_tokens"))).first()[0]
+    assert mixed.columns == docs.columns and mixed.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] == used
+    cut = spark.createDataFrame([("  a b\n\nc  d ",)], "t string").select(*[mixing.first_words(F.col("t"), F.lit(n)) for n in (1, 3, 4)]).first()
+    assert tuple(cut) == ("  a", "  a b\n\nc", "  a b\n\nc  d")

@@ -3,7 +3,8 @@
 MinHash bands find candidates: two documents at 75 % share one of the 32 bands of 4 minima
 but for 5 cases in a million. The two low bits of each of 512 minima are packed into sixteen
 64-bit numbers; counting their differing bits estimates a pair's likeness, less what equal
-bits come about by chance. Full sets decide on every remaining pair.
+bits come about by chance. Full sets decide on every remaining pair, and on all pairs of small sets,
+whose few shingles make the estimate less sure.
 
 Documents with the same set are one node. In each bucket of a band all nodes are compared
 with the one that shares most buckets with others, which joins even a very large group of
@@ -33,6 +34,8 @@ BANDS, ROWS = 32, 4
 _MINIMA = 512
 #: Estimates below this are not compared in full: 4.3 standard deviations under 0.75.
 LEAST_ESTIMATE = 0.65
+#: Pairs with a set of at most so many shingles are compared in full whatever the estimate.
+SMALL_SET = 16
 
 _random = np.random.default_rng(75)
 _FACTORS = _random.integers(0, 2**31, _MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -82,7 +85,11 @@ def signatures(docs: DataFrame) -> DataFrame:
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(filled), BANDS)).copy()
             for k in range(ROWS):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + minima[:, k : BANDS * ROWS : ROWS])
-            low = np.concatenate([np.packbits(minima & 1, axis=1), np.packbits(minima >> 1 & 1, axis=1)], axis=1).view(np.int64)
+            # Mixed with its number: the low bits of factor * shingle + shift alone are equal for all minima or for none.
+            bits = np.zeros((len(filled), _MINIMA), np.uint8)
+            for k in range(_MINIMA):
+                bits[:, k] = mix(minima[:, k].astype(np.uint64) << np.uint64(16) | np.uint64(k)) & np.uint64(3)
+            low = np.concatenate([np.packbits(bits & 1, axis=1), np.packbits(bits >> 1, axis=1)], axis=1).view(np.int64)
             sets = []
             for seed in (1, 2):
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(np.where(new, mix(keys + np.uint64(seed)), np.uint64(0)))])
@@ -111,6 +118,12 @@ def estimated_likeness(x: Column, y: Column) -> Column:
     return (1 - differ / _MINIMA - 0.25) / 0.75
 
 
+def may_be_alike(low_a: Column, n_a: Column, low_b: Column, n_b: Column) -> Column:
+    """Whether two sets, by their low bits and sizes, need the full comparison."""
+    fewer, more = F.least(n_a, n_b), F.greatest(n_a, n_b)
+    return (100 * fewer >= LEAST_PERCENT * more) & ((fewer <= SMALL_SET) | (estimated_likeness(low_a, low_b) >= LEAST_ESTIMATE))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of doc_ids whose full shingle sets are alike enough."""
 
@@ -151,8 +164,9 @@ def _hub_pairs(nodes: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    x, y = nodes.select(F.col("node").alias("a"), F.col("low").alias("low_a")), nodes.select(F.col("node").alias("b"), F.col("low").alias("low_b"))
-    return pairs.join(x, "a").join(y, "b").where(estimated_likeness(F.col("low_a"), F.col("low_b")) >= LEAST_ESTIMATE).select("a", "b")
+    x, y = (nodes.select(F.col("node").alias(c), F.col("low").alias(f"low_{c}"), F.col("n_shingles").alias(f"n_{c}")) for c in "ab")
+    alike = may_be_alike(F.col("low_a"), F.col("n_a"), F.col("low_b"), F.col("n_b"))
+    return pairs.join(x, "a").join(y, "b").where(alike).select("a", "b")
 
 
 def _pairs_between(nodes: DataFrame, shared: DataFrame, labels: DataFrame) -> DataFrame:
@@ -161,10 +175,10 @@ def _pairs_between(nodes: DataFrame, shared: DataFrame, labels: DataFrame) -> Da
     members = shared.join(labels.withColumnRenamed("node", "a"), "a", "left").select("bucket", "a", label)
     counts = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
     mixed = counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    members = written(members.join(mixed, "bucket").join(nodes.select(F.col("node").alias("a"), "low"), "a"), "mixed_buckets")
-    rest = members.where("label <> main").select("bucket", F.col("a").alias("b"), F.col("label").alias("label_b"), F.col("low").alias("low_b"))
+    members = written(members.join(mixed, "bucket").join(nodes.select(F.col("node").alias("a"), "low", "n_shingles"), "a"), "mixed_buckets")
+    rest = members.where("label <> main").select("bucket", F.col("a").alias("b"), F.col("label").alias("label_b"), F.col("low").alias("low_b"), F.col("n_shingles").alias("n_b"))
     apart = (F.col("label") != F.col("label_b")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("b")))
-    alike = estimated_likeness(F.col("low"), F.col("low_b")) >= LEAST_ESTIMATE
+    alike = may_be_alike(F.col("low"), F.col("n_shingles"), F.col("low_b"), F.col("n_b"))
     return members.join(rest, "bucket").where(apart & alike).select("a", "b").distinct()
 
 
@@ -178,7 +192,7 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     """
     signed = written(signatures(docs), "signatures")
     sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-    nodes = written(sets.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("low").alias("low")), "nodes")
+    nodes = written(sets.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("low").alias("low"), F.first("n_shingles").alias("n_shingles")), "nodes")
     buckets = nodes.select(F.explode("bands").alias("bucket"), F.col("node").alias("a"))
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     shared = written(buckets.join(crowded, "bucket"), "shared_buckets")

@@ -216,6 +216,14 @@ def test_every_common_notice_is_found_by_its_own_name(spark):
     assert found == {i: [notices[i // 4][0]] for i, _ in rows}
 
 
+def test_short_texts_with_one_more_word_are_near_duplicates(spark):
+    # Three and four shingles: exactly 75 % alike.
+    texts = [" ".join(f"w{i}x{k}" for k in range(7)) for i in range(300)]
+    rows = [row for i, text in enumerate(texts) for row in ((2 * i, text), (2 * i + 1, f"{text} more{i}"))]
+    found = near_duplicates.duplicate_components(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i, _ in rows}
+
+
 def test_a_long_document_costs_its_source_no_tokens(spark):
     rows = [(i, " w" * (1000 if i % 10 == 0 else 7), "en", f"s{i % 10 // 5}") for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")

@@ -11,7 +11,7 @@ import posixpath
 
 import numpy as np
 
-from telcoforge.llm.blocks import Block, PieceValues, once_per_process
+from telcoforge.llm.blocks import IS_SPACE, Block, PieceValues, once_per_process
 
 #: Where the tokenizer files lie unless a path is given.
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -179,3 +179,57 @@ def with_leading_blanks(block: Block) -> Block:
     filled = np.diff(block.offsets) > 0
     moved = np.concatenate([[0], np.cumsum(filled)])
     return Block(block.rows, np.insert(block.data, block.offsets[:-1][filled], 32), block.offsets + moved)
+
+
+def word_cuts(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces for a vocabulary that drops white space: the runs between blanks and controls, cut before ``.,;:!?`` behind an ASCII letter."""
+    data, n = block.data, len(block.data)
+    inside = ~IS_SPACE[data]
+    starts, ends = block.pieces(inside)
+    if n > 1:
+        kind = _KIND[data]
+        signs = np.flatnonzero((kind[:-1] & kind[1:] << 1 & 8) > 0) + 1
+        # No document ends inside a word and its sign, unless the sign begins the next one, which is an end already.
+        signs = np.setdiff1d(signs, starts, assume_unique=True)
+        starts, ends = np.sort(np.concatenate([starts, signs])), np.sort(np.concatenate([ends, signs]))
+    return starts, ends
+
+
+def word_ids(path: str) -> PieceValues:
+    """Ids of pieces by the tokenizers library, for a lower-casing vocabulary with word ends.
+
+    A piece of letters up to U+00FF is one word and goes straight to the BPE
+    model in lower case, many to a call; the library splits the others itself.
+    """
+
+    def make() -> PieceValues:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        words = Tokenizer(tokenizer.model)
+        words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        signs = _byte_signs()
+
+        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found: list[list[int]] = [[]] * len(pieces)
+            plain = [k for k, p in enumerate(pieces) if p.isalpha() and max(p) <= "ÿ"]
+            for i in range(0, len(plain), 2000):
+                some = plain[i : i + 2000]
+                text = "\n".join([pieces[k].lower().encode().decode("latin-1").translate(signs) for k in some])
+                one = words.encode(text, add_special_tokens=False)
+                ends = np.cumsum(np.bincount(one.word_ids, minlength=len(some))).tolist()
+                ids = one.ids
+                for k, a, b in zip(some, [0, *ends], ends):
+                    found[k] = ids[a:b]
+            rest = sorted(set(range(len(pieces))) - set(plain))
+            for k, one in zip(rest, tokenizer.encode_batch_fast([pieces[k] for k in rest], add_special_tokens=False)):
+                found[k] = one.ids
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            return np.array([x for one in found for x in one], np.int32), lengths
+
+        return PieceValues(encode)
+
+    return once_per_process(f"word ids of {path}", make)

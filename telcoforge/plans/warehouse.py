@@ -80,6 +80,27 @@ def delivery_order(*extra: str):
     return F.struct(*[F.col(c) for c in (*DELIVERY_ORDER, *extra)])
 
 
+def customer_dimension(profiles: DataFrame, as_of: dt.date) -> DataFrame:
+    """The customer dimension from each customer's first (``f``) and latest (``l``) accepted CRM row."""
+    city = empty_to_null(F.col("f.city"))
+    province = empty_to_null(F.col("f.province"))
+    return profiles.select(
+        "customer_id",
+        empty_to_null(F.col("l.gender")).alias("gender"),
+        F.col("f.age").alias("age"),
+        city.alias("city"),
+        province.alias("province"),
+        F.when(city.isNull() | province.isNull(), F.lit(None).cast("string"))
+        .otherwise(region_of(province))
+        .alias("region_name"),
+        F.col("f.join_date").alias("join_date"),
+        F.col("f.contract_type").alias("contract_type"),
+        F.col("l.package_id").alias("package_id"),
+        F.col("l.status").alias("status"),
+        lifecycle_stage(F.col("l.status"), F.col("f.join_date"), as_of).alias("lifecycle_stage"),
+    )
+
+
 class Warehouse:
     """Lazily defined warehouse tables over one folder of delivered feeds."""
 
@@ -168,23 +189,7 @@ class Warehouse:
                 F.min_by(first, delivery_order()).alias("f"),
                 F.max_by(last, delivery_order()).alias("l"),
             )
-            city = empty_to_null(F.col("f.city"))
-            province = empty_to_null(F.col("f.province"))
-            return g.select(
-                "customer_id",
-                empty_to_null(F.col("l.gender")).alias("gender"),
-                F.col("f.age").alias("age"),
-                city.alias("city"),
-                province.alias("province"),
-                F.when(city.isNull() | province.isNull(), F.lit(None).cast("string"))
-                .otherwise(region_of(province))
-                .alias("region_name"),
-                F.col("f.join_date").alias("join_date"),
-                F.col("f.contract_type").alias("contract_type"),
-                F.col("l.package_id").alias("package_id"),
-                F.col("l.status").alias("status"),
-                lifecycle_stage(F.col("l.status"), F.col("f.join_date"), self.as_of).alias("lifecycle_stage"),
-            )
+            return customer_dimension(g, self.as_of)
 
         return self._cached(("dim_customer",), build, shared=True)
 

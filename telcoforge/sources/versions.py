@@ -85,32 +85,31 @@ class Change:
         for part in parts:
             held.pop(part, None)
 
-    def write(self, rows: DataFrame, append: bool = False) -> set[tuple[str, str]]:
-        """Write rows, whose columns TABLE and PART say where they belong, and return the (table, part) pairs written.
+    def write(self, rows: DataFrame, tables: list[str], append: bool = False) -> set[str]:
+        """Write rows, whose columns TABLE and PART say where among ``tables`` they belong, and return the parts written.
 
         They replace those parts, or with ``append`` join what the parts hold.
+        Tables that get no rows exist all the same.
         """
         run = f"data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(TABLE, PART).parquet(f"{self.base.root}/{run}")
+        # Rebalanced, a large part is written by many tasks and a small one by one.
+        rows.hint("rebalance", TABLE, PART).write.partitionBy(TABLE, PART).parquet(f"{self.base.root}/{run}")
         schema = StructType([f for f in rows.schema.fields if f.name not in (TABLE, PART)]).jsonValue()
         written = set()
-        for table_folder in self.base._names(f"{self.base.root}/{run}"):
-            if not table_folder.startswith(f"{TABLE}="):
-                continue
-            table = table_folder.partition("=")[2]
-            known = self.tables.setdefault(table, {"parts": {}})
-            known["schema"] = schema
-            for part_folder in self.base._names(f"{self.base.root}/{run}/{table_folder}"):
-                part = part_folder.partition("=")[2]
-                before = known["parts"].get(part, []) if append else []
-                known["parts"][part] = [*before, f"{run}/{table_folder}/{part_folder}"]
-                written.add((table, part))
+        for table in tables:
+            held = self.tables.setdefault(table, {"parts": {}})
+            held["schema"] = schema
+            for folder in self.base._names(f"{self.base.root}/{run}/{TABLE}={table}"):
+                part = folder.partition("=")[2]
+                before = held["parts"].get(part, []) if append else []
+                held["parts"][part] = [*before, f"{run}/{TABLE}={table}/{folder}"]
+                written.add(part)
         return written
 
     def write_table(self, table: str, rows: DataFrame) -> None:
         """Replace a table by rows without parts."""
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": {}}
-        self.write(rows.withColumns({TABLE: F.lit(table), PART: F.lit("all")}))
+        self.write(rows.withColumns({TABLE: F.lit(table), PART: F.lit("all")}), [table])
 
     def publish(self) -> None:
         """Make the change the newest version. Fails if another writer has published since this change began."""

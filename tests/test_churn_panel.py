@@ -4,42 +4,15 @@ import datetime as dt
 
 import pytest
 
+from feed_rows import crm, delivery, usage, write_feeds
 from telcoforge.plans.churn_panel import churn_panel, point_in_time_churn_set
 from telcoforge.plans.warehouse import Warehouse
-from telcoforge.sources.contracts import CONTRACTS
-
-LINEAGE = "source_filename string, import_batch_id string, imported_at timestamp"
-
-
-def day(text):
-    return dt.date.fromisoformat(text)
-
-
-def delivery(number, when):
-    return f"f{number}.csv", f"etl_{number}", dt.datetime.fromisoformat(when)
-
-
-def write_feeds(spark, folder, rows):
-    """All six feeds, with the given rows (without lineage) by feed and delivery."""
-    for feed, contract in CONTRACTS.items():
-        schema = ", ".join(f"{c} {t}" for c, t in contract.columns) + ", " + LINEAGE
-        spark.createDataFrame([(*r, *d) for f, d, r in rows if f == feed], schema).coalesce(1).write.parquet(f"{folder}/{contract.table}.parquet")
-    return str(folder)
-
-
-def crm(n, status):
-    return (f"CUST-{n:08d}", "Male", 30, "Wuhan", "Hubei", day("2024-01-10"), "prepaid", "P1", "Data 1", status)
-
 
 # Made-up deliveries: three CRM snapshots, a corrected usage row that arrives between them, and a late one.
 S1, S2, S3 = delivery(1, "2024-04-01T05:00:00"), delivery(2, "2024-07-01T05:00:00"), delivery(3, "2024-10-01T05:00:00")
 U1, U2, U3 = delivery(4, "2024-03-31T01:00:00"), delivery(5, "2024-04-01T05:00:00"), delivery(6, "2024-04-01T05:00:01")
 
 
-def usage(n, date, mb):
-    return (f"CUST-{n:08d}", day(date), 1.0, 1, mb, 0.0, 0.0, 0.0)
-
-
 ROWS = [
     *[("customer", S1, crm(n, "active")) for n in (1, 2, 3)], ("customer", S1, crm(4, "suspended")),
     ("customer", S2, crm(1, "active")), ("customer", S2, crm(2, "churned")), ("customer", S2, crm(4, "active")),

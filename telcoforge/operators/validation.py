@@ -59,9 +59,12 @@ def classify_frame(raw: DataFrame, contract: FeedContract) -> DataFrame:
     return classify_typed(projected, contract)
 
 
-def classify_typed(projected: DataFrame, contract: FeedContract) -> DataFrame:
-    """Rule check and in-delivery dedup of rows already projected on the contract."""
-    checked = projected.withColumn("_rule_reason", rejection_reason(contract))
+def classify_typed(projected: DataFrame, contract: FeedContract, rule_reason: Column | None = None) -> DataFrame:
+    """Rule check and in-delivery dedup of rows already projected on the contract.
+
+    ``rule_reason`` takes the place of the contract's own rules.
+    """
+    checked = projected.withColumn("_rule_reason", rejection_reason(contract) if rule_reason is None else rule_reason)
     flagged = flag_first(
         checked,
         ["import_batch_id", *contract.key],

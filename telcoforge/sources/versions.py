@@ -88,22 +88,20 @@ class Change:
     def write(self, rows: DataFrame, tables: list[str], append: bool = False) -> set[str]:
         """Write rows, whose columns TABLE and PART say where among ``tables`` they belong, and return the parts written.
 
-        They replace those parts, or with ``append`` join what the parts hold.
-        Tables that get no rows exist all the same.
+        They replace those parts in all of ``tables``, or with ``append`` join what the
+        parts hold. Tables that get no rows exist all the same.
         """
         run = f"data/{uuid.uuid4().hex}"
         # Rebalanced, a large part is written by many tasks and a small one by one.
         rows.hint("rebalance", TABLE, PART).write.partitionBy(TABLE, PART).parquet(f"{self.base.root}/{run}")
         schema = StructType([f for f in rows.schema.fields if f.name not in (TABLE, PART)]).jsonValue()
-        written = set()
-        for table in tables:
-            held = self.tables.setdefault(table, {"parts": {}})
-            held["schema"] = schema
-            for folder in self.base._names(f"{self.base.root}/{run}/{TABLE}={table}"):
-                part = folder.partition("=")[2]
-                before = held["parts"].get(part, []) if append else []
-                held["parts"][part] = [*before, f"{run}/{TABLE}={table}/{folder}"]
-                written.add(part)
+        folders = {t: {n.partition("=")[2]: f"{run}/{TABLE}={t}/{n}" for n in self.base._names(f"{self.base.root}/{run}/{TABLE}={t}")} for t in tables}
+        written = {part for new in folders.values() for part in new}
+        for table, new in folders.items():
+            held = self.tables.get(table, {"parts": {}})["parts"]
+            if not append:
+                held = {part: there for part, there in held.items() if part not in written}
+            self.tables[table] = {"schema": schema, "parts": held | {part: [*held.get(part, []), folder] for part, folder in new.items()}}
         return written
 
     def write_table(self, table: str, rows: DataFrame) -> None:

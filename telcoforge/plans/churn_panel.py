@@ -89,12 +89,12 @@ def snapshot_features(wh: Warehouse, taken: DataFrame, days: int = PANEL_DAYS) -
     )
 
 
-def churn_panel(wh: Warehouse, with_open: bool = False) -> DataFrame:
-    """A row for each snapshot and customer active in it, with features known then and the outcome in the next snapshot.
+def churn_panel(wh: Warehouse) -> DataFrame:
+    """A row for each snapshot and customer active in it: number and date of the snapshot, outcome, and features as known then.
 
-    Customers without an accepted row in the next snapshot are left out.
-    ``with_open`` adds the last snapshot, whose outcomes are still null. Means are
-    null without rows, counts and sums 0.
+    ``is_churn`` says whether the next snapshot shows the customer churned. It is null
+    where that snapshot hasn't come yet or has no accepted row of the customer. Means
+    are null without rows, counts and sums 0.
     """
     taken = snapshots(wh)
     rows = wh.accepted("customer").select("import_batch_id", "customer_id", "status", "join_date")
@@ -102,23 +102,19 @@ def churn_panel(wh: Warehouse, with_open: bool = False) -> DataFrame:
     rows = rows.join(F.broadcast(taken), "import_batch_id")
     in_order = Window.partitionBy("customer_id").orderBy("number")
     rows = rows.withColumns({"next_number": F.lead("number").over(in_order), "next_status": F.lead("status").over(in_order)})
-    followed = F.col("next_number") == F.col("number") + 1
-    if with_open:
-        rows = rows.crossJoin(F.broadcast(taken.agg(F.max("number").alias("last_number"))))
-        followed = followed | (F.col("number") == F.col("last_number"))
-    base = rows.where((F.col("status") == "active") & followed).select(
+    base = rows.where(F.col("status") == "active").select(
         "number", "snapshot_date", "customer_id",
-        (F.col("next_status") == "churned").cast("int").alias("is_churn"),
+        F.when(F.col("next_number") == F.col("number") + 1, (F.col("next_status") == "churned").cast("int")).alias("is_churn"),
         F.datediff("snapshot_date", "join_date").alias("tenure_days"),
     )
     joined = base.join(snapshot_features(wh, taken), ["number", "customer_id"], "left")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("usage_days", "overdue_bills", "complaints", "touches")}
-    return joined.select("snapshot_date", "customer_id", "is_churn", *[counts.get(c, F.col(c)) for c in PANEL_FEATURES])
+    return joined.select("number", "snapshot_date", "customer_id", "is_churn", *[counts.get(c, F.col(c)) for c in PANEL_FEATURES])
 
 
 def point_in_time_churn_set(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per CRM snapshot each active customer's features as known then, and whether the next snapshot shows them churned."""
-    return churn_panel(Warehouse(spark, base_dir))
+    return churn_panel(Warehouse(spark, base_dir)).where("is_churn is not null").drop("number")
 
 
 # ---- reference SQL (DuckDB, tables registered as views under their names) ------------------------

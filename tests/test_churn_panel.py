@@ -33,8 +33,9 @@ def test_features_are_those_known_at_the_snapshot(spark, tmp_path):
     assert (first.usage_days, first.avg_daily_data_mb, first.tenure_days) == (2, 153.5, 82)
     assert (first.arpu, first.drop_rate_avg, first.overdue_bills, first.complaints, first.touches) == (None, None, 0, 0, 0)
     assert rows["2024-07-01", "1"].usage_days == 1 and rows["2024-07-01", "1"].avg_daily_data_mb == 500.0
-    last = churn_panel(Warehouse(spark, base), with_open=True).where("is_churn is null").collect()
-    assert [(str(r.snapshot_date), r.customer_id[-1]) for r in last] == [("2024-10-01", "4")]
+    # Outcomes that no snapshot shows are unknown.
+    last = churn_panel(Warehouse(spark, base)).where("is_churn is null").collect()
+    assert sorted((str(r.snapshot_date), r.customer_id[-1]) for r in last) == [("2024-04-01", "3"), ("2024-10-01", "4")]
 
 
 @pytest.mark.parametrize("known_until", ["2024-07-01T05:00:00", "2024-10-01T04:00:00"])

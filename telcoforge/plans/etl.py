@@ -13,6 +13,9 @@ the last finished step and a second run on the same input changes nothing:
 
 Each written table cuts the lineage of the next step, so a lost executor
 costs at most the step in progress.
+
+Each input has a build folder of its own. Readers see its tables all at once when
+the run has finished, and those of the run before until then.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from telcoforge.session import shared_dir
 from telcoforge.sources.contracts import CONTRACTS
 from telcoforge.sources.feeds import read_if_present, table_path
+from telcoforge.sources.versions import VersionedTables
 
 FEEDS = tuple(CONTRACTS)
 REPORT_SCHEMA = ("feed string, import_batch_id string, reason string, rows_total bigint, rows_accepted bigint, "
@@ -66,7 +70,8 @@ def _dim_time(spark: SparkSession) -> DataFrame:
 
 def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     fp = input_fingerprint(spark, base_dir, as_of, "etl-v1")
-    root = out_dir or f"{shared_dir(spark)}/telcoforge/warehouse/{fp}"
+    home = out_dir or f"{shared_dir(spark)}/telcoforge/warehouse"
+    root = f"{home}/builds/{fp}"
     step = Step(spark, root, fp)
     present = []
     for feed in FEEDS:
@@ -124,16 +129,42 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
             step.mark(f"fact_{feed}")
 
     # 4. semantic views over the written tables
-    if "customer" in present and "billing" in present and not step.done("semantic"):
+    views = {}
+    if "customer" in present and "billing" in present:
         dim = spark.read.parquet(f"{root}/dim_customer")
-        bills = spark.read.parquet(f"{root}/fact_billing")
+        bills = spark.read.schema(wh.fact("billing").schema).parquet(f"{root}/fact_billing")
         pk = spark.read.parquet(f"{root}/dim_package")
-        arpu_view(bills, dim, pk).write.mode("overwrite").parquet(f"{root}/semantic/kpi_arpu")
-        revenue_view(bills).write.mode("overwrite").parquet(f"{root}/semantic/kpi_revenue")
-        churn_rate_view(spark, dim).write.mode("overwrite").parquet(f"{root}/semantic/kpi_churn_rate")
-        step.mark("semantic")
-
-    # 5. run summary
+        views = {"kpi_arpu": arpu_view(bills, dim, pk), "kpi_revenue": revenue_view(bills), "kpi_churn_rate": churn_rate_view(spark, dim)}
+        if not step.done("semantic"):
+            for name, view in views.items():
+                view.write.mode("overwrite").parquet(f"{root}/semantic/{name}")
+            step.mark("semantic")
+
+    # 5. all tables become visible at once
+    finished: dict[str, tuple[str, DataFrame]] = {"dim_time": ("dim_time", _dim_time(spark))}
+    for feed in present:
+        classified = wh.classified(feed)
+        finished[f"classified_{feed}"] = f"_classified/{feed}", classified
+        finished[f"bronze_{feed}"] = f"bronze/{feed}", classified.select(*accepted_columns(CONTRACTS[feed]))
+        finished[f"quarantine_{feed}"] = f"quarantine/feed={feed}", quarantine(classified, feed).drop("feed")
+    if "customer" in present:
+        finished["dim_customer"] = "dim_customer", wh.dim_customer().withColumn("customer_key", F.xxhash64("customer_id"))
+        finished["dim_region"] = "dim_region", wh.dim_region()
+        for feed, dcol in date_cols.items():
+            if feed in present:
+                finished[f"fact_{feed}"] = f"fact_{feed}", wh.fact(feed).withColumn("month", month_start(F.col(dcol)))
+        if "billing" in present:
+            finished["dim_package"] = "dim_package", wh.dim_package()
+            finished |= {name: (f"semantic/{name}", view) for name, view in views.items()}
+    tables = VersionedTables(spark, home)
+    if {t["parts"]["all"][0] for t in tables.tables.values()} != {f"builds/{fp}/{folder}" for folder, _ in finished.values()}:
+        change = tables.change()
+        change.tables.clear()
+        for name, (folder, rows) in finished.items():
+            change.adopt(name, f"builds/{fp}/{folder}", rows.schema)
+        change.publish()
+
+    # 6. run summary
     rows = []
     for feed in FEEDS:
         if feed not in present:

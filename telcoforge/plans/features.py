@@ -20,7 +20,7 @@ from telcoforge.operators.quantiles import exact_percentiles, exact_percentiles_
 from telcoforge.operators.ranking import running_sums
 from telcoforge.plans.analytics import package_changes
 from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from telcoforge.sources.feeds import read_if_present
+from telcoforge.sources.versions import PART, TABLE, VersionedTables
 from telcoforge.session import run_dir
 
 DEFAULT_WINDOW_DAYS = 90
@@ -305,40 +305,39 @@ def drift(baseline: DataFrame, current: DataFrame, threshold: float = 0.2, floor
 
 def refresh_store(wh: Warehouse, store_dir: str, as_of, feature_version: str, retention_days: int = 90,
                   window_days: int = DEFAULT_WINDOW_DAYS, bill_months: int = DEFAULT_BILL_MONTHS) -> DataFrame:
-    """Write a new feature version, then retire versions past retention.
+    """Write a new feature version, drop versions past retention, and list those kept.
 
-    A version is written to its own folder and only then recorded in the
-    version manifest, so readers that resolve versions through the manifest
-    never see a half-written version. Retired versions are marked in the
-    manifest (readers skip them); their folders are left for the storage
-    lifecycle policy to reclaim.
+    The store has a table for each branch, ``customer_features`` and ``churn_features``
+    (with the signals of decline), each with a part for every feature version. New and
+    dropped versions show in all tables at once.
     """
     spark = wh.spark
-    features = customer_feature_rows(wh, as_of, window_days, bill_months, feature_version)
-    features.write.mode("overwrite").parquet(f"{store_dir}/customer_features/feature_version={feature_version}")
-    churn_feature_rows(wh, as_of, window_days, bill_months).write.mode("overwrite").parquet(
-        f"{store_dir}/churn_features/feature_version={feature_version}")
-    written = spark.read.parquet(f"{store_dir}/customer_features/feature_version={feature_version}").count()
-    manifest_path = f"{store_dir}/_versions"
-    new = spark.createDataFrame(
-        [(feature_version, as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of), written)],
-        "feature_version string, created_on date, customers bigint",
-    )
-    old = read_if_present(spark, manifest_path)
-    versions = new
-    if old is not None:
-        versions = old.where(F.col("feature_version") != feature_version).select("feature_version", "created_on", "customers").unionByName(new)
-    versions = versions.cache()
-    newest = versions.agg(F.max_by("feature_version", F.struct("created_on", "feature_version")).alias("_newest"))
-    keep = versions.crossJoin(newest).where(
-        (F.col("created_on") >= F.date_sub(as_date(as_of), retention_days)) | (F.col("feature_version") == F.col("_newest"))
-    ).select("feature_version", "created_on", "customers")
-    rows = keep.collect()  # the manifest holds one row per version
-    versions.unpersist()
-    result = spark.createDataFrame(rows, "feature_version string, created_on date, customers bigint")
-    result.write.mode("overwrite").parquet(f"{manifest_path}_next")
-    spark.read.parquet(f"{manifest_path}_next").write.mode("overwrite").parquet(manifest_path)
-    return spark.read.parquet(manifest_path)
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    stored = {
+        "usage_features": usage_branch(wh, as_of, window_days),
+        "billing_features": billing_branch(wh, as_of, bill_months),
+        "network_features": network_branch(wh, as_of, window_days),
+        "service_features": service_branch(wh, as_of, window_days),
+        "campaign_features": campaign_branch(wh, as_of, window_days),
+        "customer_features": customer_feature_rows(wh, as_of, window_days, bill_months, feature_version),
+        "churn_features": churn_feature_rows(wh, as_of, window_days, bill_months).join(decline_signals(wh, as_of), "customer_id", "left"),
+    }
+    tables = VersionedTables(spark, store_dir)
+    change, held = tables.change(), tables.read("versions")
+    for name, rows in stored.items():
+        change.write(rows.withColumns({TABLE: F.lit(name), PART: F.lit(feature_version)}), [name])
+    customers = change.read("customer_features", {feature_version}).count()
+    versions = {feature_version: (day, customers)}
+    if held is not None:  # one row for each version
+        versions = {r.feature_version: (r.created_on, r.customers) for r in held.collect()} | versions
+    newest = max(versions, key=lambda v: (versions[v][0], v))
+    retired = {v for v, (created, _) in versions.items() if created < day - dt.timedelta(retention_days) and v != newest}
+    for name in stored:
+        change.drop_parts(name, retired)
+    kept = [(v, *row) for v, row in sorted(versions.items()) if v not in retired]
+    change.write_table("versions", spark.createDataFrame(kept, "feature_version string, created_on date, customers bigint").coalesce(1))
+    change.publish()
+    return tables.read("versions")
 
 
 # ---- query entry points -------------------------------------------------------------------------
@@ -407,7 +406,7 @@ def feature_store_refresh(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     """Rebuild customer and churn features under a new version; list the versions kept."""
     store = store_dir or run_dir(spark, "feature_store")
     version = feature_version or f"v{as_of}"
-    return refresh_store(Warehouse(spark, base_dir, as_of), store, as_of, version)
+    return refresh_store(Warehouse(spark, base_dir, as_of, materialize=True), store, as_of, version)
 
 
 def decline_signals(wh: Warehouse, as_of) -> DataFrame:

@@ -41,6 +41,7 @@ from telcoforge.sources.contract_sql import accepted_sql
 from telcoforge.sources.contracts import ALL_CONTRACTS, FACT_FEEDS
 from telcoforge.session import shared_dir
 from telcoforge.sources.feeds import read_table
+from telcoforge.sources.versions import VersionedTables
 
 DEFAULT_AS_OF = dt.date(2025, 7, 1)
 
@@ -105,24 +106,24 @@ class Warehouse:
     """Lazily defined warehouse tables over one folder of delivered feeds."""
 
     def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date | str = DEFAULT_AS_OF,
-                 classified_dir: str | None = None, materialize: bool = False, warehouse_dir: str | None = None):
+                 classified_dir: str | None = None, materialize: bool = False, written: VersionedTables | None = None):
         self.spark = spark
         self.base_dir = base_dir
-        self.classified_dir = classified_dir or (f"{warehouse_dir}/_classified" if warehouse_dir else None)
+        self.classified_dir = classified_dir
         self.materialize = materialize
-        self.warehouse_dir = warehouse_dir
+        self.written = written
         self.as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
         self._memo: dict[tuple, DataFrame] = {}
 
     @classmethod
     def from_etl(cls, spark: SparkSession, warehouse_dir: str, as_of: dt.date | str = DEFAULT_AS_OF) -> "Warehouse":
-        """Tables written by the ETL run: jobs read dimensions and month-partitioned
-        facts instead of re-deriving them, and prune months through the partition
-        column."""
-        return cls(spark, "", as_of, warehouse_dir=warehouse_dir)
+        """Tables that the last finished ETL run wrote: jobs read dimensions and
+        month-partitioned facts instead of re-deriving them, and prune months through
+        the partition column. A run that finishes meanwhile doesn't change them."""
+        return cls(spark, "", as_of, written=VersionedTables(spark, warehouse_dir))
 
     def _written(self, name: str, columns: list[str]) -> DataFrame:
-        return self.spark.read.parquet(f"{self.warehouse_dir}/{name}").select(*columns)
+        return self.written.read(name).select(*columns)
 
     def _cached(self, key: tuple, build, shared: bool = False) -> DataFrame:
         """Build a table once per instance.
@@ -148,13 +149,15 @@ class Warehouse:
         With ``classified_dir`` the classification written by an earlier step
         of the same run is read back instead of being recomputed.
         """
+        if self.written:
+            return self._cached(("classified", feed), lambda: self.written.read(f"classified_{feed}"))
         if self.classified_dir:
             return self._cached(("classified", feed), lambda: self.spark.read.parquet(f"{self.classified_dir}/{feed}"))
         return self._cached(("classified", feed), lambda: classify(self.spark, self.base_dir, ALL_CONTRACTS[feed]))
 
     def accepted(self, feed: str, keep_order: bool = False) -> DataFrame:
         """Rows accepted by the feed's ingest rules, all deliveries."""
-        if self.classified_dir:
+        if self.classified_dir or self.written:
             return self._cached(
                 ("accepted", feed, keep_order),
                 lambda: accepted_rows(self.classified(feed), ALL_CONTRACTS[feed], keep_order),
@@ -178,7 +181,7 @@ class Warehouse:
 
     # ---- dimensions -----------------------------------------------------
     def dim_customer(self) -> DataFrame:
-        if self.warehouse_dir:
+        if self.written:
             return self._cached(("dim_customer",), lambda: self._written("dim_customer", DIM_CUSTOMER_COLUMNS))
 
         def build():
@@ -204,7 +207,7 @@ class Warehouse:
         return self._cached(("dim_region",), build)
 
     def dim_package(self) -> DataFrame:
-        if self.warehouse_dir:
+        if self.written:
             return self._cached(("dim_package",), lambda: self._written(
                 "dim_package", ["package_id", "package_name", "package_type", "monthly_price"]))
 
@@ -231,7 +234,7 @@ class Warehouse:
 
     # ---- facts ------------------------------------------------------------
     def fact(self, feed: str) -> DataFrame:
-        if self.warehouse_dir:
+        if self.written:
             return self._cached(("fact", feed), lambda: self._written(
                 f"fact_{feed}", [*FACT_COLUMNS[feed], "package_id", "region_name"]))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ class Change:
         # Rebalanced, a large part is written by many tasks and a small one by one.
         rows.hint("rebalance", TABLE, PART).write.partitionBy(TABLE, PART).parquet(f"{self.base.root}/{run}")
         schema = StructType([f for f in rows.schema.fields if f.name not in (TABLE, PART)]).jsonValue()
-        folders = {t: {n.partition("=")[2]: f"{run}/{TABLE}={t}/{n}" for n in self.base._names(f"{self.base.root}/{run}/{TABLE}={t}")} for t in tables}
+        folders = {t: {unquote(n.partition("=")[2]): f"{run}/{TABLE}={t}/{n}" for n in self.base._names(f"{self.base.root}/{run}/{TABLE}={t}")} for t in tables}
         written = {part for new in folders.values() for part in new}
         for table, new in folders.items():
             held = self.tables.get(table, {"parts": {}})["parts"]
@@ -109,6 +110,10 @@ class Change:
         self.tables[table] = {"schema": rows.schema.jsonValue(), "parts": {}}
         self.write(rows.withColumns({TABLE: F.lit(table), PART: F.lit("all")}), [table])
 
+    def adopt(self, table: str, folder: str, schema: StructType) -> None:
+        """Take a folder below the root, already written and never changed again, as the whole table."""
+        self.tables[table] = {"schema": schema.jsonValue(), "parts": {"all": [folder]}}
+
     def publish(self) -> None:
         """Make the change the newest version. Fails if another writer has published since this change began."""
         base, files = self.base, self.base._files

@@ -1,12 +1,11 @@
 """Laws of the load over the delivered tables: partitions, keys, idempotence, resume."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from telcoforge.plans.etl import run_etl
 from telcoforge.plans.warehouse import FACT_COLUMNS, Warehouse
 from telcoforge.sources.contracts import CONTRACTS, FACT_FEEDS
+from telcoforge.sources.versions import VersionedTables
 
 
 def test_accepted_and_rejected_partition_each_delivery(spark, data_dir):
@@ -33,12 +32,12 @@ def test_one_fact_row_per_feed_key_and_one_customer_row(spark, data_dir):
 def test_etl_twice_changes_nothing(spark, data_dir, tmp_path):
     out = str(tmp_path / "wh")
     first = sorted(run_etl(spark, f"{data_dir}/sf0.001", out).collect())
-    snapshot = {t: sorted(spark.read.parquet(f"{out}/{t}").collect()) for t in ("dim_customer", "fact_billing", "fact_usage")}
+    snapshot = {t: sorted(VersionedTables(spark, out).read(t).collect()) for t in ("dim_customer", "fact_billing", "fact_usage")}
     second = sorted(run_etl(spark, f"{data_dir}/sf0.001", out).collect())
     assert first == second
     for t, rows in snapshot.items():
-        assert sorted(spark.read.parquet(f"{out}/{t}").collect()) == rows
-    assert os.path.exists(f"{out}/_steps/semantic")
+        assert sorted(VersionedTables(spark, out).read(t).collect()) == rows
+    assert VersionedTables(spark, out).number == 1 and VersionedTables(spark, out).read("kpi_revenue").count() > 0
     by_feed = {r["feed"]: r for r in first}
     assert by_feed["usage"]["rows_total"] == by_feed["usage"]["rows_accepted"] + by_feed["usage"]["rows_rejected"]
 

@@ -10,6 +10,7 @@ from telcoforge.operators.validation import accepted_frame, classify_frame
 from telcoforge.plans.etl import run_etl
 from telcoforge.sources.contracts import CONTRACTS
 from telcoforge.sources.feeds import read_if_present, read_table
+from telcoforge.sources.versions import VersionedTables
 
 # Made-up bills.
 BILLS = (
@@ -40,7 +41,7 @@ def test_quarantine_of_a_repaired_delivery_goes(spark, tmp_path):
         spark.createDataFrame([bill(1, fee), bill(2)], BILLS).withColumn("customer_id", F.when(F.lit(fee > 0), F.col("customer_id"))
             .otherwise(F.when(F.col("monthly_fee") > 0, F.col("customer_id")))).write.parquet(str(tmp_path / name / "bills.parquet"))
         run_etl(spark, str(tmp_path / name), out)
-        rejected.append(spark.read.schema("reason string").parquet(f"{out}/quarantine/feed=billing").count())
+        rejected.append(VersionedTables(spark, out).read("quarantine_billing").count())
     assert rejected == [1, 0]
 
 

@@ -11,20 +11,18 @@ Live jobs (``start_*``) are Structured Streaming queries with checkpoints:
   ``dropDuplicatesWithinWatermark`` for dedup, ``window`` for tumbling and
   sliding totals, ``session_window`` for activity spells.
 
-The ``stream_*`` query functions return each stream's final result computed
-over the whole delivery history in batch (a backfill), delivery by delivery:
-before a delivery the watermark is the greatest usage date of earlier
-deliveries minus the allowed delay, and rows dated before it are late.
-Spark's engine is one trigger more lenient (it filters late rows with the
-previous trigger's watermark) and treats a row on the watermark as late; the
-backfills reproduce that rule too (``lag=1, inclusive=True``), which is how
-the live jobs are tested against them. Windows still open when a live stream
-stops are only in the backfill.
+Spark filters late rows with the previous trigger's watermark and treats a
+row on the watermark as late. ``streaming.deliveries`` has the streams whose
+watermark follows the deliveries instead. The backfills below compute a
+stream's final result in batch under either rule (``lag=1, inclusive=True``
+for Spark's), which is how the live jobs are tested. Windows still open when a
+live stream stops are only in the backfill.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 import pandas as pd
 
@@ -57,12 +55,15 @@ def _write_deliveries(df: DataFrame, path: str) -> None:
 
 
 def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: str, checkpoint: str | None = None,
-                      available_now: bool = True, max_files_per_trigger: int | None = None):
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      then: Callable[[DataFrame], None] | None = None):
     """Ingest a feed incrementally into bronze, quarantine and the load report.
 
     A delivery may arrive as several files over several triggers. Each trigger adds
     its rows to the landed ones, under its own number so that a repeated trigger replaces
     them, and then builds the deliveries that it touched anew from all their landed rows.
+    ``then`` gets the accepted rows of these deliveries, with their stored order, at the
+    end of each trigger; a repeated trigger calls it again.
     """
     contract = CONTRACTS[feed]
     sdf = feed_stream(spark, base_dir, contract, max_files_per_trigger).select(
@@ -83,6 +84,8 @@ def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: st
         q = quarantine(classified, feed)
         _write_deliveries(q, f"{out_dir}/quarantine/{feed}")
         _write_deliveries(load_report(classified, feed), f"{out_dir}/load_report/{feed}")
+        if then is not None:
+            then(classified.where(F.col("reason").isNull()).select(*accepted_columns(contract, keep_order=True)))
         classified.unpersist()
 
     writer = sdf.writeStream.foreachBatch(per_batch).option(
@@ -299,9 +302,16 @@ def delivery_watermarks(accepted: DataFrame, delay_days: int, lag: int = 0) -> D
     deliveries minus the delay. Spark's micro-batch engine filters late rows
     with the watermark of the previous trigger, which is ``lag=1``.
     """
-    per = accepted.groupBy("import_batch_id").agg(
-        F.max("imported_at").alias("_at"), F.max("usage_date").alias("_max_date")
-    )
+    return watermarks_of(delivery_days(accepted), delay_days, lag)
+
+
+def delivery_days(accepted: DataFrame) -> DataFrame:
+    """Per delivery, when it arrived and its greatest usage date."""
+    return accepted.groupBy("import_batch_id").agg(F.max("imported_at").alias("_at"), F.max("usage_date").alias("_max_date"))
+
+
+def watermarks_of(per: DataFrame, delay_days: int, lag: int = 0) -> DataFrame:
+    """``delivery_watermarks`` from what ``delivery_days`` gives."""
     # one row per delivery: a few hundred rows a year
     w = Window.orderBy("_at", "import_batch_id").rowsBetween(Window.unboundedPreceding, -1 - lag)
     return per.select("import_batch_id", F.date_sub(F.max("_max_date").over(w), delay_days).alias("_watermark"))
@@ -320,7 +330,11 @@ def on_time(accepted: DataFrame, delay_days: int, lag: int = 0, inclusive: bool
 
 
 def dedup_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, **rule) -> DataFrame:
-    rows = on_time(accepted, delay_days, **rule)
+    return first_arrivals(on_time(accepted, delay_days, **rule))
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """The row of each customer-day that arrived first."""
     values = ["voice_minutes", "sms_count", "data_usage_mb", "roaming_usage_mb", "peak_usage_mb",
               "international_minutes", "import_batch_id"]
     first = F.min_by(F.struct(*values), F.struct("imported_at", "import_batch_id", "_src_file", "_src_row"))
@@ -330,22 +344,30 @@ def dedup_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, **
 
 
 def daily_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, **rule) -> DataFrame:
-    rows = on_time(accepted, delay_days, **rule)
-    g = rows.groupBy("usage_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("data_usage_mb").alias("total_data_mb"),
-        F.sum("voice_minutes").alias("total_voice_min"),
-    )
+    return day_windows(day_totals(on_time(accepted, delay_days, **rule)))
+
+
+def day_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("usage_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("data_usage_mb").alias("total_data_mb"), F.sum("voice_minutes").alias("total_voice_min"))
+
+
+def day_windows(totals: DataFrame) -> DataFrame:
+    """One window for each day, from any number of partial totals of a day."""
+    g = totals.groupBy("usage_date").agg(*[F.sum(c).alias(c) for c in ("rows", "total_data_mb", "total_voice_min")])
     start = day_start(F.col("usage_date"))
     return g.select(start.alias("window_start"), (start + F.expr("INTERVAL 1 DAY")).alias("window_end"),
                     "rows", "total_data_mb", "total_voice_min")
 
 
 def sliding_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, size_days: int = 7, **rule) -> DataFrame:
-    daily = on_time(accepted, delay_days, **rule).groupBy("usage_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("data_usage_mb").alias("_mb")
-    )
+    return sliding_windows(day_totals(on_time(accepted, delay_days, **rule)), size_days)
+
+
+def sliding_windows(totals: DataFrame, size_days: int = 7) -> DataFrame:
+    """Windows of ``size_days`` days that slide by one, from partial totals of days."""
     # pre-aggregated per day, then each day is counted in the windows that contain it
-    spread = daily.select("_n", "_mb", F.explode(F.sequence(F.date_sub("usage_date", size_days - 1), F.col("usage_date"))).alias("_start"))
+    spread = totals.select(F.col("rows").alias("_n"), F.col("total_data_mb").alias("_mb"), F.explode(F.sequence(F.date_sub("usage_date", size_days - 1), F.col("usage_date"))).alias("_start"))
     g = spread.groupBy("_start").agg(F.sum("_n").alias("rows"), F.sum("_mb").alias("total_data_mb"))
     start = day_start(F.col("_start"))
     return g.select(start.alias("window_start"), (start + F.expr(f"INTERVAL {size_days} DAYS")).alias("window_end"),
@@ -353,7 +375,12 @@ def sliding_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS,
 
 
 def spells_backfill(accepted: DataFrame, delay_days: int = DEFAULT_DELAY_DAYS, gap_days: int = DEFAULT_GAP_DAYS, **rule) -> DataFrame:
-    days = on_time(accepted, delay_days, **rule).groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("_n"))
+    return spells(on_time(accepted, delay_days, **rule), gap_days)
+
+
+def spells(rows: DataFrame, gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
+    """Each customer's runs of usage days without a gap of ``gap_days`` days or more."""
+    days = rows.groupBy("customer_id", "usage_date").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("customer_id").orderBy("usage_date")
     starts = F.coalesce(F.datediff("usage_date", F.lag("usage_date").over(w)) >= gap_days, F.lit(True))
     s = days.withColumn("_spell", F.sum(starts.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
@@ -417,35 +444,6 @@ def stream_customer_state(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/state/epoch={max(epochs)}").select(*[c for c in STATE_COLUMNS if c != "imported_at"])
 
 
-def stream_enriched_usage(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted usage rows with the customer's region and package (null when unknown)."""
-    wh = Warehouse(spark, base_dir)
-    dim = wh.dim_customer().select("customer_id", "region_name", "package_id")
-    return wh.accepted("usage").select("customer_id", "usage_date", "data_usage_mb", "import_batch_id").join(
-        dim, "customer_id", "left")
-
-
-def stream_dedup_usage(spark: SparkSession, base_dir: str, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
-    """First arrival of each customer-day among rows that are not late."""
-    return dedup_backfill(_accepted_usage(spark, base_dir), delay_days)
-
-
-def stream_daily_usage_windows(spark: SparkSession, base_dir: str, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
-    """Rows, data and voice per one-day event-time window, late rows ignored."""
-    return daily_backfill(_accepted_usage(spark, base_dir), delay_days)
-
-
-def stream_sliding_usage(spark: SparkSession, base_dir: str, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
-    """Seven-day data usage totals sliding by one day, late rows ignored."""
-    return sliding_backfill(_accepted_usage(spark, base_dir), delay_days)
-
-
-def stream_activity_spells(spark: SparkSession, base_dir: str, delay_days: int = DEFAULT_DELAY_DAYS,
-                           gap_days: int = DEFAULT_GAP_DAYS) -> DataFrame:
-    """Each customer's usage days grouped into spells split by gaps of ``gap_days`` or more."""
-    return spells_backfill(_accepted_usage(spark, base_dir), delay_days, gap_days)
-
-
 def stream_inactivity_alerts(spark: SparkSession, base_dir: str, idle_days: int = DEFAULT_IDLE_DAYS) -> DataFrame:
     """An alert when a customer has no usage for more than ``idle_days`` after a usage day."""
     return inactivity_alerts(_accepted_usage(spark, base_dir), idle_days)

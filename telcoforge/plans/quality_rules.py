@@ -5,13 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import (
+    AnalysisException,
+    ArithmeticException,
+    ArrayIndexOutOfBoundsException,
+    DateTimeException,
+    NumberFormatException,
+    ParseException,
+    SparkRuntimeException,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcoforge.functions.columns import ratio
+from telcoforge.session import shared_dir
 from telcoforge.sources.feeds import read_feed
 
+#: What a condition can raise on some value of a row.
+VALUE_ERRORS = (ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException, NumberFormatException, SparkRuntimeException)
+
 FEEDS = ("customer", "usage", "billing", "network", "service", "campaign")
 DEFAULT_RULES = (
     *(("id_pattern", feed, "length(customer_id) = 13 and customer_id rlike '^CUST-[0-9]{8}'") for feed in FEEDS),
@@ -50,9 +62,22 @@ def failures(rows: DataFrame, feed: str, rules: Iterable[tuple[str, str]]) -> Da
         ratio(known - F.col("failed"), known).alias("pass_rate")).unionByName(out)
 
 
+def counted(rows: DataFrame, feed: str, rules: Iterable[tuple[str, str]]) -> DataFrame:
+    """``failures``, counted at once. If a condition fails on some value, such as a division by zero, each rule is
+    counted by itself, and only that one has no figures."""
+    rules = list(rules)
+    shared_dir(rows.sparkSession)  # where checkpoints go
+    try:
+        return failures(rows, feed, rules).checkpoint()
+    except VALUE_ERRORS:
+        if len(rules) == 1:  # as if it were no boolean expression
+            return failures(rows, feed, [(rules[0][0], "null")])
+        return reduce(DataFrame.unionByName, [counted(rows, feed, [rule]) for rule in rules])
+
+
 def custom_quality_rules(spark: SparkSession, base_dir: str, rules: Iterable[tuple[str, str, str]] = DEFAULT_RULES) -> DataFrame:
     """Failures of user-supplied rules (rule, feed, condition) over all delivered rows, per delivery."""
     rules = list(rules)
     feeds = dict.fromkeys(feed for _, feed, _ in rules)
-    parts = [failures(read_feed(spark, base_dir, feed), feed, [(r, c) for r, f, c in rules if f == feed]) for feed in feeds]
+    parts = [counted(read_feed(spark, base_dir, feed), feed, [(r, c) for r, f, c in rules if f == feed]) for feed in feeds]
     return reduce(DataFrame.unionByName, parts)

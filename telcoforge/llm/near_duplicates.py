@@ -8,9 +8,9 @@ whose few shingles make the estimate less sure.
 
 Documents with the same set are one node. In each bucket of a band all nodes are compared
 with the one that shares most buckets with others, which joins even a very large group of
-copies by as many comparisons as it has members. Then the nodes that still lie outside a bucket's largest
-component are compared with every node of another component there, so that no link between
-components is left out.
+copies by as many comparisons as it has members. Links between components that remain are
+found by what sets their documents apart from that common node: linked documents share some of
+their rarest differences from it, so that no link is left out and no bucket is compared in full.
 """
 
 from __future__ import annotations
@@ -124,43 +124,67 @@ def may_be_alike(low_a: Column, n_a: Column, low_b: Column, n_b: Column) -> Colu
     return (100 * fewer >= LEAST_PERCENT * more) & ((fewer <= SMALL_SET) | (estimated_likeness(low_a, low_b) >= LEAST_ESTIMATE))
 
 
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", "text")
+    first, second = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+
+
+def _sets_of_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray, np.ndarray]]:
+    """For a few pairs at a time: the pairs, the sizes of both sets, and every shingle of either with its pair's row."""
+    for batch in batches:
+        size, at = max(1, int(len(batch) * (2 << 20) / max(1, batch.nbytes))), 0
+        while at < len(batch):
+            rows = batch.slice(at, size)
+            at += size
+            keys, row = [], []
+            for name in ("text_a", "text_b"):
+                before = 0
+                for block in blocks([rows.select([name])], name, 1 << 62):
+                    own, first, new = shingles(block)
+                    keys.append(own[new])
+                    row.append(np.repeat(np.arange(before, before + len(block)), np.diff(first))[new])
+                    before += len(block)
+            yield rows, [np.bincount(r, minlength=len(rows)) for r in row], np.concatenate(row), np.concatenate(keys)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of doc_ids whose full shingle sets are alike enough."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, at = max(1, int(len(batch) * (2 << 20) / max(1, batch.nbytes))), 0
-            while at < len(batch):
-                rows = batch.slice(at, size)
-                at += size
-                keys, row = [], []
-                for name in ("text_a", "text_b"):
-                    before = 0
-                    for block in blocks([rows.select([name])], name, 1 << 62):
-                        own, first, new = shingles(block)
-                        keys.append(own[new])
-                        row.append(np.repeat(np.arange(before, before + len(block)), np.diff(first))[new])
-                        before += len(block)
-                sizes = [np.bincount(r, minlength=len(rows)) for r in row]
-                row, keys = np.concatenate(row), np.concatenate(keys)
-                salted = np.sort(keys ^ mix(row.astype(np.uint64) + np.uint64(1)))
-                order = np.argsort(keys ^ mix(row.astype(np.uint64) + np.uint64(1)))
-                shared = np.bincount(row[order[1:][np.diff(salted) == 0]], minlength=len(rows))
-                yield rows.select(["a", "b"]).filter(pa.array(100 * shared >= LEAST_PERCENT * (sizes[0] + sizes[1] - shared)))
+        for rows, sizes, row, keys in _sets_of_pairs(batches):
+            salted = keys ^ mix(row.astype(np.uint64) + np.uint64(1))
+            order = np.argsort(salted)
+            shared = np.bincount(row[order[1:][np.diff(salted[order]) == 0]], minlength=len(rows))
+            yield rows.select(["a", "b"]).filter(pa.array(100 * shared >= LEAST_PERCENT * (sizes[0] + sizes[1] - shared)))
+
+    return _with_texts(pairs, docs).mapInArrow(compare, "a bigint, b bigint")
 
-    texts = docs.select("doc_id", "text")
-    first, second = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
+def differences(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each pair (a, b) of doc_ids the sizes of both sets and the shingles that only one of them has."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, sizes, row, keys in _sets_of_pairs(batches):
+            order = np.lexsort((keys, row))
+            row, keys = row[order], keys[order]
+            same = (np.diff(keys) == 0) & (np.diff(row) == 0)
+            alone = ~(np.concatenate([[False], same]) | np.concatenate([same, [False]]))[: len(keys)]
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row[alone], minlength=len(rows)))])
+            apart = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(keys[alone].view(np.int64)))
+            columns = [rows.column("a"), rows.column("b"), pa.array(sizes[0]), pa.array(sizes[1]), apart]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "n_a", "n_b", "apart"])
 
-def _hub_pairs(nodes: DataFrame, shared: DataFrame) -> DataFrame:
-    """Each node with the node that shares most buckets, for every bucket that it shares."""
+    return _with_texts(pairs, docs).mapInArrow(compare, "a bigint, b bigint, n_a bigint, n_b bigint, apart array<bigint>")
+
+
+def _hubs(shared: DataFrame) -> DataFrame:
+    """Each node a with the hub b of every bucket that it shares: the node there that shares most buckets."""
     sizes = shared.groupBy("bucket").agg(F.count("*").alias("size"))
     reach = shared.join(sizes, "bucket").groupBy("a").agg(F.sum("size").alias("reach"))
     known = shared.join(reach, "a")
     hubs = known.groupBy("bucket").agg(F.max_by("a", F.struct("reach", -F.col("a"))).alias("b"))
-    pairs = shared.join(hubs, "bucket").where("a <> b").select("a", "b").distinct()
-    return _estimated(pairs, nodes)
+    return shared.join(hubs, "bucket").where("a <> b").select("a", "b").distinct()
 
 
 def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -169,17 +193,46 @@ def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(alike).select("a", "b")
 
 
-def _pairs_between(nodes: DataFrame, shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket but not a component."""
+def _pairs_around_hubs(docs: DataFrame, to_hub: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of nodes around one hub that may be linked but do not share a component yet.
+
+    Let d be the number of shingles in which a set of n shingles differs from its hub of h.
+    Linked sets differ from each other in at most (n + n') / 7 shingles, so they have at least
+    (s + s') / 2 of their differences from the hub in common, where s = d - n / 7. Of any
+    ordering of its differences, each set needs only so many of the first that fewer than
+    these are left; the rarest come first, which few other sets have.
+
+    A set is linked with its hub if s <= h / 7. Two such sets share the hub's component, so at
+    least one of a pair lies outside. Numbers are kept whole by counting in sevenths.
+    """
     label = F.coalesce("component", "a").alias("label")
-    members = shared.join(labels.withColumnRenamed("node", "a"), "a", "left").select("bucket", "a", label)
-    counts = members.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    mixed = counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    members = written(members.join(mixed, "bucket").join(nodes.select(F.col("node").alias("a"), "low", "n_shingles"), "a"), "mixed_buckets")
-    rest = members.where("label <> main").select("bucket", F.col("a").alias("b"), F.col("label").alias("label_b"), F.col("low").alias("low_b"), F.col("n_shingles").alias("n_b"))
-    apart = (F.col("label") != F.col("label_b")) & ((F.col("label") == F.col("main")) | (F.col("a") < F.col("b")))
-    alike = may_be_alike(F.col("low"), F.col("n_shingles"), F.col("low_b"), F.col("n_b"))
-    return members.join(rest, "bucket").where(apart & alike).select("a", "b").distinct()
+    members = to_hub.join(labels.withColumnRenamed("node", "a"), "a", "left").select("a", "b", label)
+    mixed = members.groupBy("b").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("b")
+    members = written(members.join(mixed, "b"), "mixed_hubs")
+    apart = written(differences(members.select("a", "b"), docs), "differences")
+    single = apart.select("a", "b", F.explode("apart").alias("shingle"))
+    common = single.groupBy("b", "shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Differences that no other set has come first and find nothing, so only their number is needed.
+    ordered = single.join(common, ["b", "shingle"]).groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("found"))
+    sets = apart.select("a", "b", "n_a", F.expr("7 * size(apart) - n_a").alias("s"), F.col("n_b").alias("h"))
+    placed = (
+        sets.join(ordered, ["a", "b"])
+        .join(members, ["a", "b"])
+        .select("*", F.posexplode("found").alias("place", "one"))
+        .select("b", "a", "label", "n_a", "s", "h", F.expr("size(found) - place").alias("left"), "one.shingle", (F.col("s") > F.col("h")).alias("outside"))
+    )
+    # `left` counts the differences from this one on; a look-up needs those with at least as many left as must be shared.
+    placed = written(placed, "placed_differences")
+    first = placed.where("not outside and 14 * left >= s + h or outside and 7 * left >= s").withColumnRenamed("outside", "kind")
+    kinds = F.expr("filter(array(if(14 * left >= s + h, true, null), if(8 * left >= s - h, false, null)), x -> x is not null)")
+    second = placed.where("outside").select(
+        "b", "shingle", F.explode(kinds).alias("kind"), *(F.col(c).alias(f"{c}_2") for c in ("a", "label", "n_a", "s", "left"))
+    )
+    able = F.expr(
+        f"""label <> label_2 and (not kind or s < s_2 or s = s_2 and a < a_2)
+        and 14 * least(left, left_2) >= s + s_2 and 100 * least(n_a, n_a_2) >= {LEAST_PERCENT} * greatest(n_a, n_a_2)"""
+    )
+    return first.join(second, ["b", "shingle", "kind"]).where(able).select("a", F.col("a_2").alias("b")).distinct()
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
@@ -196,9 +249,10 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     buckets = nodes.select(F.explode("bands").alias("bucket"), F.col("node").alias("a"))
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     shared = written(buckets.join(crowded, "bucket"), "shared_buckets")
-    links = written(confirmed(_hub_pairs(nodes, shared), docs), "links")
+    to_hub = written(_hubs(shared), "hubs")
+    links = written(confirmed(_estimated(to_hub, nodes), docs), "links")
     labels = components(links)
-    more = written(confirmed(_pairs_between(nodes, shared, labels), docs), "links")
+    more = written(confirmed(_estimated(_pairs_around_hubs(docs, to_hub, labels), nodes), docs), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
     of_set = nodes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))

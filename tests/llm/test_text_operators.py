@@ -235,3 +235,26 @@ def test_a_long_document_costs_its_source_no_tokens(spark):
     assert mixed.columns == docs.columns and mixed.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] == used
     cut = spark.createDataFrame([("  a b\n\nc  d ",)], "t string").select(*[mixing.first_words(F.col("t"), F.lit(n)) for n in (1, 3, 4)]).first()
     assert tuple(cut) == ("  a", "  a b\n\nc", "  a b\n\nc  d")
+
+
+def test_near_duplicates_equal_brute_force_where_copies_lie_around_the_limit(spark):
+    random = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(90)]
+    texts = [base]
+    for i in range(260):
+        # Most copies start from the base and some from an earlier copy; 2 to 7 changed words lie on both sides of 75 %.
+        words = list(texts[0] if i % 4 else texts[random.integers(len(texts))])
+        for at in random.choice(len(words), random.integers(2, 8), replace=False):
+            words[at] = f"v{random.integers(400)}"
+        texts.append(words)
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 20 < len(set(root)) < 200
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = near_duplicates.duplicate_components(rows.repartition(4)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))

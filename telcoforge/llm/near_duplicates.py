@@ -193,7 +193,7 @@ def _estimated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(alike).select("a", "b")
 
 
-def _pairs_around_hubs(docs: DataFrame, to_hub: DataFrame, labels: DataFrame) -> DataFrame:
+def pairs_around_hubs(docs: DataFrame, to_hub: DataFrame, labels: DataFrame) -> DataFrame:
     """Pairs of nodes around one hub that may be linked but do not share a component yet.
 
     Let d be the number of shingles in which a set of n shingles differs from its hub of h.
@@ -252,7 +252,7 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     to_hub = written(_hubs(shared), "hubs")
     links = written(confirmed(_estimated(to_hub, nodes), docs), "links")
     labels = components(links)
-    more = written(confirmed(_estimated(_pairs_around_hubs(docs, to_hub, labels), nodes), docs), "links")
+    more = written(confirmed(_estimated(pairs_around_hubs(docs, to_hub, labels), nodes), docs), "links")
     if not more.isEmpty():
         labels = components(links.union(more))
     of_set = nodes.join(labels, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component"))

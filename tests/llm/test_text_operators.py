@@ -258,3 +258,11 @@ def test_near_duplicates_equal_brute_force_where_copies_lie_around_the_limit(spa
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
     found = near_duplicates.duplicate_components(rows.repartition(4)).collect()
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+    # All sets around the base: what the base doesn't join must come from the differences from it.
+    alike = [[100 * len(x & y) >= 75 * len(x | y) for y in sets] for x in sets]
+    label = [0 if alike[0][i] else i for i in range(len(sets))]
+    around = spark.createDataFrame([(i, 0) for i in range(1, len(sets))], "a bigint, b bigint")
+    labels = spark.createDataFrame([(i, 0) for i in range(len(sets)) if label[i] == 0], "node bigint, component bigint")
+    pairs = {tuple(sorted(p)) for p in near_duplicates.pairs_around_hubs(rows, around, labels).collect()}
+    want = {(a, b) for b in range(1, len(sets)) for a in range(1, b) if alike[a][b] and label[a] != label[b]}
+    assert len(want) > 10 and want <= pairs and len(pairs) < 3 * len(want)

@@ -104,6 +104,16 @@ def test_scores_follow_the_counts_and_sum_to_one(docs):
     assert abs(sum(10 ** tree.score(keys)) - 1) < 1e-5
 
 
+def test_unknown_spellings_do_not_sink_a_score(spark):
+    held = [i for i in range(60) if zlib.crc32(str(i).encode()) % 7 == 2]
+    # Made-up words that no other text has.
+    rows = [(i, " ".join(f"{(i + 7) * k**5:x}zq{k}" for k in range(1, 40)) if i in held else SENTENCE * 3) for i in range(60)]
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in found if r.held_out} == set(held) and len(held) > 2
+    assert all(math.isfinite(r.score) and r.score >= r.base_score - 0.302 for r in found)
+    assert all(r.score > r.base_score / 2 for r in found if not r.held_out)
+
+
 def test_benchmark_windows_are_found_and_cut(spark, docs, none):
     items = spark.createDataFrame([(1, SENTENCE), (2, "two, WORDS"), (3, None), (4, "?"), (5, "no such passage in any of the texts above at all")], "item_id int, text string")
     found = {r.doc_id: r for r in decontamination.leaked_passages(docs, items).where("doc_id <> 3").collect()}

@@ -48,9 +48,14 @@ DAY = 86_400
 
 # ---- live jobs ------------------------------------------------------------------------------------------
 
+def _by_delivery(df: DataFrame) -> DataFrame:
+    """Rows dealt so that one task writes a delivery, or a few tasks a large one; else each task writes a file for every delivery."""
+    return df.hint("rebalance", "import_batch_id")
+
+
 def _write_deliveries(df: DataFrame, path: str) -> None:
     """Replace the deliveries present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_delivery(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("import_batch_id").parquet(path))
 
 
@@ -72,7 +77,7 @@ def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: st
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         landing = f"{out_dir}/landed/{feed}"
-        (batch.withColumn("_epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_by_delivery(batch).withColumn("_epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("import_batch_id", "_epoch").parquet(landing))
         schema = T.StructType([*batch.schema.fields, T.StructField("_epoch", T.LongType())])
         landed = spark.read.schema(schema).parquet(landing)

@@ -78,3 +78,14 @@ def test_a_delivery_in_several_files_and_triggers_is_kept_whole(spark, tmp_path)
     start_feed_ingest(spark, str(tmp_path), "usage", out, max_files_per_trigger=1).awaitTermination()
     assert sorted(r.customer_id for r in spark.read.parquet(f"{out}/bronze/usage").collect()) == sorted(r[0] for r in rows)
     assert spark.read.parquet(f"{out}/quarantine/usage").count() == 3
+
+
+def test_a_delivery_is_written_by_one_task(spark, tmp_path):
+    usage = ("customer_id string, usage_date date, voice_minutes double, sms_count int, data_usage_mb double, roaming_usage_mb double, "
+             "peak_usage_mb double, international_minutes double, source_filename string, import_batch_id string, imported_at timestamp")
+    for part in range(4):
+        rows = [(f"C{part}{n}", dt.date(2025, 1, 1), 1.0, 1, float(n), 0.0, 0.0, 0.0, "u.csv", f"b{n % 5}", dt.datetime(2025, 1, 2)) for n in range(20)]
+        spark.createDataFrame(rows, usage).coalesce(1).write.mode("append").parquet(str(tmp_path / "usage_daily.parquet"))
+    start_feed_ingest(spark, str(tmp_path), "usage", str(tmp_path / "out")).awaitTermination()
+    for table in ("landed", "bronze"):
+        assert len(list((tmp_path / "out" / table / "usage").rglob("*.parquet"))) == 5

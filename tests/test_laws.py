@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from telcoforge.plans.analytics import missing_bill_months
 from telcoforge.plans.etl import run_etl
 from telcoforge.plans.warehouse import FACT_COLUMNS, Warehouse
 from telcoforge.sources.contracts import CONTRACTS, FACT_FEEDS
@@ -63,3 +64,8 @@ def test_quarantine_and_accepted_partition_the_input(spark, data_dir):
     for feed, contract in CONTRACTS.items():
         total = read_table(spark, base, contract.table).count()
         assert wh.accepted(feed).count() + rejected.get(feed, 0) == total, feed
+
+
+def test_bills_are_not_sent_to_every_task(spark, data_dir):
+    plan = missing_bill_months(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().sparkPlan().toString()
+    assert [line.split("Join")[0].split()[-1] for line in plan.splitlines() if "LeftAnti" in line] == ["SortMerge"]

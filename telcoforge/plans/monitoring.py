@@ -203,11 +203,13 @@ def duplicate_keys(accepted: DataFrame, feed: str) -> DataFrame:
     contract = CONTRACTS[feed]
     values = [c for c in contract.names if c not in contract.key]
     extra = {"service": "complaint_type", "campaign": "campaign_id"}.get(feed)
-    g = accepted.groupBy(*contract.key).agg(
+    # Most keys occur once: only the others are dealt again for the distinct counts.
+    repeated = accepted.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*contract.key))).where(F.col("_n") > 1)
+    g = repeated.groupBy(*contract.key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("import_batch_id").alias("deliveries"),
         F.countDistinct(F.struct(*values)).alias("variants"),
-    ).where(F.col("rows") > 1)
+    )
     return g.select(
         F.lit(feed).alias("feed"), "customer_id", F.col(contract.date_column).alias("key_date"),
         (F.col(extra) if extra else F.lit(None).cast("string")).alias("key_extra"),

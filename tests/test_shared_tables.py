@@ -3,6 +3,7 @@
 import pytest
 
 from feed_rows import crm, delivery, usage, write_feeds
+from telcoforge.plans.analytics import usage_by_grain
 from telcoforge.plans.monitoring import duplicate_keys
 from telcoforge.plans.warehouse import Warehouse
 
@@ -34,3 +35,10 @@ def test_only_repeated_keys_are_dealt_for_distinct_counts(spark, feeds):
     found = duplicate_keys(Warehouse(spark, feeds).accepted("usage"), "usage")
     assert [(r.customer_id[-1], r.rows, r.deliveries, r.variants) for r in found.collect()] == [("1", 2, 2, 2)]
     assert "_n" in plan(found).split("Expand")[-1]
+
+
+def test_active_customers_by_grain(spark, feeds):
+    found = usage_by_grain(Warehouse(spark, feeds).fact("usage"))
+    got = {(r.grain, str(r.period_start)): (r.total_data_mb, r.active_customers) for r in found.collect()}
+    assert got == {("day", "2025-01-01"): (8.0, 2), ("day", "2025-01-02"): (2.0, 1), ("week", "2024-12-30"): (10.0, 2), ("month", "2025-01-01"): (10.0, 2)}
+    assert "Expand" not in plan(found) and "distinct" not in plan(found)

@@ -4,8 +4,9 @@ import pytest
 
 from feed_rows import crm, delivery, usage, write_feeds
 from telcoforge.plans.analytics import usage_by_grain
+from telcoforge.plans.ml import feature_matrix
 from telcoforge.plans.monitoring import duplicate_keys
-from telcoforge.plans.warehouse import Warehouse
+from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
 
 ONE, TWO = delivery(1, "2025-01-03"), delivery(2, "2025-01-04")
 
@@ -42,3 +43,11 @@ def test_active_customers_by_grain(spark, feeds):
     got = {(r.grain, str(r.period_start)): (r.total_data_mb, r.active_customers) for r in found.collect()}
     assert got == {("day", "2025-01-01"): (8.0, 2), ("day", "2025-01-02"): (2.0, 1), ("week", "2024-12-30"): (10.0, 2), ("month", "2025-01-01"): (10.0, 2)}
     assert "Expand" not in plan(found) and "distinct" not in plan(found)
+
+
+def test_composite_jobs_read_written_tables(spark, feeds):
+    wh = Warehouse(spark, feeds, materialize=True)
+    features = feature_matrix(wh, DEFAULT_AS_OF)
+    assert feature_matrix(wh, DEFAULT_AS_OF) is features
+    assert not any(feeds in file for file in [*features.inputFiles(), *wh.fact("usage").inputFiles()])
+    assert wh.fact("usage").count() == 3 and wh.fact("usage").inputFiles()

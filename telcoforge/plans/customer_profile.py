@@ -15,7 +15,6 @@ from telcoforge.functions.columns import as_date, risk_level
 from telcoforge.plans.customer import timeline, usage_summary
 from telcoforge.plans.ml import DEFAULT_SEED, MODEL_FEATURES, feature_matrix, promoted_model
 from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from telcoforge.session import run_dir
 from telcoforge.sources.feeds import read_table
 
 COMPLAINT_DAYS = 90
@@ -97,9 +96,7 @@ def customer_sections(wh: Warehouse, catalog: DataFrame, scores: DataFrame) -> D
 
 def complete_customer_view(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Profile, package, billing, usage, network, service, churn prediction and whole timeline of every customer."""
-    wh = Warehouse(spark, base_dir, as_of)
+    wh = Warehouse(spark, base_dir, as_of, materialize=True)
     model, _, _ = promoted_model(wh, seed, as_of)
-    path = run_dir(spark, "customer_features")
-    feature_matrix(wh, as_of).write.parquet(path)
-    scores = scores_with_factors(model, spark.read.parquet(path), MODEL_FEATURES)
+    scores = scores_with_factors(model, feature_matrix(wh, as_of), MODEL_FEATURES)
     return customer_sections(wh, read_table(spark, base_dir, "package_catalog"), scores)

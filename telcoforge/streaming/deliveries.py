@@ -36,7 +36,7 @@ from telcoforge.streaming.usage import (
 def _put(change: Change, table: str, rows: DataFrame) -> None:
     """Add rows under the number of the version that the change will make."""
     load = change.base.number + 1
-    change.write(rows.withColumns({"load": F.lit(load), TABLE: F.lit(table), PART: F.lit(f"load-{load}")}), [table], append=True)
+    change.write(rows.withColumns({"load": F.lit(load), TABLE: F.lit(table), PART: F.lit(f"load-{load}")}), [table], append=True, rebalance=False)
 
 
 def start_usage_shares(spark: SparkSession, base_dir: str, out_dir: str, delay_days: int = DEFAULT_DELAY_DAYS, **options):

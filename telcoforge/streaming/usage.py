@@ -31,11 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telcoforge.functions.columns import day_start
-from telcoforge.operators.validation import accepted_columns, classify_typed
+from telcoforge.operators.validation import accepted_columns, classify_typed, rejection_reason
 from telcoforge.plans.monitoring import load_report, quarantine
 from telcoforge.plans.warehouse import Warehouse
 from telcoforge.session import run_dir
-from telcoforge.sources.contracts import CONTRACTS, LINEAGE_COLUMNS
+from telcoforge.sources.contracts import CONTRACTS, LINEAGE_COLUMNS, FeedContract
+from telcoforge.sources.feeds import ORDER_COLUMNS
 from telcoforge.streaming.source import event_time, feed_stream
 
 USAGE = CONTRACTS["usage"]
@@ -48,15 +49,13 @@ DAY = 86_400
 
 # ---- live jobs ------------------------------------------------------------------------------------------
 
-def _by_delivery(df: DataFrame) -> DataFrame:
-    """Rows dealt so that one task writes a delivery, or a few tasks a large one; else each task writes a file for every delivery."""
-    return df.hint("rebalance", "import_batch_id")
+#: Rows of a delivery that one task takes; a larger delivery is dealt to more tasks by its keys.
+_TASK_ROWS = 4_000_000
 
 
 def _write_deliveries(df: DataFrame, path: str) -> None:
-    """Replace the deliveries present in ``df`` (dynamic partition overwrite)."""
-    (_by_delivery(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("import_batch_id").parquet(path))
+    """Replace the deliveries present in ``df`` (dynamic partition overwrite). Each should lie in few tasks: every task writes a file for each of its own."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_batch_id").parquet(path)
 
 
 def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: str, checkpoint: str | None = None,
@@ -64,11 +63,12 @@ def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: st
                       then: Callable[[DataFrame], None] | None = None):
     """Ingest a feed incrementally into bronze, quarantine and the load report.
 
-    A delivery may arrive as several files over several triggers. Each trigger adds
-    its rows to the landed ones, under its own number so that a repeated trigger replaces
-    them, and then builds the deliveries that it touched anew from all their landed rows.
-    ``then`` gets the accepted rows of these deliveries, with their stored order, at the
-    end of each trigger; a repeated trigger calls it again.
+    A delivery may arrive as several files over several triggers. Each trigger classifies
+    its rows and adds them to the landed ones, under its own number so that a repeated
+    trigger replaces them. Bronze, quarantine and report of the deliveries that it touched
+    are built anew from their landed rows; only those with rows of other triggers are
+    classified again. ``then`` gets the accepted rows of these deliveries, with their
+    stored order, at the end of each trigger; a repeated trigger calls it again.
     """
     contract = CONTRACTS[feed]
     sdf = feed_stream(spark, base_dir, contract, max_files_per_trigger).select(
@@ -77,21 +77,27 @@ def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: st
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         landing = f"{out_dir}/landed/{feed}"
-        (_by_delivery(batch).withColumn("_epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        sizes = delivery_sizes(batch)
+        new = classify_deliveries(typed_columns(batch, contract), contract, sizes)
+        (new.withColumn("_epoch", F.lit(epoch).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("import_batch_id", "_epoch").parquet(landing))
-        schema = T.StructType([*batch.schema.fields, T.StructField("_epoch", T.LongType())])
-        landed = spark.read.schema(schema).parquet(landing)
-        touched = landed.where(F.col("_epoch") == epoch).select("import_batch_id").distinct()
-        raw = landed.join(touched, "import_batch_id", "left_semi").drop("_epoch")
-        classified = classify_frame_from(raw, raw.drop("_src_file", "_src_row"), contract).persist()
-        _write_deliveries(classified.where(F.col("reason").isNull()).select(*accepted_columns(contract)),
-                          f"{out_dir}/bronze/{feed}")
-        q = quarantine(classified, feed)
-        _write_deliveries(q, f"{out_dir}/quarantine/{feed}")
-        _write_deliveries(load_report(classified, feed), f"{out_dir}/load_report/{feed}")
+        landed = spark.read.schema(T.StructType([*new.schema.fields, T.StructField("_epoch", T.LongType())])).parquet(landing)
+        # The filters on deliveries leave out the folders of all others.
+        landed = landed.where(F.col("import_batch_id").isin(list(sizes)))
+        pieces = [r[0] for r in landed.where(F.col("_epoch") != epoch).select("import_batch_id").distinct().collect()]
+        classified = landed.drop("_epoch")
+        if pieces:
+            again = classified.where(F.col("import_batch_id").isin(pieces)).drop("reason")
+            again = classify_deliveries(again, contract, delivery_sizes(again))
+            classified = classified.where(~F.col("import_batch_id").isin(pieces)).unionByName(again)
+        accepted = classified.where(F.col("reason").isNull())
+        _write_deliveries(accepted.select(*accepted_columns(contract)), f"{out_dir}/bronze/{feed}")
+        _write_deliveries(quarantine(classified, feed), f"{out_dir}/quarantine/{feed}")
+        # Small, but with a folder for each delivery: all cores write them.
+        report = load_report(classified, feed).repartition(spark.sparkContext.defaultParallelism, "import_batch_id")
+        _write_deliveries(report, f"{out_dir}/load_report/{feed}")
         if then is not None:
-            then(classified.where(F.col("reason").isNull()).select(*accepted_columns(contract, keep_order=True)))
-        classified.unpersist()
+            then(accepted.select(*accepted_columns(contract, keep_order=True)))
 
     writer = sdf.writeStream.foreachBatch(per_batch).option(
         "checkpointLocation", checkpoint or f"{out_dir}/_checkpoints/ingest_{feed}")
@@ -99,13 +105,28 @@ def start_feed_ingest(spark: SparkSession, base_dir: str, feed: str, out_dir: st
     return writer.start()
 
 
-def classify_frame_from(batch: DataFrame, raw: DataFrame, contract) -> DataFrame:
-    """Classify a micro-batch whose stored order was captured at the source."""
-    typed = batch.select(
-        *[(F.col(c).try_cast(t) if c in raw.columns else F.lit(None).cast(t)).alias(c) for c, t in contract.columns],
+def typed_columns(batch: DataFrame, contract: FeedContract) -> DataFrame:
+    """A micro-batch whose stored order was captured at the source, projected on the contract."""
+    return batch.select(
+        *[(F.col(c).try_cast(t) if c in batch.columns else F.lit(None).cast(t)).alias(c) for c, t in contract.columns],
         *[F.col(c) for c in LINEAGE_COLUMNS], "_src_file", "_src_row",
     )
-    return classify_typed(typed, contract)
+
+
+def delivery_sizes(rows: DataFrame) -> dict[str | None, int]:
+    """The number of rows of each delivery."""
+    return dict(rows.groupBy("import_batch_id").count().collect())
+
+
+def classify_deliveries(typed: DataFrame, contract: FeedContract, sizes: dict[str | None, int], task_rows: int = _TASK_ROWS) -> DataFrame:
+    """``classify_typed`` with each delivery's rows in one task, or in several for a large one: one shuffle serves the check and the write."""
+    large = {batch: -(-n // task_rows) for batch, n in sizes.items() if n > task_rows and batch is not None}
+    if not large:
+        return classify_typed(typed.repartition("import_batch_id"), contract)
+    dealt_by = F.when(rejection_reason(contract).isNull(), F.xxhash64(*contract.key)).otherwise(F.xxhash64(*ORDER_COLUMNS))
+    tasks = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
+    dealt = typed.withColumn("_share", F.pmod(dealt_by, F.coalesce(tasks[F.col("import_batch_id")], F.lit(1))))
+    return classify_typed(dealt.repartition("import_batch_id", "_share"), contract, dealt_by=["_share"]).drop("_share")
 
 
 def start_customer_state(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str | None = None):
@@ -135,7 +156,7 @@ def start_customer_state(spark: SparkSession, base_dir: str, out_dir: str, check
         return max(done) if done else None
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        classified = classify_frame_from(batch, batch.drop("_src_file", "_src_row"), CUSTOMER)
+        classified = classify_typed(typed_columns(batch, CUSTOMER), CUSTOMER)
         latest = state_rows(classified.where(F.col("reason").isNull()))
         prev = previous_state(epoch)
         if prev is not None:

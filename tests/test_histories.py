@@ -4,12 +4,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from telcoforge.operators.validation import classify_typed
 from telcoforge.plans.analytics import ending_paths
 from telcoforge.plans.history import customer_monthly_history, versions
 from telcoforge.plans.margins import margins
 from telcoforge.plans.quality_rules import failures
 from telcoforge.plans.warehouse import Warehouse
-from telcoforge.streaming.usage import start_feed_ingest
+from telcoforge.sources.contracts import CONTRACTS
+from telcoforge.streaming.usage import classify_deliveries, delivery_sizes, start_feed_ingest
 
 CRM = "customer_id string, imported_at timestamp, import_batch_id string, city string, province string, contract_type string, package_id string, status string"
 
@@ -89,3 +91,17 @@ def test_a_delivery_is_written_by_one_task(spark, tmp_path):
     start_feed_ingest(spark, str(tmp_path), "usage", str(tmp_path / "out")).awaitTermination()
     for table in ("landed", "bronze"):
         assert len(list((tmp_path / "out" / table / "usage").rglob("*.parquet"))) == 5
+
+
+def test_a_delivery_that_comes_at_once_is_shuffled_once(spark):
+    schema = ", ".join(f"{c} {t}" for c, t in CONTRACTS["usage"].columns) + (
+        ", source_filename string, import_batch_id string, imported_at timestamp, _src_file string, _src_row bigint")
+    # Made-up rows: every key twice in the large delivery, and rows without a customer.
+    rows = [(None if n % 10 == 9 else f"C{n // 2}", dt.date(2025, 1, 1), 1.0, 1, 1.0, 0.0, 0.0, 0.0, "u.csv", batch, dt.datetime(2025, 1, 2), "f", n)
+            for batch, size in (("large", 60), ("small", 8)) for n in range(size)]
+    typed = spark.createDataFrame(rows, schema)
+    want = sorted(map(str, classify_typed(typed, CONTRACTS["usage"]).collect()))
+    for task_rows in (20, 1000):
+        dealt = classify_deliveries(typed, CONTRACTS["usage"], delivery_sizes(typed), task_rows)
+        assert dealt._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(map(str, dealt.collect())) == want

@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcoforge.functions.columns import as_date, month_start
-from telcoforge.operators.validation import accepted_columns
+from telcoforge.operators.validation import accepted_columns, classify_frame
 from telcoforge.plans.monitoring import load_report, quarantine
 from telcoforge.plans.ml import _exists, input_fingerprint
 from telcoforge.plans.semantic import arpu_view, churn_rate_view, revenue_view
 from telcoforge.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from telcoforge.session import shared_dir
 from telcoforge.sources.contracts import CONTRACTS
-from telcoforge.sources.feeds import read_if_present, table_path
+from telcoforge.sources.feeds import read_if_present, read_table, table_path
 from telcoforge.sources.versions import VersionedTables
 
 FEEDS = tuple(CONTRACTS)
@@ -84,13 +84,13 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
         name = f"bronze_{feed}"
         if step.done(name):
             continue
-        wh = Warehouse(spark, base_dir, as_of)
-        classified = wh.classified(feed)
+        contract = CONTRACTS[feed]
+        classified = classify_frame(read_table(spark, base_dir, contract.table), contract, by_delivery=True)
         # Every table is rebuilt from all deliveries, so partitions that no longer have rows must go.
         (classified.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("import_batch_id").parquet(f"{root}/_classified/{feed}"))
+        # Each file holds one delivery, so what is written from them by delivery needs no further shuffle.
         c = spark.read.parquet(f"{root}/_classified/{feed}")
-        contract = CONTRACTS[feed]
         (c.where(F.col("reason").isNull()).select(*accepted_columns(contract)).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").partitionBy("import_batch_id").parquet(f"{root}/bronze/{feed}"))
         (quarantine(c, feed).drop("feed").write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -124,7 +124,7 @@ def run_etl(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_o
         for feed, dcol in date_cols.items():
             if feed not in present or step.done(f"fact_{feed}"):
                 continue
-            (wh.fact(feed).withColumn("month", month_start(F.col(dcol))).write.mode("overwrite")
+            (wh.fact(feed).withColumn("month", month_start(F.col(dcol))).hint("rebalance", "month").write.mode("overwrite")
              .option("partitionOverwriteMode", "static").partitionBy("month").parquet(f"{root}/fact_{feed}"))
             step.mark(f"fact_{feed}")
 

@@ -31,12 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telcoforge.functions.columns import day_start
-from telcoforge.operators.validation import accepted_columns, classify_typed, rejection_reason
+from telcoforge.operators.validation import accepted_columns, classify_deliveries, classify_typed, delivery_sizes
 from telcoforge.plans.monitoring import load_report, quarantine
 from telcoforge.plans.warehouse import Warehouse
 from telcoforge.session import run_dir
 from telcoforge.sources.contracts import CONTRACTS, LINEAGE_COLUMNS, FeedContract
-from telcoforge.sources.feeds import ORDER_COLUMNS
 from telcoforge.streaming.source import event_time, feed_stream
 
 USAGE = CONTRACTS["usage"]
@@ -49,10 +48,6 @@ DAY = 86_400
 
 # ---- live jobs ------------------------------------------------------------------------------------------
 
-#: Rows of a delivery that one task takes; a larger delivery is dealt to more tasks by its keys.
-_TASK_ROWS = 4_000_000
-
-
 def _write_deliveries(df: DataFrame, path: str) -> None:
     """Replace the deliveries present in ``df`` (dynamic partition overwrite). Each should lie in few tasks: every task writes a file for each of its own."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("import_batch_id").parquet(path)
@@ -113,22 +108,6 @@ def typed_columns(batch: DataFrame, contract: FeedContract) -> DataFrame:
     )
 
 
-def delivery_sizes(rows: DataFrame) -> dict[str | None, int]:
-    """The number of rows of each delivery."""
-    return dict(rows.groupBy("import_batch_id").count().collect())
-
-
-def classify_deliveries(typed: DataFrame, contract: FeedContract, sizes: dict[str | None, int], task_rows: int = _TASK_ROWS) -> DataFrame:
-    """``classify_typed`` with each delivery's rows in one task, or in several for a large one: one shuffle serves the check and the write."""
-    large = {batch: -(-n // task_rows) for batch, n in sizes.items() if n > task_rows and batch is not None}
-    if not large:
-        return classify_typed(typed.repartition("import_batch_id"), contract)
-    dealt_by = F.when(rejection_reason(contract).isNull(), F.xxhash64(*contract.key)).otherwise(F.xxhash64(*ORDER_COLUMNS))
-    tasks = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])
-    dealt = typed.withColumn("_share", F.pmod(dealt_by, F.coalesce(tasks[F.col("import_batch_id")], F.lit(1))))
-    return classify_typed(dealt.repartition("import_batch_id", "_share"), contract, dealt_by=["_share"]).drop("_share")
-
-
 def start_customer_state(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str | None = None):
     """Upsert the latest accepted CRM row of every customer into a state table.
 

@@ -4,14 +4,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from telcoforge.operators.validation import classify_typed
+from telcoforge.operators.validation import classify_deliveries, classify_typed, delivery_sizes
 from telcoforge.plans.analytics import ending_paths
 from telcoforge.plans.history import customer_monthly_history, versions
 from telcoforge.plans.margins import margins
 from telcoforge.plans.quality_rules import failures
 from telcoforge.plans.warehouse import Warehouse
 from telcoforge.sources.contracts import CONTRACTS
-from telcoforge.streaming.usage import classify_deliveries, delivery_sizes, start_feed_ingest
+from telcoforge.streaming.usage import start_feed_ingest
 
 CRM = "customer_id string, imported_at timestamp, import_batch_id string, city string, province string, contract_type string, package_id string, status string"
 

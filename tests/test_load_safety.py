@@ -52,3 +52,13 @@ def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
     with pytest.raises(Exception) as error:
         read_if_present(spark, str(tmp_path / "broken")).count()
     assert not isinstance(error.value, AnalysisException) or error.value.getCondition() != "PATH_NOT_FOUND"
+
+
+def test_the_warehouse_has_one_file_for_each_delivery(spark, tmp_path):
+    for part in range(4):
+        bills = [bill(5 * part + n, batch=f"etl_{n}") for n in range(5)]
+        spark.createDataFrame(bills, BILLS).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / "bills.parquet"))
+    run_etl(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    for table in ("_classified", "bronze"):
+        files = [p for p in (tmp_path / "out").rglob("*.parquet") if p.is_file() and f"/{table}/billing/" in str(p)]
+        assert len(files) == 5

@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from feed_rows import crm, delivery, usage, write_feeds
 from telcoforge.operators.validation import accepted_frame, classify_frame
 from telcoforge.plans.etl import run_etl
+from telcoforge.plans.warehouse import Warehouse
 from telcoforge.sources.contracts import CONTRACTS
 from telcoforge.sources.feeds import read_if_present, read_table
 from telcoforge.sources.versions import VersionedTables
@@ -62,3 +64,19 @@ def test_the_warehouse_has_one_file_for_each_delivery(spark, tmp_path):
     for table in ("_classified", "bronze"):
         files = [p for p in (tmp_path / "out").rglob("*.parquet") if p.is_file() and f"/{table}/billing/" in str(p)]
         assert len(files) == 5
+
+
+def test_a_fact_is_shuffled_once(spark, tmp_path):
+    rows = [("customer", delivery(1, "2025-01-01"), crm(n, "active")) for n in range(3)]
+    rows += [("usage", delivery(d, f"2025-02-0{d}"), usage(n, f"2025-01-{day:02d}", float(d))) for d in (1, 2) for n in range(4) for day in range(1, 20)]
+    base = write_feeds(spark, tmp_path / "feeds", rows)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with many customers
+    try:
+        fact = Warehouse(spark, base).fact("usage")
+        facts = fact._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.customer_id[-1], r.usage_date.day, r.data_usage_mb) for r in fact.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [line.count("usage_date") for line in facts.splitlines() if "Exchange" in line].count(1) == 1
+    assert got == [(str(n), day, 2.0) for n in range(3) for day in range(1, 20)]  # the fourth customer is unknown

@@ -17,6 +17,7 @@ from telcoforge.plans.warehouse import (
     FACT_SERVICE_SQL,
     FACT_USAGE_SQL,
     Warehouse,
+    with_customers,
 )
 from telcoforge.session import run_dir
 from telcoforge.sources.contract_sql import accepted_sql
@@ -74,7 +75,7 @@ def build_star_schema(wh: Warehouse, root: str) -> VersionedTables:
     customers = wh.dim_customer().select("customer_id", "city", "province").join(keys("customer", "customer_key", "customer_id"), "customer_id")
     customers = customers.join(keys("region", "region_key", "city", "province"), ["city", "province"], "left")
     for feed in FACT_FEEDS:
-        rows = wh.fact(feed).join(customers.select("customer_id", "customer_key", "region_key"), "customer_id")
+        rows = with_customers(wh.fact(feed), feed, customers.select("customer_id", "customer_key", "region_key"))
         rows = rows.join(keys("package", "package_key", "package_id"), "package_id", "left")
         rows = rows.select("customer_key", "package_key", "region_key", *[c for c in FACT_COLUMNS[feed] if c != "customer_id"])
         change.write_table(f"fact_{feed}", rows)
@@ -84,7 +85,7 @@ def build_star_schema(wh: Warehouse, root: str) -> VersionedTables:
 
 def star_schema_keys(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Build the star schema and list every dimension member with its key, first delivery and number of fact rows."""
-    tables = build_star_schema(Warehouse(spark, base_dir, materialize=True), root or run_dir(spark, "star_schema"))
+    tables = build_star_schema(Warehouse(spark, base_dir, materialize="dimensions"), root or run_dir(spark, "star_schema"))
     pointers = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"{d}_key").alias("surrogate_key")) for d in ("customer", "package", "region")]))
     counts = [tables.read(f"fact_{feed}").select(pointers).groupBy("dimension", "surrogate_key").count() for feed in FACT_FEEDS]
     totals = reduce(DataFrame.unionByName, counts).groupBy("dimension", "surrogate_key").agg(F.sum("count").alias("fact_rows"))

@@ -3,8 +3,9 @@
 import duckdb
 
 import frames
-from feed_rows import crm, delivery, write_feeds
+from feed_rows import crm, delivery, usage, write_feeds
 from telcoforge.plans.star_schema import STAR_SCHEMA_MEMBERS_SQL, star_schema_keys
+from telcoforge.plans.warehouse import Warehouse, with_customers
 from telcoforge.sources.contracts import CONTRACTS
 
 
@@ -31,3 +32,13 @@ def test_keys_last_when_members_come(spark, tmp_path):
         found.append({(r.dimension, r.natural_key, r.province): r.surrogate_key for r in result})
     assert len(found[0]) == 5 and found[0].items() < found[1].items() and found[1] == found[2]
     assert found[1]["customer", "CUST-00000001", None] == 4
+
+
+def test_customer_keys_are_joined_without_another_shuffle(spark, tmp_path):
+    rows = [("customer", delivery(1, "2025-01-01"), crm(1, "active")), ("usage", delivery(1, "2025-02-01"), usage(1, "2025-01-01", 5.0))]
+    fact = Warehouse(spark, write_feeds(spark, tmp_path / "feeds", rows)).fact("usage")
+    keys = spark.createDataFrame([("CUST-00000001", 7)], "customer_id string, customer_key bigint")
+    keyed = with_customers(fact, "usage", keys)
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in line and "usage_date" in line for line in plan.splitlines()) == 1
+    assert [(r.customer_key, r.data_usage_mb) for r in keyed.collect()] == [(7, 5.0)]

@@ -66,10 +66,13 @@ def monthly_history(wh: Warehouse) -> DataFrame:
         rows = rows.unionByName(part, allowMissingColumns=True)
     values = [c for c in rows.columns if c not in ("customer_id", "month")]
     known = rows.groupBy("customer_id", "month").agg(*[F.max(c).alias(c) for c in values])  # one part has each value
-    span = known.groupBy("customer_id").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    months = span.select("customer_id", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
-    zero = {c: F.coalesce(c, F.lit(0)) for c in ("data_usage_mb", "voice_minutes", "sms_count", "net_revenue", "tickets", "touches")}
-    return months.join(known, ["customer_id", "month"], "left").withColumns(zero)
+    # Every month with values also stands for the months without any up to the next one.
+    following = F.lead("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    known = known.withColumn("until", F.coalesce(F.add_months(following, -1), "month"))
+    months = known.select("*", F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("each"))
+    own = {c: F.when(F.col("each") == F.col("month"), F.col(c)) for c in values}
+    own |= {c: F.coalesce(own[c], F.lit(0)) for c in ("data_usage_mb", "voice_minutes", "sms_count", "net_revenue", "tickets", "touches")}
+    return months.select("customer_id", F.col("each").alias("month"), *[own[c].alias(c) for c in values])
 
 
 def customer_monthly_history(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import feed_rows
 from telcoforge.operators.validation import classify_deliveries, classify_typed, delivery_sizes
 from telcoforge.plans.analytics import ending_paths
 from telcoforge.plans.history import customer_monthly_history, versions
@@ -70,6 +71,18 @@ def test_monthly_history_keeps_the_sums_and_has_no_gaps(spark, data_dir):
     assert gaps.isEmpty()
 
 
+def test_months_without_facts_are_filled_without_reading_the_facts_again(spark, tmp_path):
+    rows = [("customer", feed_rows.delivery(1, "2025-01-01"), feed_rows.crm(n, "active")) for n in (1, 2)]
+    days = [(1, "2025-02-03", 5.0), (1, "2025-02-04", 6.0), (1, "2025-05-01", 7.0), (2, "2024-12-31", 8.0)]
+    rows += [("usage", feed_rows.delivery(2, "2025-05-02"), feed_rows.usage(*day)) for day in days]
+    history = customer_monthly_history(spark, feed_rows.write_feeds(spark, tmp_path / "feeds", rows))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert sum("Scan parquet" in line and "usage_date" in line for line in plan.splitlines()) == 1
+    got = sorted((r.customer_id[-1], str(r.month), r.data_usage_mb, r.tickets, r.payment_status) for r in history.collect())
+    used = [("1", "2025-02-01", 11.0), ("1", "2025-03-01", 0.0), ("1", "2025-04-01", 0.0), ("1", "2025-05-01", 7.0), ("2", "2024-12-01", 8.0)]
+    assert got == [(*row, 0, None) for row in used]
+
+
 def test_a_delivery_in_several_files_and_triggers_is_kept_whole(spark, tmp_path):
     schema = ("customer_id string, usage_date date, voice_minutes double, sms_count int, data_usage_mb double, roaming_usage_mb double, "
               "peak_usage_mb double, international_minutes double, source_filename string, import_batch_id string, imported_at timestamp")

@@ -102,3 +102,23 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     with pytest.raises(RuntimeError):
         two.publish()
     assert VersionedTables(spark, str(tmp_path / "t")).read("t").count() == 3
+
+
+def test_each_row_is_shuffled_once_for_each_table_it_is_written_to(spark, base, tmp_path, monkeypatch):
+    plans, write = {}, Change.write
+
+    def watched(change, rows, tables, **options):
+        # With "rebalance" the write itself shuffles its rows.
+        hinted = rows.hint("rebalance", "_table", "_part") if options.get("rebalance", True) else rows
+        plans[tables[0]] = hinted._jdf.queryExecution().executedPlan().toString()
+        return write(change, rows, tables, **options)
+
+    monkeypatch.setattr(Change, "write", watched)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as with many customers
+    try:
+        load_deliveries(spark, base, str(tmp_path / "once"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # A fact has a second shuffle, that of the customers.
+    assert {t: plans[t].count("Exchange ") - plans[t].count("BroadcastExchange ") for t in ("bronze_usage", "fact_usage")} == {"bronze_usage": 1, "fact_usage": 2}
